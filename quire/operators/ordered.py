@@ -1,7 +1,8 @@
 """Order-sensitive operators over unordered, distributed data.
 
 DataFrames have no row order, so every operator here takes an explicit order
-key, which must be a total order where the result depends on it.
+key, which must be a total order where the result depends on it. In the
+gathering operators nulls in an order column sort last.
 
 Skew: a single group (a session, a file, a user) may hold a large share of all
 rows. ``ordered_collect`` therefore sorts in two levels: first within chunks of
@@ -21,7 +22,11 @@ from quire.session import shared_dir
 
 
 def _order_struct(order: Sequence[Column | str]) -> Column:
-    return F.struct(*[col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    """A sortable struct of the order key; nulls sort after every value, per field."""
+    fields = []
+    for i, c in enumerate(order):
+        fields += [col(c).isNull().alias(f"_n{i}"), col(c).alias(f"_o{i}")]
+    return F.struct(*fields)
 
 
 def _sorted_values() -> Column:
@@ -45,7 +50,7 @@ def ordered_collect(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
         return rows.groupBy(*by).agg(_sorted_values().alias(name))
     parts = rows.groupBy(*by, "_c").agg(_sorted_values().alias("_vals"))
     whole = parts.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("_c", "_vals"))).alias("_parts"))
+        F.array_sort(F.collect_list(F.struct(F.col("_c").isNull(), "_c", "_vals"))).alias("_parts"))
     return whole.select(*by, F.flatten(F.transform("_parts", lambda p: p["_vals"])).alias(name))
 
 
@@ -64,7 +69,7 @@ def ordered_concat(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
         return rows.groupBy(*by).agg(F.array_join(_sorted_values(), "").alias(name))
     parts = rows.groupBy(*by, "_c").agg(F.array_join(_sorted_values(), "").alias("_text"))
     whole = parts.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("_c", "_text"))).alias("_parts"))
+        F.array_sort(F.collect_list(F.struct(F.col("_c").isNull(), "_c", "_text"))).alias("_parts"))
     return whole.select(*by, F.array_join(F.transform("_parts", lambda p: p["_text"]), "").alias(name))
 
 
