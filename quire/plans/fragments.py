@@ -311,3 +311,37 @@ SELECT CAST(count(*) FILTER (WHERE landed_at < TIMESTAMP '{CUTOFF}') AS BIGINT)
        CAST(count(*) AS BIGINT) AS n_after
 FROM (SELECT DISTINCT frag_id, body, landed_at FROM fragments WHERE body IS NOT NULL)
 """
+
+
+# Characters that end a sentence: full stop, question and exclamation marks,
+# ideographic full stop and the full-width question and exclamation marks.
+SENTENCE_ENDS = ".?!。？！"
+
+
+def sentences(text):
+    """Generator: each sentence of a text, trimmed, with its code-point offset.
+
+    A sentence runs up to and including an ending character or the end of the
+    text; blank pieces yield nothing.
+    """
+    if text is None:
+        return
+    start = 0
+    for i, ch in enumerate(text):
+        if ch in SENTENCE_ENDS or i == len(text) - 1:
+            piece = text[start:i + 1]
+            stripped = piece.strip()
+            if stripped:
+                yield stripped, start + (len(piece) - len(piece.lstrip()))
+            start = i + 1
+
+
+def fragment_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expand each distinct fragment body into the sentences a Python generator yields.
+
+    The generator is arbitrary user code, so it runs in Arrow batches on the
+    executors; Spark still scans, deduplicates and partitions the rows.
+    """
+    from quire.operators.udf import expand_with_generator
+    frags = distinct_by(fragments(spark, tables_dir).select("frag_id", "body"), "frag_id")
+    return expand_with_generator(frags, ["frag_id"], "body", sentences, "sentence string, start int")
