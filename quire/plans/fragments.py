@@ -183,6 +183,12 @@ def file_tail_from_byte(spark: SparkSession, tables_dir: str, offset: int = 3) -
         is_valid_utf8("_tail").alias("valid"), decode_utf8("_tail").alias("text"))
 
 
+FILE_TAILS_SQL = f"""
+SELECT file_name, CAST(octet_length(tail) AS BIGINT) AS n_bytes,
+  try(decode(tail)) IS NOT NULL AS valid, try(decode(tail)) AS text
+FROM (SELECT file_name, unhex(substring(hex(encode(content)), 7)) AS tail FROM ({FILE_CONTENTS_SQL}))
+"""
+
 PATCH = "马虎他"
 
 
@@ -203,6 +209,14 @@ def file_patch_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
                           is_valid_utf8("data").alias("valid"), decode_utf8("data").alias("text"))
 
 
+FILE_PATCH_SQL = f"""
+SELECT file_name, CAST(octet_length(data) AS BIGINT) AS n_bytes,
+  try(decode(data)) IS NOT NULL AS valid, try(decode(data)) AS text
+FROM (SELECT file_name, unhex(hex(encode('马虎他')) || substring(hex(encode(content)), 19)) AS data
+      FROM ({FILE_CONTENTS_SQL}))
+"""
+
+
 def file_rewrite_replace(spark: SparkSession, tables_dir: str, old: str = "肉",
                          new: str = "菜") -> DataFrame:
     """Replace a literal text in every stored file and publish under the same names.

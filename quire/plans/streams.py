@@ -207,3 +207,37 @@ def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, r
 def conversation_dialogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversation_dialogue_from(spark, tables_dir, "conversations.parquet",
                                       work_path(spark, "conversation-dialogue"))
+
+
+EVENT_INGEST_SQL = """
+SELECT * FROM events
+"""
+
+FRAGMENT_INGEST_SQL = """
+SELECT DISTINCT frag_id, file_name, mode, body, written_at, landed_at FROM fragments
+"""
+
+STUDENT_UPSERT_SQL = """
+SELECT student_id, name,
+  CASE WHEN sex IS NULL OR trim(sex) = '' THEN '男' ELSE trim(sex) END AS sex, entered_at
+FROM (SELECT DISTINCT student_id, name, sex, entered_at FROM students)
+QUALIFY row_number() OVER (PARTITION BY student_id
+  ORDER BY entered_at DESC, name DESC NULLS LAST, sex DESC NULLS LAST) = 1
+"""
+
+DIALOGUE_REPLAY_SQL = """
+WITH r AS (
+  SELECT session_id, script_id, seq, reply,
+    row_number() OVER (PARTITION BY session_id ORDER BY seq, reply_id) - 1 AS i
+  FROM (SELECT DISTINCT reply_id, session_id, script_id, seq, reply FROM replies)),
+s AS (SELECT DISTINCT script_id, step, prompt FROM scripts)
+SELECT r.session_id, r.seq, r.reply, a.prompt AS asked, e.prompt AS emitted
+FROM r JOIN s a ON a.script_id = r.script_id AND a.step = r.i
+       JOIN s e ON e.script_id = r.script_id AND e.step = r.i + 1
+"""
+
+CONVERSATION_DIALOGUE_SQL = """
+SELECT conv_id, turn, text, ['q1', 'q2', 'q3'][n] AS asked, ['q2', 'q3', 'END'][n] AS emitted
+FROM (SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text) AS n FROM conversations)
+WHERE n <= 3
+"""
