@@ -12,12 +12,15 @@ from quire.functions import col
 def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key, for feeds where rows with equal keys are identical copies.
 
-    The shuffle is on the key only, and map-side partial deduplication drops
-    most copies before they cross the network. Project first so only the
-    needed columns move.
+    Because the copies are identical, a plain ``distinct`` over the projected
+    columns is exact. It runs as a hash aggregate with map-side partial
+    deduplication, and since no column can be pruned through it, every branch
+    of a job that reads the deduplicated rows shares one scan and one shuffle.
+    (``dropDuplicates(key)`` keeps ``first()`` of the other columns, a
+    sort-based aggregate over strings, and lets each branch prune differently.)
+    Project first so only the needed columns move.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from quire.session import ship_package
+
 
 @dataclass(frozen=True)
 class PythonFunction:
@@ -30,6 +32,8 @@ def apply_functions(df: DataFrame, column: str,
     The functions are not chained: every one sees the original value.
     """
     outputs = []
+    if any(isinstance(fn, PythonFunction) for fn in fns.values()):
+        ship_package(df.sparkSession)
     for name, fn in fns.items():
         if isinstance(fn, PythonFunction):
             udf = F.udf(fn.fn, fn.return_type, useArrow=True)
@@ -48,6 +52,7 @@ def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
     ``"item string, start int"``. The output holds ``keys``, ``pos`` and the
     generated fields. Rows run in Arrow batches on the executors.
     """
+    ship_package(df.sparkSession)
     in_schema = df.select(*keys).schema
     gen_schema = StructType.fromDDL(fields)
     out_schema = StructType(list(in_schema.fields) + [StructType.fromDDL(f"{pos} int").fields[0]]

@@ -20,6 +20,7 @@ from quire.operators.quarantine import store_rejected
 from quire.operators.replay import hour_chunk, replay_final, replay_versions, write_problem
 from quire.operators.rows import distinct_by
 from quire.session import work_path
+from quire.sources.binary import write_raw_files
 from quire.sources.tables import read_table
 from quire.sources.text import rewrite_dataset, snapshot_then_append
 
@@ -103,8 +104,10 @@ def file_contents_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the write log into final file contents and publish them.
 
     Invalid writes are stored aside with their reason; the contents table is
-    stored once, and each file's content is published from it as a text
-    dataset under the file's name (a ``file_name=`` partition folder).
+    stored once, and each file's content is then published from it, exactly,
+    as a text file at its own name under ``files/`` (names with '/' become
+    sub-folders). Writing the files from the tasks avoids one partition
+    folder and one committed output per file.
     """
     frags = fragments(spark, tables_dir)
     root = work_path(spark, "file-contents")
@@ -114,8 +117,8 @@ def file_contents_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
                    f"{root}/rejected", F.col("why"))
     file_contents(frags).write.parquet(f"{root}/table")
     table = spark.read.parquet(f"{root}/table")
-    (table.select(F.col("content").alias("value"), "file_name")
-     .write.partitionBy("file_name").text(f"{root}/files"))
+    write_raw_files(table.select(F.col("file_name").alias("name"), encode_utf8("content").alias("data")),
+                    "name", "data", f"{root}/files")
     return table
 
 

@@ -13,23 +13,33 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quire.session import ship_package
 from quire.sources.files import local_uri
 
-_UNSAFE = re.compile(r"[^A-Za-z0-9._-]")
+_UNSAFE = re.compile(r"[\x00-\x1f\x7f\\:*?\"<>|]")
 
 
-def safe_file_name(name: str) -> str:
-    """A file name made only of portable characters."""
-    return _UNSAFE.sub("_", name)
+def safe_relative_path(name: str) -> str:
+    """A relative path for a stored name: '/' separates folders, nothing escapes the root.
+
+    Control and reserved characters become '_', and empty, '.' and '..'
+    segments are dropped, so a name can never point outside the target folder.
+    """
+    parts = [_UNSAFE.sub("_", p) for p in name.split("/") if p not in ("", ".", "..")]
+    if not parts:
+        raise ValueError(f"not a usable file name: {name!r}")
+    return "/".join(parts)
 
 
 def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> DataFrame:
     """Write each row's bytes to ``path/<name>``, exactly, and return a manifest.
 
-    The manifest (``name``, ``n_bytes``) is stored beside the files as Parquet
-    under ``path/_manifest`` and returned.
+    Names may contain '/' to place files in sub-folders. The manifest
+    (``name``, ``n_bytes``) is stored beside the files as Parquet under
+    ``path/_manifest`` and returned.
     """
     root = local_uri(path)
+    ship_package(df.sparkSession)
 
     def write(batches):
         import pyarrow.fs as pafs
@@ -37,8 +47,13 @@ def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             names, sizes = [], []
+            made = set()
             for name, data in zip(pdf[name_col], pdf[content_col]):
-                fname = safe_file_name(str(name))
+                fname = safe_relative_path(str(name))
+                folder = f"{base}/{fname}".rsplit("/", 1)[0]
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
                 with fs.open_output_stream(f"{base}/{fname}") as out:
                     out.write(bytes(data))
                 names.append(fname)

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from quire.session import ship_package
+
 
 def _plain(v):
     if v is None:
@@ -48,6 +50,7 @@ def scripted_dialogue(stream: DataFrame, key: str, order: Sequence[str], reply:
     ``distinct_id`` (optional) names a column whose repeated values are one
     reply delivered twice. Use with output mode ``update`` and merge by key.
     """
+    ship_package(stream.sparkSession)
     order = list(order)
     cols = list(dict.fromkeys([key, *order, reply, prompts, out_order]
                               + ([distinct_id] if distinct_id else [])))
