@@ -31,9 +31,14 @@ def _refuse_nulls(c: Column | str, what: str) -> Column:
     return F.when(v.isNull(), F.raise_error(F.lit(f"refusing to write a null {what}"))).otherwise(v)
 
 
+def _same_form(uri: str) -> str:
+    """Local file URIs come as 'file:/x' or 'file:///x'; compare them in one form."""
+    return "file:/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
+
+
 def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    target = files.qualified(spark, path) + "/"
-    return any(f.startswith(target) for f in df.inputFiles())
+    target = _same_form(files.qualified(spark, path)) + "/"
+    return any(_same_form(f).startswith(target) for f in df.inputFiles())
 
 
 def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
