@@ -130,3 +130,38 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str]
                       F.raise_error(F.lit("zip_by_position: the right side has fewer rows than the left")))
                .otherwise(F.col(c)).alias(c) for c in right_cols]
     return paired.select(name, *[c for c in left.columns], *guarded)
+
+
+def number_in_chunks(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], chunk: Column,
+                     name: str = "position", next_cols: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ``order`` and attach next-row values.
+
+    Adds ``name``, ``next_<c>`` for each ``c`` in ``next_cols`` (null on the
+    last row) and ``has_next``. A window over a whole group would put a hot
+    group on one task, so the numbering is a distributed prefix sum: rows are
+    counted per (group, chunk), the few chunk rows of a group carry the counts
+    and the first row of the following chunk, and each row adds its rank
+    within its own chunk. ``chunk`` must be non-decreasing in ``order``;
+    ``order`` sorts ascending with nulls first, as Spark's ``min`` of a struct
+    does.
+    """
+    order_cols = [col(c) for c in order]
+    first_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                            *[F.col(c).alias(f"_x_{c}") for c in next_cols])
+    rows = df.withColumn("_chunk", chunk)
+    per_chunk = rows.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.min(first_struct).alias("_first"))
+    chunks = Window.partitionBy(*by).orderBy("_chunk")
+    carry = per_chunk.select(
+        *by, "_chunk",
+        F.coalesce(F.sum("_n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(chunks).alias("_after"))
+    within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols)
+    has_next_here = F.lead(F.lit(1)).over(within).isNotNull()
+    out = (rows.join(carry, [*by, "_chunk"])
+           .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("bigint"))
+           .withColumn("_here", has_next_here))
+    for c in next_cols:
+        out = out.withColumn(f"next_{c}", F.when(F.col("_here"), F.lead(c).over(within))
+                             .otherwise(F.col("_after")[f"_x_{c}"]))
+    return (out.withColumn("has_next", F.col("_here") | F.col("_after").isNotNull())
+            .drop("_chunk", "_before", "_after", "_here"))

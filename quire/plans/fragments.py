@@ -67,8 +67,9 @@ def file_write_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     file is reduced on every task before it is shuffled.
     """
     w = valid_writes(fragments(spark, tables_dir))
-    lag_us = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(
-        F.col("written_at").cast("timestamp"))
+    # Difference of the wall-clock values themselves: no session time zone,
+    # so a daylight-saving change never shifts the lag.
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("written_at"), F.col("landed_at"))
     return w.groupBy("file_name").agg(
         F.sum(F.when(F.col("mode") == REPLACE, 1).otherwise(0)).cast("bigint").alias("n_replace"),
         F.sum(F.when(F.col("mode") == APPEND, 1).otherwise(0)).cast("bigint").alias("n_append"),

@@ -7,10 +7,11 @@ same time the greatest (name, sex) in code-point order, nulls lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.functions.nested import pack_map
 from quire.functions.text import format_record, split_first_space, trim_white_space
+from quire.operators.ordered import number_in_chunks
 from quire.operators.quarantine import quarantine
 from quire.operators.rows import fill_default, latest_by
 from quire.session import work_path
@@ -122,15 +123,18 @@ FROM {CURRENT_STUDENTS_SQL} WHERE name IS NOT NULL
 
 
 def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct entry of each student as a numbered version with its validity."""
+    """Every distinct entry of each student as a numbered version with its validity.
+
+    Versions are numbered in daily chunks of ``entered_at`` (see
+    ``number_in_chunks``), so a student with a very long history is not
+    numbered on one task.
+    """
     s = students(spark, tables_dir).select("student_id", "name", "sex", "entered_at").distinct()
-    order = [F.col("entered_at"), F.col("name").asc_nulls_first(), F.col("sex").asc_nulls_first()]
-    w = Window.partitionBy("student_id").orderBy(*order)
-    return s.select(
-        "student_id", F.row_number().over(w).cast("bigint").alias("version"), "name", "sex",
-        F.col("entered_at").alias("valid_from"),
-        F.lead("entered_at").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+    numbered = number_in_chunks(s, ["student_id"], ["entered_at", "name", "sex"],
+                                F.date_trunc("day", "entered_at"), name="version",
+                                next_cols=["entered_at"])
+    return numbered.select("student_id", "version", "name", "sex", F.col("entered_at").alias("valid_from"),
+                           F.col("next_entered_at").alias("valid_to"), (~F.col("has_next")).alias("is_current"))
 
 
 STUDENT_HISTORY_SQL = """

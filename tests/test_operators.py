@@ -170,3 +170,21 @@ def test_expand_with_generator_numbers_each_rows_output(spark):
     df = spark.createDataFrame([(1, "a,bb"), (2, None), (3, "")], "id int, s string")
     got = sorted(tuple(r) for r in expand_with_generator(df, ["id"], "s", pieces, "part string, n int").collect())
     assert got == [(1, 0, "a", 1), (1, 1, "bb", 2), (3, 0, "", 0)]
+
+
+def test_number_in_chunks_matches_a_whole_group_window(spark):
+    from quire.operators.ordered import number_in_chunks
+    rnd = random.Random(9)
+    rows = [(rnd.choice([1, 1, 1, 2]), rnd.randint(0, 40), rnd.choice([None, "a", "b"])) for _ in range(300)]
+    rows = sorted(set(rows), key=lambda r: (r[0], r[1], r[2] is not None, r[2] or ""))
+    df = spark.createDataFrame(rows, "g int, t int, s string")
+    got = number_in_chunks(df, ["g"], ["t", "s"], F.floor(F.col("t") / 7), name="n", next_cols=["t"]).collect()
+    by_group = {}
+    for g, t, s in rows:
+        by_group.setdefault(g, []).append((t, s))
+    expected = set()
+    for g, items in by_group.items():
+        for i, (t, s) in enumerate(items):
+            nxt = items[i + 1][0] if i + 1 < len(items) else None
+            expected.add((g, t, s, i + 1, nxt, i + 1 < len(items)))
+    assert {(r.g, r.t, r.s, r.n, r.next_t, r.has_next) for r in got} == expected
