@@ -5,11 +5,10 @@ the file over, ``append`` writes add to its end with no separator. Writes apply
 in a total order (a timestamp, ties broken by the write id), not in arrival
 order, so late rows land where they belong.
 
-Only the writes from a file's last replace onward shape its final content. The
-replay finds that point with a partial aggregate per file, keeps the live
-writes with a join on the file, and concatenates them with the chunked
-``ordered_concat``, so a file receiving a large share of all writes is sorted
-on many tasks.
+Only the writes from a file's last replace onward shape its final content.
+Replaying is an associative fold, so runs of writes (a file's writes within one
+chunk of time) are folded on many tasks and then combined per file; a file
+receiving a large share of all writes is never sorted on one task.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quire.functions import col
-from quire.operators.ordered import ordered_concat
 
 
 def hour_chunk(ts: Column | str) -> Column:
@@ -38,25 +36,43 @@ def write_problem(mode: Column | str, body: Column | str,
             .when(b.isNull(), F.lit("null_body")))
 
 
+def _fold_tail(items: Column, is_replace: str, text: str) -> Column:
+    """Join the ``text`` of the items from the last replace on (all items if none)."""
+    flags = F.transform(items, lambda x: x[is_replace])
+    from_end = F.array_position(F.reverse(flags), True)
+    first = F.when(from_end > 0, F.size(items) - from_end + 1).otherwise(F.lit(1))
+    live = F.slice(items, first, F.size(items) - first + 1)
+    return F.array_join(F.transform(live, lambda x: x[text]), "")
+
+
 def replay_final(writes: DataFrame, file: str, mode: str, body: str,
                  order: Sequence[str], replace: str, time_col: str,
                  chunk: Column | None = None, content: str = "content") -> DataFrame:
     """Final content per file from valid, deduplicated writes.
 
-    Returns ``file, content, n_writes, last_written_at``. ``body`` must be a
-    string column; byte logs are replayed on their raw bytes cast to string
-    and cast back by the caller.
+    Returns ``file, content, n_writes, last_written_at``. Replaying is an
+    associative fold: a run of writes reduces to (did it replace?, text from
+    its last replace on), and two runs combine by taking the later one if it
+    replaced, else concatenating. So each (file, chunk) run is folded on its
+    own task and each file then folds its few chunk results in chunk order:
+    one scan, no join, and no task sorts a whole hot file. ``chunk`` must be
+    non-decreasing in ``order``. ``body`` must be a string column; byte logs
+    are replayed on their raw bytes cast to string and cast back by the caller.
     """
     key = F.struct(*[F.col(c) for c in order])
-    summary = writes.groupBy(file).agg(
-        F.count(F.lit(1)).alias("n_writes"),
-        F.max(time_col).alias("last_written_at"),
-        F.max(F.when(F.col(mode) == F.lit(replace), key)).alias("_last_replace"))
-    live = (writes.join(summary.select(file, "_last_replace"), file)
-            .where(F.col("_last_replace").isNull() | (key >= F.col("_last_replace"))))
-    text = ordered_concat(live, [file], order, body, chunk=chunk, name=content)
-    return summary.drop("_last_replace").join(text, file).select(
-        file, content, "n_writes", "last_written_at")
+    rows = writes.select(file, key.alias("_k"), (F.col(mode) == F.lit(replace)).alias("_r"),
+                         F.col(body).alias("_b"), F.col(time_col).alias("_t"),
+                         (chunk if chunk is not None else F.lit(0)).alias("_c"))
+    runs = rows.groupBy(file, "_c").agg(
+        F.array_sort(F.collect_list(F.struct("_k", "_r", "_b"))).alias("_items"),
+        F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last"))
+    runs = runs.select(file, "_c", F.array_contains(F.transform("_items", lambda x: x["_r"]), True).alias("_r"),
+                       _fold_tail(F.col("_items"), "_r", "_b").alias("_b"), "_n", "_last")
+    files = runs.groupBy(file).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_c").isNull().alias("_cn"), "_c", "_r", "_b"))).alias("_runs"),
+        F.sum("_n").cast("bigint").alias("n_writes"), F.max("_last").alias("last_written_at"))
+    return files.select(file, _fold_tail(F.col("_runs"), "_r", "_b").alias(content),
+                        "n_writes", "last_written_at")
 
 
 def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
