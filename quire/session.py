@@ -24,6 +24,10 @@ def build_session(app_name: str = "quire", master: str | None = None,
     AQE stays on: it coalesces small shuffle partitions, splits skewed join
     partitions and turns a join into a broadcast join only when the runtime
     size of a side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    Streams whose state grows large (seen ids, per-key dialogue progress over
+    many keys) should set ``spark.sql.streaming.stateStore.providerClass`` to
+    the RocksDB provider through ``extra_conf``; for small state the default
+    store starts faster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,10 +40,6 @@ def build_session(app_name: str = "quire", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Streaming state (seen ids, dialogue progress) can outgrow memory;
-        # RocksDB keeps it on local disk and checkpoints it incrementally.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
