@@ -73,3 +73,47 @@ def invert_map(m: Column | str) -> Column:
     winners = last_position_per_key(values)
     return F.map_from_entries(F.transform(
         winners, lambda w: F.struct(w["k"], F.element_at(keys, w["pos"] + 1))))
+
+
+def zip_to_map(keys: Column | str, values: Column | str) -> Column:
+    """Build a map from parallel arrays; the last duplicate key wins.
+
+    Surplus values are ignored, null keys are skipped, and fewer values than
+    keys fails the job rather than inventing nulls.
+    """
+    ks, vs = col(keys), col(values)
+    winners = last_position_per_key(ks)
+    built = F.map_from_entries(F.transform(
+        winners, lambda w: F.struct(w["k"], F.element_at(vs, w["pos"] + 1))))
+    return F.when(ks.isNull(), F.lit(None)).when(
+        vs.isNull() | (F.size(vs) < F.size(ks)),
+        F.raise_error(F.lit("zip_to_map: fewer values than keys"))).otherwise(built)
+
+
+def split_head_rest(arr: Column | str, names: list[str], rest: str = "rest") -> Column:
+    """Bind leading elements to named fields and the remainder to ``rest``.
+
+    Returns ``struct<names..., rest>``; an array shorter than ``names`` fails
+    the job (filter such rows out first to set them aside instead).
+    """
+    a = col(arr)
+    n = len(names)
+    fields = [F.element_at(a, i + 1).alias(name) for i, name in enumerate(names)]
+    bound = F.struct(*fields, F.slice(a, n + 1, F.greatest(F.size(a) - n, F.lit(0))).alias(rest))
+    return F.when(a.isNull(), F.lit(None)).when(
+        F.size(a) < n, F.raise_error(F.lit(f"split_head_rest: fewer than {n} elements"))).otherwise(bound)
+
+
+def lookup_or_fail(c: Column | str, key) -> Column:
+    """``m[key]`` for a map (value may be null) or zero-based ``a[key]`` for an array.
+
+    A missing key or an index out of range fails the job, as a dictionary or
+    list lookup would, instead of quietly giving null.
+    """
+    v = col(c)
+    if isinstance(key, int):
+        ok = (F.lit(key) >= 0) & (F.lit(key) < F.size(v))
+        return F.when(ok, F.try_element_at(v, F.lit(key + 1))).otherwise(
+            F.raise_error(F.lit(f"lookup_or_fail: index {key} out of range")))
+    return F.when(F.map_contains_key(v, F.lit(key)), F.element_at(v, F.lit(key))).otherwise(
+        F.raise_error(F.lit(f"lookup_or_fail: key {key!r} missing")))

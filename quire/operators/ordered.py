@@ -56,21 +56,23 @@ def ordered_collect(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 def ordered_concat(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                    value: Column | str, chunk: Column | None = None,
-                   name: str = "body") -> DataFrame:
-    """Join the non-null ``value`` strings of each group in ``order``, with no separator.
+                   name: str = "body", sep: str = "") -> DataFrame:
+    """Join the non-null ``value`` strings of each group in ``order`` with ``sep``.
 
     A group whose values are all null gives ''. With ``chunk``, each chunk is
     joined on its own task first (string concatenation is associative), and
-    the group then joins its chunk texts in chunk order.
+    the group then joins its non-empty chunk texts in chunk order.
     """
     rows = df.select(*by, _order_struct(order).alias("_o"), col(value).alias("_v"),
                      (chunk if chunk is not None else F.lit(0)).alias("_c"))
     if chunk is None:
-        return rows.groupBy(*by).agg(F.array_join(_sorted_values(), "").alias(name))
-    parts = rows.groupBy(*by, "_c").agg(F.array_join(_sorted_values(), "").alias("_text"))
+        return rows.groupBy(*by).agg(F.array_join(_sorted_values(), sep).alias(name))
+    parts = rows.groupBy(*by, "_c").agg(_sorted_values().alias("_vals"))
+    parts = parts.select(*by, "_c", F.when(F.exists("_vals", lambda v: v.isNotNull()),
+                                          F.array_join("_vals", sep)).alias("_text"))
     whole = parts.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_c").isNull(), "_c", "_text"))).alias("_parts"))
-    return whole.select(*by, F.array_join(F.transform("_parts", lambda p: p["_text"]), "").alias(name))
+    return whole.select(*by, F.array_join(F.transform("_parts", lambda p: p["_text"]), sep).alias(name))
 
 
 def sequential_index(df: DataFrame, order: Sequence[Column | str], name: str = "pos",

@@ -57,3 +57,53 @@ def flatten_positions(df: DataFrame, keys: Sequence[str], nested: str,
     return (df.where(F.col(nested).isNotNull())
             .select(*keys, F.posexplode(F.flatten(inner)).alias(pos, value))
             .withColumn(pos, F.col(pos).cast("int")))
+
+
+def unpack_struct(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Spread the fields of a struct column over top-level columns."""
+    return df.select(*keep, f"{column}.*")
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Supply defaults for missing fields: null or empty values, or absent columns.
+
+    Given values win and are kept exactly, white space included.
+    """
+    out = df
+    for name, value in defaults.items():
+        out = out.withColumn(name, fill_default(name, value) if name in df.columns else F.lit(value))
+    return out
+
+
+def filter_divisible(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Rows whose integer ``column`` is a multiple of ``k``; nulls are dropped."""
+    from quire.functions.numeric import multiple_of
+    return df.where(multiple_of(column, k))
+
+
+def square_multiples(df: DataFrame, column: str, k: int, name: str = "sq") -> DataFrame:
+    """Multiples of ``k`` with their exact squares as ``decimal(38,0)``."""
+    from quire.functions.numeric import exact_square
+    return filter_divisible(df, column, k).withColumn(name, exact_square(column))
+
+
+def filter_by_occurrences(df: DataFrame, column: str, needle: str, n: int) -> DataFrame:
+    """Rows whose text holds exactly ``n`` non-overlapping occurrences of ``needle``."""
+    from quire.functions.text import count_occurrences
+    return df.where(count_occurrences(column, needle) == n)
+
+
+def project_template(df: DataFrame, column: str, template: str, name: str,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Map each value to a label from a ``%s`` template; null values give null."""
+    from quire.functions.text import format_record
+    return df.select(*keep, format_record(template, column).alias(name))
+
+
+def sum_values(df: DataFrame, column: str, by: Sequence[str] = (), name: str = "total") -> DataFrame:
+    """Exact total of an integer column per group (or overall); 0 when no values.
+
+    A partial aggregate: every task sums its rows before the shuffle.
+    """
+    total = F.coalesce(F.sum(F.col(column).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)")
+    return df.groupBy(*by).agg(total.alias(name))

@@ -11,7 +11,7 @@ from quire.operators.ordered import sequential_index, take_ordered
 from quire.operators.rows import latest_by
 from quire.operators.udf import apply_functions
 from quire.session import work_path
-from quire.sources.tables import read_table
+from quire.sources.tables import materialize, read_table
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -42,9 +42,7 @@ def page_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ok = fetches(spark, tables_dir).where((F.col("status") == 200) & F.col("html").isNotNull())
     latest = latest_by(ok, ["url"], FETCH_ORDER, ["fetch_id", "fetched_at", "html"])
-    path = work_path(spark, "page-snapshot")
-    latest.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(latest, work_path(spark, "page-snapshot"))
 
 
 PAGE_SNAPSHOT_SQL = """

@@ -151,3 +151,32 @@ def test_pack_map_keeps_null_values(spark):
     df = spark.createDataFrame([(1, "a", None)], "id bigint, name string, sex string")
     got = df.select(nested.pack_map(id="id", name="name", sex="sex")).first()[0]
     assert got == {"id": "1", "name": "a", "sex": None}
+
+
+def test_zip_to_map_last_duplicate_wins_and_short_values_fail(spark):
+    df = spark.createDataFrame([(["x", "y", "x"], ["1", "2", "3"]), (["x"], ["1", "2"]), (None, None)],
+                               "ks array<string>, vs array<string>")
+    got = [r[0] for r in df.select(nested.zip_to_map("ks", "vs")).collect()]
+    assert got == [{"x": "3", "y": "2"}, {"x": "1"}, None]
+    short = spark.createDataFrame([(["x", "y"], ["1"])], "ks array<string>, vs array<string>")
+    with pytest.raises(Exception):
+        short.select(nested.zip_to_map("ks", "vs")).collect()
+
+
+def test_split_head_rest_binds_fields(spark):
+    df = spark.createDataFrame([([1, 2, 3, 4, 5, 6, 7],), ([1, 2, 3],)], "a array<bigint>")
+    got = [tuple(r[0]) for r in df.select(nested.split_head_rest("a", ["a1", "b1", "c1"])).collect()]
+    assert got == [(1, 2, 3, [4, 5, 6, 7]), (1, 2, 3, [])]
+    with pytest.raises(Exception):
+        spark.createDataFrame([([1],)], "a array<bigint>").select(
+            nested.split_head_rest("a", ["a1", "b1", "c1"])).collect()
+
+
+def test_lookup_or_fail(spark):
+    df = spark.createDataFrame([({"a": "b"}, ["w", "x"])], "m map<string,string>, l array<string>")
+    row = df.select(nested.lookup_or_fail("m", "a").alias("v"), nested.lookup_or_fail("l", 1).alias("i")).first()
+    assert (row.v, row.i) == ("b", "x")
+    with pytest.raises(Exception):
+        df.select(nested.lookup_or_fail("m", "z")).collect()
+    with pytest.raises(Exception):
+        df.select(nested.lookup_or_fail("l", 2)).collect()

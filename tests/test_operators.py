@@ -188,3 +188,31 @@ def test_number_in_chunks_matches_a_whole_group_window(spark):
             nxt = items[i + 1][0] if i + 1 < len(items) else None
             expected.add((g, t, s, i + 1, nxt, i + 1 < len(items)))
     assert {(r.g, r.t, r.s, r.n, r.next_t, r.has_next) for r in got} == expected
+
+
+def test_row_operators_on_small_tables(spark):
+    from quire.operators import rows as r
+    from quire.sources.ranges import range_source
+    ids = range_source(spark, 1, 101)
+    mult = r.square_multiples(ids, "id", 3)
+    assert mult.count() == 33
+    agg = mult.agg(F.sum("id"), F.sum("sq")).first()
+    assert (agg[0], int(agg[1])) == (1683, 112761)
+    assert int(r.sum_values(range_source(spark, 1, 6), "id").first().total) == 15
+    assert int(r.sum_values(range_source(spark, 1, 1), "id").first().total) == 0
+    labels = r.project_template(range_source(spark, 1, 15), "id", "item%s", "tag", keep=["id"])
+    assert [x.tag for x in labels.orderBy("id").collect()] == [f"item{i}" for i in range(1, 15)]
+    people = spark.createDataFrame([(1, "a", None), (2, "b", ""), (3, "c", "F")], "id int, name string, sex string")
+    assert [x.sex for x in r.fill_defaults(people, {"sex": "M"}).orderBy("id").collect()] == ["M", "M", "F"]
+    assert r.fill_defaults(people.drop("sex"), {"sex": "M"}).first().sex == "M"
+    names = spark.createDataFrame([("Jefferson",), ("Steven",), ("Tom",), ("Eve",)], "n string")
+    assert sorted(x.n for x in r.filter_by_occurrences(names, "n", "e", 2).collect()) == ["Jefferson", "Steven"]
+    pair = spark.createDataFrame([(("x", "y"),)], "p struct<a:string,b:string>")
+    assert tuple(r.unpack_struct(pair, "p").first()) == ("x", "y")
+
+
+def test_ordered_concat_with_separator_skips_null_chunks(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 20, None), (1, 40, "c"), (1, 41, None)], "g int, o int, v string")
+    chunked = ordered_concat(df, ["g"], ["o"], "v", chunk=F.floor(F.col("o") / 10), sep=",").first().body
+    plain = ordered_concat(df, ["g"], ["o"], "v", sep=",").first().body
+    assert chunked == plain == "a,c"
