@@ -113,3 +113,28 @@ FROM (SELECT session_id, script_id, CAST(count(*) AS BIGINT) AS n_replies
 LEFT JOIN (SELECT script_id, CAST(count(DISTINCT step) AS INTEGER) AS n_prompts FROM scripts GROUP BY ALL) s
   ON r.script_id = s.script_id
 """
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing ``seq`` ranges inside each session, to tell lost replies from late ones.
+
+    One row per gap between consecutive distinct replies of a session:
+    ``gap_from`` and ``gap_to`` are the first and last missing ``seq`` and
+    ``n_missing`` their count. Consecutive replies are found with chunked
+    numbering, so a very long session is not walked on one task.
+    """
+    from quire.operators.ordered import number_in_chunks
+    replies = distinct_replies(spark, tables_dir).select("session_id", "seq").distinct()
+    nxt = number_in_chunks(replies, ["session_id"], ["seq"], F.shiftright("seq", 12), name="_i",
+                           next_cols=["seq"])
+    gaps = nxt.where(F.col("next_seq") > F.col("seq") + 1)
+    return gaps.select("session_id", (F.col("seq") + 1).alias("gap_from"), (F.col("next_seq") - 1).alias("gap_to"),
+                       (F.col("next_seq") - F.col("seq") - 1).alias("n_missing"))
+
+
+SESSION_GAPS_SQL = """
+SELECT session_id, seq + 1 AS gap_from, next_seq - 1 AS gap_to, next_seq - seq - 1 AS n_missing
+FROM (SELECT session_id, seq, lead(seq) OVER (PARTITION BY session_id ORDER BY seq) AS next_seq
+      FROM (SELECT DISTINCT session_id, seq FROM replies))
+WHERE next_seq > seq + 1
+"""

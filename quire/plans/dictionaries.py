@@ -97,3 +97,29 @@ FROM (SELECT pair_id, vs, unnest(ks) AS k, generate_subscripts(ks, 1) - 1 AS pos
 WHERE k IS NOT NULL
 GROUP BY pair_id, k, vs
 """
+
+
+def dictionary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dictionary: assignments, distinct keys, keys whose final value is null,
+    and assignments overwritten by a later one.
+
+    Two partial aggregates (per key, then per dictionary), so the very large
+    dictionaries are reduced on every task before they are shuffled.
+    """
+    log = entries(spark, tables_dir)
+    per_key = log.groupBy("dict_id", "k").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("seq", "v")).alias("last"))
+    return per_key.groupBy("dict_id").agg(
+        F.sum("n").cast("bigint").alias("n_assignments"),
+        F.count(F.lit(1)).cast("bigint").alias("n_keys"),
+        F.sum(F.when(F.col("last.v").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_values"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("n_overwritten"))
+
+
+DICTIONARY_STATS_SQL = """
+SELECT dict_id, CAST(sum(n) AS BIGINT) AS n_assignments, CAST(count(*) AS BIGINT) AS n_keys,
+  CAST(sum(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null_values,
+  CAST(sum(n - 1) AS BIGINT) AS n_overwritten
+FROM (SELECT dict_id, k, count(*) AS n, arg_max_null(v, seq) AS v FROM dict_entries GROUP BY dict_id, k)
+GROUP BY dict_id
+"""

@@ -82,6 +82,8 @@ CASES = [
     (numbers.multiples_of_three, numbers.MULTIPLES_SQL),
     (numbers.squares_of_multiples, numbers.SQUARES_SQL),
     (numbers.item_tags, numbers.ITEM_TAGS_SQL),
+    (activity.session_gaps, activity.SESSION_GAPS_SQL),
+    (dictionaries.dictionary_stats, dictionaries.DICTIONARY_STATS_SQL),
 ]
 
 
