@@ -12,6 +12,11 @@ the full answer of each touched key, so the output is merged by key into a
 stored table rather than appended; the final table equals what an in-order
 replay of all replies gives. State lives in the checkpoint and is kept for
 finished keys, so their count grows with the number of keys.
+
+Skew: before the shuffle by key, every input partition keeps only the first
+``len(script) - 1`` replies of each key it holds (a top-k partial aggregate),
+so a key with millions of replies sends at most that many rows per partition
+to its task, and the state function trims as it reads.
 """
 
 from __future__ import annotations
@@ -59,6 +64,18 @@ def scripted_dialogue(stream: DataFrame, key: str, order: Sequence[str], reply:
     output_schema = (f"{key} {key_type}, {out_order} {out_type}, {reply} string, "
                      "asked string, emitted string")
 
+    def trim(rows, script):
+        if distinct_id:
+            seen, unique = set(), []
+            for r in rows:
+                if r["id"] not in seen:
+                    seen.add(r["id"])
+                    unique.append(r)
+            rows = unique
+        if script is None:
+            return rows
+        return sorted(rows, key=lambda r: _sort_key(r["o"]))[:max(len(script) - 1, 0)]
+
     def step(key_values, batches, state):
         saved = json.loads(state.get[0]) if state.exists else {"p": None, "rows": []}
         script, rows = saved["p"], saved["rows"]
@@ -69,15 +86,8 @@ def scripted_dialogue(stream: DataFrame, key: str, order: Sequence[str], reply:
                 rows.append({"o": [_plain(rec[c]) for c in order],
                              "id": _plain(rec[distinct_id]) if distinct_id else None,
                              "out": _plain(rec[out_order]), "r": _plain(rec[reply])})
-        if distinct_id:
-            seen, unique = set(), []
-            for r in rows:
-                if r["id"] not in seen:
-                    seen.add(r["id"])
-                    unique.append(r)
-            rows = unique
-        keep = max(len(script) - 1, 0) if script else 0
-        rows = sorted(rows, key=lambda r: _sort_key(r["o"]))[:keep]
+            rows = trim(rows, script)
+        rows = trim(rows, script) if script is not None else []
         state.update((json.dumps({"p": script, "rows": rows}),))
         yield pd.DataFrame({
             key: [key_values[0]] * len(rows),
@@ -87,5 +97,31 @@ def scripted_dialogue(stream: DataFrame, key: str, order: Sequence[str], reply:
             "emitted": [script[i + 1] for i in range(len(rows))],
         })
 
-    return stream.select(*cols).groupBy(key).applyInPandasWithState(
+    narrowed = stream.select(*cols)
+    reduced = narrowed.mapInPandas(_first_replies(key, order, prompts, distinct_id), narrowed.schema)
+    return reduced.groupBy(key).applyInPandasWithState(
         step, output_schema, "saved string", "Update", GroupStateTimeout.NoTimeout)
+
+
+def _first_replies(key: str, order: list[str], prompts: str, distinct_id: str | None):
+    """Per input partition, keep each key's first ``len(script) - 1`` replies in order.
+
+    Only those can ever be answered, so dropping the rest before the shuffle
+    changes no result. Memory stays bounded by the kept rows plus one batch.
+    """
+    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
+        if distinct_id:
+            pdf = pdf.drop_duplicates(subset=[key, distinct_id])
+        pdf = pdf.sort_values([key, *order], na_position="last", kind="stable")
+        limit = pdf[prompts].map(lambda p: 0 if p is None else max(len(p) - 1, 0))
+        rank = pdf.groupby(key, sort=False).cumcount()
+        return pdf[rank < limit]
+
+    def run(batches):
+        kept = None
+        for pdf in batches:
+            kept = reduce(pdf if kept is None else pd.concat([kept, pdf], ignore_index=True))
+        if kept is not None and len(kept):
+            yield kept
+
+    return run
