@@ -45,19 +45,18 @@ def _fold_tail(items: Column, is_replace: str, text: str) -> Column:
     return F.array_join(F.transform(live, lambda x: x[text]), "")
 
 
-def replay_final(writes: DataFrame, file: str, mode: str, body: str,
-                 order: Sequence[str], replace: str, time_col: str,
-                 chunk: Column | None = None, content: str = "content") -> DataFrame:
-    """Final content per file from valid, deduplicated writes.
+RUN_COLUMNS = ("_c", "_r", "_b", "_n", "_last")
 
-    Returns ``file, content, n_writes, last_written_at``. Replaying is an
-    associative fold: a run of writes reduces to (did it replace?, text from
-    its last replace on), and two runs combine by taking the later one if it
-    replaced, else concatenating. So each (file, chunk) run is folded on its
-    own task and each file then folds its few chunk results in chunk order:
-    one scan, no join, and no task sorts a whole hot file. ``chunk`` must be
-    non-decreasing in ``order``. ``body`` must be a string column; byte logs
-    are replayed on their raw bytes cast to string and cast back by the caller.
+
+def replay_runs(writes: DataFrame, file: str, mode: str, body: str,
+                order: Sequence[str], replace: str, time_col: str,
+                chunk: Column | None = None) -> DataFrame:
+    """Fold each (file, chunk) run of writes into one summary row.
+
+    Columns: ``file, _c`` (chunk), ``_r`` (the run replaces), ``_b`` (its text
+    from its last replace on), ``_n`` (writes) and ``_last`` (latest time).
+    Summaries of disjoint runs combine with ``fold_runs``, so a stored table of
+    them lets a stream recompute only the runs new writes land in.
     """
     key = F.struct(*[F.col(c) for c in order])
     rows = writes.select(file, key.alias("_k"), (F.col(mode) == F.lit(replace)).alias("_r"),
@@ -66,8 +65,12 @@ def replay_final(writes: DataFrame, file: str, mode: str, body: str,
     runs = rows.groupBy(file, "_c").agg(
         F.array_sort(F.collect_list(F.struct("_k", "_r", "_b"))).alias("_items"),
         F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last"))
-    runs = runs.select(file, "_c", F.array_contains(F.transform("_items", lambda x: x["_r"]), True).alias("_r"),
+    return runs.select(file, "_c", F.array_contains(F.transform("_items", lambda x: x["_r"]), True).alias("_r"),
                        _fold_tail(F.col("_items"), "_r", "_b").alias("_b"), "_n", "_last")
+
+
+def fold_runs(runs: DataFrame, file: str, content: str = "content") -> DataFrame:
+    """Combine run summaries per file in chunk order into the final content."""
     files = runs.groupBy(file).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_c").isNull().alias("_cn"), "_c", "_r", "_b"))).alias("_runs"),
         F.sum("_n").cast("bigint").alias("n_writes"), F.max("_last").alias("last_written_at"))
@@ -75,6 +78,24 @@ def replay_final(writes: DataFrame, file: str, mode: str, body: str,
                         "n_writes", "last_written_at")
 
 
+def replay_final(writes: DataFrame, file: str, mode: str, body: str,
+                 order: Sequence[str], replace: str, time_col: str,
+                 chunk: Column | None = None, content: str = "content") -> DataFrame:
+    """Final content per file from valid, deduplicated writes.
+
+    Returns ``file, content, n_writes, last_written_at``. Replaying is an
+    associative fold: a run of writes reduces to (did it replace?, text from
+    its last replace on), and two runs combine by taking the later one if it
+    replaced, else concatenating. So each (file, chunk) run is folded on its
+    own task and each file then folds its few chunk results in chunk order:
+    one scan, no join, and no task sorts a whole hot file. ``chunk`` must be
+    non-decreasing in ``order``. ``body`` must be a string column; byte logs
+    are replayed on their raw bytes cast to string and cast back by the caller.
+    """
+    runs = replay_runs(writes, file, mode, body, order, replace, time_col, chunk)
+    return fold_runs(runs, file, content)
+
+
 def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
                     order: Sequence[str], replace: str, chunk: Column,
                     content: str = "content") -> DataFrame:

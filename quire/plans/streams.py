@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from quire.operators.rows import latest_by
 from quire.operators.quarantine import store_rejected
-from quire.operators.replay import hour_chunk, replay_final, write_problem
+from quire.operators.replay import fold_runs, hour_chunk, replay_runs, write_problem
 from quire.plans.dictionaries import final_entries
-from quire.plans.students import DEFAULT_SEX, ENTRY_ORDER, clean_sex
+from quire.plans.students import clean_sex
 from quire.session import work_path
 from quire.sources import files
 from quire.sources.tables import read_table
@@ -105,14 +105,17 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
 
     Each batch appends its new valid writes (deduplicated against all earlier
     batches) to an append-only write log, one folder per batch; invalid writes
-    go to a quarantine folder per batch. Only the files touched by the batch
-    are replayed from the log, so a late write lands by ``written_at``; the
-    other files' rows are carried over from the previous version.
+    go to a quarantine folder per batch. The replay is kept as stored run
+    summaries, one per (file, hour): a batch recomputes only the runs its
+    writes land in (so a late write lands by ``written_at``), then refolds only
+    the files it touched; other files' rows are carried over.
     """
     stream = _stream(spark, folder, pattern, max_files_per_trigger)
     log_root = f"{root}/log"
     contents_schema = "file_name string, content string, n_writes bigint, last_written_at timestamp_ntz"
+    runs_schema = "file_name string, _c timestamp_ntz, _r boolean, _b string, _n bigint, _last timestamp_ntz"
     table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema))
+    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema))
     log_cols = ["frag_id", "file_name", "mode", "body", "written_at"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -125,14 +128,17 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
         earlier = _log_before(spark, log_root, batch_id, new.schema)
         new = new.join(earlier.select("frag_id"), "frag_id", "left_anti")
         new.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:020d}")
-        new = spark.read.parquet(f"{log_root}/batch={batch_id:020d}")
-        log = earlier.unionByName(new)
-        touched = new.select("file_name").distinct()
-        replayed = replay_final(log.join(touched, "file_name", "left_semi"), "file_name", "mode", "body",
-                                ("written_at", "frag_id"), "w", "written_at",
-                                chunk=hour_chunk("written_at"))
-        table.merge(batch_id, lambda base: base.join(touched, "file_name", "left_anti")
-                    .unionByName(replayed))
+        new = spark.read.parquet(f"{log_root}/batch={batch_id:020d}").withColumn("_c", hour_chunk("written_at"))
+        touched_runs = new.select("file_name", "_c").distinct()
+        touched_files = new.select("file_name").distinct()
+        log = earlier.unionByName(new.drop("_c")).withColumn("_c", hour_chunk("written_at"))
+        recomputed = replay_runs(log.join(touched_runs, ["file_name", "_c"], "left_semi"), "file_name", "mode",
+                                 "body", ("written_at", "frag_id"), "w", "written_at", chunk=F.col("_c"))
+        runs_table.merge(batch_id, lambda base: base.join(touched_runs, ["file_name", "_c"], "left_anti")
+                         .unionByName(recomputed))
+        runs = runs_table.read().join(touched_files, "file_name", "left_semi")
+        table.merge(batch_id, lambda base: base.join(touched_files, "file_name", "left_anti")
+                    .unionByName(fold_runs(runs, "file_name")))
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{root}/checkpoint")

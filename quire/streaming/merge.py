@@ -32,21 +32,28 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:020d}"
 
+    def _versions(self) -> list[int]:
+        names = files.list_names(self.spark, self.root)
+        return sorted(int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX))
+
     def committed(self) -> list[int]:
-        found = []
-        for name in files.list_names(self.spark, self.root):
-            if name.startswith(_PREFIX):
-                version = int(name[len(_PREFIX):])
-                if files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
-                    found.append(version)
-        return sorted(found)
+        return [v for v in self._versions() if files.exists(self.spark, f"{self._path(v)}/_SUCCESS")]
+
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest committed version below ``before``; checks from the top down."""
+        for version in reversed(self._versions()):
+            if before is not None and version >= before:
+                continue
+            if files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                return version
+        return None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` if given); empty if none."""
-        versions = [v for v in self.committed() if before is None or v < before]
-        if not versions:
+        version = self.newest(before)
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
 
     def merge(self, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Write version ``batch_id`` as ``combine(base)``, base being the version before it."""
