@@ -101,25 +101,34 @@ def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
                     content: str = "content") -> DataFrame:
     """The content of each file right after every write, numbered from 1.
 
-    Version numbers and segment numbers (how many replace writes came so far)
-    are running counts per file. They are computed as a distributed prefix sum:
-    counts per (file, chunk) are accumulated over the few chunk rows of each
-    file, and each row adds its running count within its own chunk. A content
-    is then the concatenation of its segment's bodies so far; that output is
-    inherently quadratic in the length of an append-only segment.
+    No window over writes spans more than one chunk. Each (file, chunk) run is
+    folded into a summary (``replay_runs``). Windows over the run rows (at
+    most one per file and chunk, however many writes) number the run segments
+    between replacing runs, keep each segment's running text, and hand every
+    chunk the text of the run before it as its carried-in content, plus its
+    count of earlier writes. Each row then folds only its own chunk's writes up
+    to itself on top of that carry. The output is inherently quadratic in the
+    length of an append-only stretch of writes.
     """
-    is_replace = F.when(F.col(mode) == F.lit(replace), 1).otherwise(0)
-    rows = writes.withColumn("_c", chunk).withColumn("_r", is_replace)
-    per_chunk = rows.groupBy(file, "_c").agg(F.count(F.lit(1)).alias("_n"), F.sum("_r").alias("_nr"))
-    earlier = Window.partitionBy(file).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(file, "_c",
-                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
-                             F.coalesce(F.sum("_nr").over(earlier), F.lit(0)).alias("_r0"))
+    rows = writes.withColumn("_c", chunk)
+    runs = replay_runs(rows, file, mode, body, order, replace, order[0], chunk=F.col("_c"))
+    by_file = Window.partitionBy(file).orderBy(F.col("_c").asc_nulls_last())
+    runs = runs.withColumn("_seg", F.sum(F.col("_r").cast("int")).over(
+        by_file.rowsBetween(Window.unboundedPreceding, 0)))
+    in_seg = (Window.partitionBy(file, "_seg").orderBy(F.col("_c").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    runs = runs.withColumn("_prefix", F.array_join(F.collect_list("_b").over(in_seg), ""))
+    carry = runs.select(
+        file, "_c",
+        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_n0"),
+        F.coalesce(F.lag("_prefix").over(by_file), F.lit("")).alias("_carry"))
     so_far = Window.partitionBy(file, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    mine = F.collect_list(F.struct((F.col(mode) == F.lit(replace)).alias("_r"),
+                                   F.col(body).alias("_b"))).over(so_far)
     numbered = (rows.join(carry, [file, "_c"])
-                .withColumn("version", (F.col("_n0") + F.count(F.lit(1)).over(so_far)).cast("bigint"))
-                .withColumn("_seg", F.col("_r0") + F.sum("_r").over(so_far)))
-    in_segment = (Window.partitionBy(file, "_seg").orderBy(*order)
-                  .rowsBetween(Window.unboundedPreceding, 0))
-    return (numbered.withColumn(content, F.array_join(F.collect_list(body).over(in_segment), ""))
-            .drop("_c", "_r", "_n0", "_r0", "_seg"))
+                .withColumn("version", (F.col("_n0") + F.row_number().over(so_far)).cast("bigint"))
+                .withColumn("_mine", mine))
+    replaced_here = F.exists("_mine", lambda x: x["_r"])
+    text = F.when(replaced_here, _fold_tail(F.col("_mine"), "_r", "_b")).otherwise(
+        F.concat(F.col("_carry"), _fold_tail(F.col("_mine"), "_r", "_b")))
+    return numbered.withColumn(content, text).drop("_c", "_n0", "_carry", "_mine")
