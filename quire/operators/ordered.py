@@ -167,3 +167,97 @@ def number_in_chunks(df: DataFrame, by: Sequence[str], order: Sequence[Column |
                              .otherwise(F.col("_after")[f"_x_{c}"]))
     return (out.withColumn("has_next", F.col("_here") | F.col("_after").isNotNull())
             .drop("_chunk", "_before", "_after", "_here"))
+
+
+def _chunk_windows(by: Sequence[str]) -> Window:
+    return Window.partitionBy(*by).orderBy(F.col("_chunk").asc_nulls_last())
+
+
+def _reset_or_add(field: str):
+    """Fold step over sorted items: a reset item starts over at its value, others add."""
+    return lambda acc, x: F.when(x["_reset"], x[field]).otherwise(acc + x[field])
+
+
+def reset_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
+                       reset: Column | str, values: dict[str, Column | str], chunk: Column,
+                       position: str = "version") -> DataFrame:
+    """Per group, in ``order``: running totals that start over at every reset row.
+
+    Adds ``position`` (1, 2, ... per group) and one column per entry of
+    ``values``: the total of that value (nulls count as 0) from the group's
+    latest reset row up to and including the row, or from the group's start
+    when no reset precedes it. A reset row's own value is included.
+
+    Like ``number_in_chunks``, no window spans more than one ``chunk`` of a
+    group: each (group, chunk) is summed on its own, the chunk rows of a group
+    (one per chunk, however many rows) carry each chunk's total at its end,
+    and every row adds its own chunk's running total to the carry, or not when
+    a reset in its chunk precedes it. A chunk's total is a fold over its rows
+    sorted by ``order`` (an associative fold: a reset starts over, any other
+    row adds), computed from the rows themselves, so both branches share one
+    scan and shuffle. ``chunk`` must be non-decreasing in ``order``, which
+    must be a total order without nulls.
+    """
+    order_cols = [col(c) for c in order]
+    names = list(values)
+    rows = df.withColumn("_chunk", chunk).withColumn("_reset", F.coalesce(col(reset), F.lit(False)))
+    for n in names:
+        rows = rows.withColumn(f"_v_{n}", F.coalesce(col(values[n]).cast("bigint"), F.lit(0).cast("bigint")))
+    items = F.array_sort(F.collect_list(F.struct(
+        F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)]).alias("_o"), "_reset",
+        *[f"_v_{n}" for n in names])))
+    per_chunk = rows.groupBy(*by, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_reset").alias("_r"), items.alias("_items"))
+    for n in names:
+        per_chunk = per_chunk.withColumn(f"_t_{n}", F.aggregate(
+            "_items", F.lit(0).cast("bigint"), _reset_or_add(f"_v_{n}")))
+    chunks = _chunk_windows(by)
+    per_chunk = per_chunk.withColumn("_seg", F.sum(F.col("_r").cast("int")).over(
+        chunks.rowsBetween(Window.unboundedPreceding, 0)))
+    seg_running = (Window.partitionBy(*by, "_seg").orderBy(F.col("_chunk").asc_nulls_last())
+                   .rowsBetween(Window.unboundedPreceding, 0))
+    for n in names:
+        per_chunk = per_chunk.withColumn(f"_e_{n}", F.sum(f"_t_{n}").over(seg_running))
+    carry = per_chunk.select(
+        *by, "_chunk",
+        F.coalesce(F.sum("_n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_n0"),
+        *[F.coalesce(F.lag(f"_e_{n}").over(chunks), F.lit(0)).alias(f"_in_{n}") for n in names])
+    within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols)
+    local = Window.partitionBy(*by, "_chunk", "_lseg").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0)
+    out = (rows.join(carry, [*by, "_chunk"])
+           .withColumn("_rn", F.row_number().over(within))
+           .withColumn("_lseg", F.sum(F.col("_reset").cast("int")).over(
+               within.rowsBetween(Window.unboundedPreceding, 0))))
+    out = out.withColumn(position, (F.col("_n0") + F.col("_rn")).cast("bigint"))
+    for n in names:
+        out = out.withColumn(f"_l_{n}", F.sum(f"_v_{n}").over(local))
+    for n in names:
+        out = out.withColumn(n, F.when(F.col("_lseg") > 0, F.col(f"_l_{n}"))
+                             .otherwise(F.col(f"_in_{n}") + F.col(f"_l_{n}")).cast("bigint"))
+    helpers = ["_chunk", "_reset", "_rn", "_lseg", "_n0"] + [
+        f"{p}_{n}" for n in names for p in ("_v", "_l", "_in")]
+    return out.drop(*helpers)
+
+
+def following_min(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
+                  value: Column | str, chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` over the rows after each row in its group.
+
+    Null on a group's last row (and where all later values are null). A hot
+    group is never windowed whole: the minimum of every (group, chunk) is taken
+    by a partial aggregate, a window over the group's few chunk rows gives the
+    minimum of all later chunks, and a window within the row's own chunk gives
+    the rest. ``chunk`` must be non-decreasing in ``order``, which must be a
+    total order.
+    """
+    order_cols = [col(c) for c in order]
+    rows = df.withColumn("_chunk", chunk)
+    per_chunk = rows.groupBy(*by, "_chunk").agg(F.min(value).alias("_m"))
+    later = per_chunk.select(*by, "_chunk", F.min("_m").over(
+        _chunk_windows(by).rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    after = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(1, Window.unboundedFollowing)
+    here = F.min(value).over(after)
+    return (rows.join(later, [*by, "_chunk"])
+            .withColumn(name, F.least(here, F.col("_later")))
+            .drop("_chunk", "_later"))

@@ -11,11 +11,12 @@ replays sort writes in hourly chunks (see ``quire.operators.replay``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions.binary import (byte_suffix, decode_utf8, encode_utf8, hex_upper,
                                     is_valid_utf8, overwrite_prefix)
 from quire.functions.text import char_prefix, replace_literal, split_lines, split_words
+from quire.operators.ordered import following_min, reset_running_sums
 from quire.operators.quarantine import store_rejected
 from quire.operators.replay import hour_chunk, replay_final, replay_versions, write_problem
 from quire.operators.rows import distinct_by
@@ -37,10 +38,17 @@ def distinct_writes(frags: DataFrame) -> DataFrame:
     return distinct_by(frags, "frag_id")
 
 
-def valid_writes(frags: DataFrame) -> DataFrame:
-    """Distinct writes that can be applied."""
-    cols = ["frag_id", "file_name", "mode", "body", "written_at", "landed_at"]
-    writes = frags.select(*cols).where(write_problem("mode", "body", REPLACE, APPEND).isNull())
+def valid_writes(frags: DataFrame, *cols: Column | str) -> DataFrame:
+    """Distinct writes that can be applied, with ``cols`` (default: every write column).
+
+    Copies of a write are identical rows, so projecting before the
+    deduplication gives the same rows and shuffles only what the caller needs.
+    """
+    cols = cols or ("frag_id", "file_name", "mode", "body", "written_at", "landed_at")
+    # The same test as ``write_problem(...).isNull()``, spelled so that both
+    # parts reach the Parquet scan as pushed filters.
+    applicable = F.col("mode").isin(REPLACE, APPEND) & F.col("body").isNotNull()
+    writes = frags.where(applicable).select(*cols)
     return distinct_writes(writes)
 
 
@@ -66,14 +74,15 @@ def file_write_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     One partial aggregate per file after the deduplication shuffle, so a hot
     file is reduced on every task before it is shuffled.
     """
-    w = valid_writes(fragments(spark, tables_dir))
+    w = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "written_at",
+                     "landed_at", F.char_length("body").alias("chars"))
     # Difference of the wall-clock values themselves: no session time zone,
     # so a daylight-saving change never shifts the lag.
     lag_us = F.timestamp_diff("MICROSECOND", F.col("written_at"), F.col("landed_at"))
     return w.groupBy("file_name").agg(
         F.sum(F.when(F.col("mode") == REPLACE, 1).otherwise(0)).cast("bigint").alias("n_replace"),
         F.sum(F.when(F.col("mode") == APPEND, 1).otherwise(0)).cast("bigint").alias("n_append"),
-        F.sum(F.char_length("body")).cast("bigint").alias("n_chars"),
+        F.sum("chars").cast("bigint").alias("n_chars"),
         F.min("written_at").alias("first_written_at"),
         F.max("written_at").alias("last_written_at"),
         F.max(F.floor(lag_us / F.lit(1_000_000))).cast("bigint").alias("max_lag_seconds"))
@@ -97,7 +106,8 @@ FROM {VALID_WRITES_SQL} w GROUP BY file_name
 
 def file_contents(frags: DataFrame) -> DataFrame:
     """Final content of every file with at least one valid write (not stored)."""
-    return replay_final(valid_writes(frags), "file_name", "mode", "body", WRITE_ORDER,
+    writes = valid_writes(frags, "frag_id", "file_name", "mode", "body", "written_at")
+    return replay_final(writes, "file_name", "mode", "body", WRITE_ORDER,
                         REPLACE, "written_at", chunk=hour_chunk("written_at"))
 
 
@@ -141,7 +151,7 @@ FROM r GROUP BY file_name
 
 def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content of every file right after each valid write, as numbered versions."""
-    writes = valid_writes(fragments(spark, tables_dir))
+    writes = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "body", "written_at")
     versions = replay_versions(writes, "file_name", "mode", "body", WRITE_ORDER, REPLACE,
                                chunk=hour_chunk("written_at"))
     return versions.select("file_name", "version", "frag_id", "written_at", "content")
@@ -163,6 +173,74 @@ FROM r
 """
 
 
+def file_size_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every file right after each valid write, in characters and bytes.
+
+    The numbers of ``file_version_history`` without carrying any content:
+    sizes add up along appends and start over at each replace, so they are
+    running sums per file that restart at replaces, computed per hour chunk
+    with carried totals (no window over a whole file).
+    """
+    writes = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "written_at",
+                          (F.col("mode") == REPLACE).alias("replaces"),
+                          F.char_length("body").alias("chars"),
+                          F.octet_length(encode_utf8("body")).alias("bytes"))
+    sized = reset_running_sums(writes, ["file_name"], WRITE_ORDER, "replaces",
+                               {"n_chars": "chars", "n_bytes": "bytes"}, chunk=hour_chunk("written_at"))
+    return sized.select("file_name", "version", "frag_id", "written_at", "n_chars", "n_bytes")
+
+
+FILE_SIZES_SQL = f"""
+WITH w AS {VALID_WRITES_SQL},
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY file_name ORDER BY written_at, frag_id) AS version,
+    sum(CASE WHEN mode = 'w' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY file_name ORDER BY written_at, frag_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg
+  FROM w)
+SELECT file_name, CAST(version AS BIGINT) AS version, frag_id, written_at,
+  CAST(sum(length(body)) OVER (PARTITION BY file_name, seg ORDER BY written_at, frag_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_chars,
+  CAST(sum(octet_length(encode(body))) OVER (PARTITION BY file_name, seg ORDER BY written_at, frag_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_bytes
+FROM r
+"""
+
+
+def late_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid writes that landed after a later-written write to the same file.
+
+    Such a write reaches a consumer that applies writes in arrival order only
+    after the file has moved past it. ``overtaken_at`` is when the first
+    later-written write landed and ``delay_seconds`` (whole seconds) how long
+    this one came after it: the lateness a stream must wait for to replay
+    files in write order. The minimum over later writes is taken per hour
+    chunk plus a carry over later chunks, so a hot file is never windowed
+    whole.
+    """
+    writes = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "written_at", "landed_at")
+    marked = following_min(writes, ["file_name"], WRITE_ORDER, "landed_at",
+                           hour_chunk("written_at"), "overtaken_at")
+    late = marked.where(F.col("overtaken_at") < F.col("landed_at"))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("overtaken_at"), F.col("landed_at"))
+    return late.select("frag_id", "file_name", "written_at", "landed_at", "overtaken_at",
+                       F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
+
+
+LATE_WRITES_SQL = f"""
+WITH w AS {VALID_WRITES_SQL},
+r AS (
+  SELECT frag_id, file_name, written_at, landed_at,
+    min(landed_at) OVER (PARTITION BY file_name ORDER BY written_at, frag_id
+      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS overtaken_at
+  FROM w)
+SELECT frag_id, file_name, written_at, landed_at, overtaken_at,
+  CAST(floor((epoch_us(landed_at) - epoch_us(overtaken_at)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM r WHERE overtaken_at < landed_at
+"""
+
+
 def file_head_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three characters of every replayed file ('' when empty)."""
     contents = file_contents(fragments(spark, tables_dir))

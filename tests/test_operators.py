@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quire.operators.ordered import (ordered_collect, ordered_concat, sequential_index, take_ordered,
-                                     zip_by_position)
+from quire.operators.ordered import (following_min, ordered_collect, ordered_concat, reset_running_sums,
+                                     sequential_index, take_ordered, zip_by_position)
 from quire.operators.replay import hour_chunk, replay_final, replay_versions, write_problem
 from quire.operators.rows import distinct_by, flatten_positions, latest_by
 from quire.operators.udf import PythonFunction, apply_functions, expand_with_generator
@@ -216,3 +216,49 @@ def test_ordered_concat_with_separator_skips_null_chunks(spark):
     chunked = ordered_concat(df, ["g"], ["o"], "v", chunk=F.floor(F.col("o") / 10), sep=",").first().body
     plain = ordered_concat(df, ["g"], ["o"], "v", sep=",").first().body
     assert chunked == plain == "a,c"
+
+
+def reset_rows(seed=11, n=300):
+    """Made-up rows: group 1 is hot, resets are rare, values may be null or zero."""
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        g = rnd.choice([1, 1, 1, 2, 3])
+        rows.append((g, rnd.randrange(40), i, rnd.random() < 0.15, rnd.choice([None, 0, 1, 5, 17]),
+                     rnd.choice([None, 3, 9, 30, 31])))
+    rows.append((4, 7, n, True, 2, None))  # a group with one row, a reset
+    return rows
+
+
+RESET_SCHEMA = "g int, t int, id int, reset boolean, v int, landed int"
+
+
+@pytest.mark.parametrize("chunk_width", [1, 8, 1000])
+def test_reset_running_sums_match_a_loop(spark, chunk_width):
+    rows = reset_rows()
+    df = spark.createDataFrame(rows, RESET_SCHEMA).repartition(5)
+    got = reset_running_sums(df, ["g"], ["t", "id"], "reset", {"total": "v"},
+                             F.floor(F.col("t") / chunk_width), position="version")
+    got = {r.id: (r.version, r.total) for r in got.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for version, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])), 1):
+            total = (r[4] or 0) if r[3] else total + (r[4] or 0)
+            expected[r[2]] = (version, total)
+    assert got == expected
+
+
+@pytest.mark.parametrize("chunk_width", [1, 8, 1000])
+def test_following_min_matches_a_loop(spark, chunk_width):
+    rows = reset_rows()
+    df = spark.createDataFrame(rows, RESET_SCHEMA).repartition(5)
+    got = following_min(df, ["g"], ["t", "id"], "landed", F.floor(F.col("t") / chunk_width), "later_min")
+    got = {r.id: r.later_min for r in got.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(ordered):
+            later = [x[5] for x in ordered[i + 1:] if x[5] is not None]
+            expected[r[2]] = min(later) if later else None
+    assert got == expected

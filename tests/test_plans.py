@@ -39,6 +39,8 @@ CASES = [
     (fragments.snapshot_then_append_counts, fragments.SNAPSHOT_COUNTS_SQL),
     (fragments.invalid_writes, fragments.INVALID_WRITES_SQL),
     (fragments.file_write_stats, fragments.FILE_WRITE_STATS_SQL),
+    (fragments.file_size_history, fragments.FILE_SIZES_SQL),
+    (fragments.late_writes, fragments.LATE_WRITES_SQL),
     (fragments.fragment_heads, fragments.FRAGMENT_HEADS_SQL),
     (fragments.fragment_utf8, fragments.FRAGMENT_UTF8_SQL),
     (fragments.fragment_words, fragments.FRAGMENT_WORDS_SQL),
