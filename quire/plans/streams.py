@@ -103,9 +103,11 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored table of file contents current as fragment files arrive.
 
-    Each batch appends its new valid writes (deduplicated against all earlier
-    batches) to an append-only write log, one folder per batch; invalid writes
-    go to a quarantine folder per batch. The replay is kept as stored run
+    Each batch appends its new valid writes (deduplicated against earlier
+    batches) to an append-only write log, one folder per batch partitioned by
+    the day written; invalid writes go to a quarantine folder per batch. A
+    batch reads only the log days it writes to: copies of a write share its
+    day, and so do all writes of the hour runs it changes. The replay is kept as stored run
     summaries, one per (file, hour): a batch recomputes only the runs its
     writes land in (so a late write lands by ``written_at``), then refolds only
     the files it touched; other files' rows are carried over.
@@ -124,11 +126,20 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
                     .select("frag_id", "file_name", "mode", problem.alias("why"))
                     .dropDuplicates(["frag_id"]))
         store_rejected(rejected, f"{root}/rejected/batch={batch_id:020d}", F.col("why"))
-        new = batch.where(problem.isNull()).select(*log_cols).dropDuplicates(["frag_id"])
-        earlier = _log_before(spark, log_root, batch_id, new.schema)
-        new = new.join(earlier.select("frag_id"), "frag_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:020d}")
-        new = spark.read.parquet(f"{log_root}/batch={batch_id:020d}").withColumn("_c", hour_chunk("written_at"))
+        arrived = (batch.where(problem.isNull()).select(*log_cols).dropDuplicates(["frag_id"])
+                   .withColumn(_DAY, F.to_date("written_at")))
+        # The calendar days this batch writes to: bounded by the time span of
+        # the log, not by its size, so gathering them on the driver is safe.
+        days = [r[0] for r in arrived.select(_DAY).distinct().collect()]
+        if not days:
+            return
+        # Copies of a write share its day, so earlier copies and the runs a
+        # batch touches are all found in those days' partitions of the log.
+        earlier = _log_days_before(spark, log_root, batch_id, days, log_cols)
+        new = arrived.join(earlier.select("frag_id"), "frag_id", "left_anti")
+        new.write.mode("overwrite").partitionBy(_DAY).parquet(f"{log_root}/batch={batch_id:020d}")
+        new = (spark.read.parquet(f"{log_root}/batch={batch_id:020d}").select(*log_cols)
+               .withColumn("_c", hour_chunk("written_at")))
         touched_runs = new.select("file_name", "_c").distinct()
         touched_files = new.select("file_name").distinct()
         log = earlier.unionByName(new.drop("_c")).withColumn("_c", hour_chunk("written_at"))
@@ -147,16 +158,27 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
     return table.read()
 
 
-def _log_before(spark: SparkSession, log_root: str, batch_id: int, schema) -> DataFrame:
-    """The write log as committed by batches before ``batch_id``."""
+_DAY = "written_day"
+
+
+def _log_days_before(spark: SparkSession, log_root: str, batch_id: int, days: list,
+                     cols: list[str]) -> DataFrame:
+    """The write log committed by batches before ``batch_id``, on the given days only.
+
+    Each batch folder is partitioned by the day of ``written_at``, so the
+    day filter prunes whole folders at listing time and a batch reads only
+    the days it writes to, however long the log grows.
+    """
     paths = []
     for name in files.list_names(spark, log_root):
         if name.startswith("batch=") and int(name[len("batch="):]) < batch_id:
             if files.exists(spark, f"{log_root}/{name}/_SUCCESS"):
                 paths.append(f"{log_root}/{name}")
+    schema = "frag_id bigint, file_name string, mode string, body string, written_at timestamp_ntz"
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], schema).select(*cols)
+    log = spark.read.option("basePath", log_root).parquet(*paths)
+    return log.where(F.col(_DAY).isin(days)).select(*cols)
 
 
 def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
