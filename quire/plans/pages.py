@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quire.operators.ordered import sequential_index, take_ordered
+from quire.operators.ordered import number_in_chunks, sequential_index, take_ordered
 from quire.operators.rows import latest_by
 from quire.operators.udf import apply_functions
 from quire.session import work_path
@@ -51,6 +51,45 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id D
 """
 
 
+def page_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The successful fetches of each URL whose body differs from the one before.
+
+    A URL's first successful fetch (status 200, a body) counts as a change,
+    with a null ``prev_fetch_id``; a later one counts when its body differs
+    from the previous successful fetch of the same URL (compared exactly, case
+    included). Storing only these versions keeps every distinct state of a
+    page. Bodies are compared by SHA-256 digest, so the shuffles carry 64
+    characters per fetch rather than whole pages. One URL may be fetched far
+    more than others, so neighbours are found with ``number_in_chunks`` (days
+    of ``fetched_at`` on separate tasks, carried across), not a window over a
+    whole URL. Each fetch emits itself when first and its successor when that
+    one changed, in one pass.
+    """
+    ok = (fetches(spark, tables_dir).where((F.col("status") == 200) & F.col("html").isNotNull())
+          .select("url", "fetch_id", "fetched_at", F.sha2("html", 256).alias("digest"),
+                  F.char_length("html").cast("bigint").alias("n_chars")))
+    numbered = number_in_chunks(ok, ["url"], FETCH_ORDER, F.date_trunc("day", "fetched_at"),
+                                next_cols=["digest", "fetch_id", "fetched_at", "n_chars"])
+    fields = ["fetch_id", "fetched_at", "prev_fetch_id", "n_chars"]
+    first = F.when(F.col("position") == 1, F.struct(
+        "fetch_id", "fetched_at", F.lit(None).cast("bigint").alias("prev_fetch_id"), "n_chars"))
+    changed = F.when(F.col("has_next") & (F.col("next_digest") != F.col("digest")), F.struct(
+        F.col("next_fetch_id").alias("fetch_id"), F.col("next_fetched_at").alias("fetched_at"),
+        F.col("fetch_id").alias("prev_fetch_id"), F.col("next_n_chars").alias("n_chars")))
+    emitted = numbered.select("url", F.explode(F.array_compact(F.array(first, changed))).alias("_e"))
+    return emitted.select("url", *[F.col(f"_e.{f}").alias(f) for f in fields])
+
+
+PAGE_CHANGES_SQL = """
+SELECT url, fetch_id, fetched_at, prev_fetch_id, n_chars FROM (
+  SELECT url, fetch_id, fetched_at, CAST(length(html) AS BIGINT) AS n_chars, html,
+    lag(fetch_id) OVER w AS prev_fetch_id, lag(html) OVER w AS prev_html
+  FROM page_fetches WHERE status = 200 AND html IS NOT NULL
+  WINDOW w AS (PARTITION BY url ORDER BY fetched_at, fetch_id))
+WHERE prev_fetch_id IS NULL OR html <> prev_html
+"""
+
+
 def next_fetches(spark: SparkSession, tables_dir: str, offset: int = 10, n: int = 3) -> DataFrame:
     """The ``n`` fetches after ``offset`` in fetch order, with their positions."""
     picked = take_ordered(fetches(spark, tables_dir), FETCH_ORDER, n, offset)

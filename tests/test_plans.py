@@ -62,6 +62,7 @@ CASES = [
     (pages.page_snapshot, pages.PAGE_SNAPSHOT_SQL),
     (pages.next_fetches, pages.NEXT_FETCHES_SQL),
     (pages.cursor_pages, pages.CURSOR_PAGES_SQL),
+    (pages.page_changes, pages.PAGE_CHANGES_SQL),
     (pages.url_functions, pages.URL_FUNCTIONS_SQL),
     (documents.document_lines_round_trip, documents.DOCUMENT_LINES_SQL),
     (documents.document_files_round_trip, documents.DOCUMENT_FILES_SQL),
@@ -159,3 +160,20 @@ def test_write_lag_ignores_the_session_time_zone(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.n_replace, row.max_lag_seconds) == (1, 7200)
+
+
+def test_page_changes_on_built_fetches(spark, scratch_dir):
+    import datetime as dt
+    tables = os.path.join(scratch_dir, "tables")
+    t = [dt.datetime(2026, 1, 1, 23, 0) + dt.timedelta(hours=h) for h in range(6)]
+    # Made-up fetches: a repeat, a change back, a failed and a null fetch in
+    # between, two fetches at the same time and a URL that differs only in case.
+    rows = [(1, "https://a.example/", t[0], 200, "A"), (2, "https://a.example/", t[1], 200, "A"),
+            (3, "https://a.example/", t[2], 404, "B"), (4, "https://a.example/", t[2], 200, None),
+            (6, "https://a.example/", t[3], 200, "B"), (5, "https://a.example/", t[3], 200, "A"),
+            (7, "https://a.example/", t[5], 200, "A"), (8, "https://A.example/", t[4], 200, "A")]
+    spark.createDataFrame(rows, "fetch_id bigint, url string, fetched_at timestamp_ntz, status int, html string"
+                          ).write.parquet(os.path.join(tables, "page_fetches.parquet"))
+    got = sorted((r.url, r.fetch_id, r.prev_fetch_id) for r in pages.page_changes(spark, tables).collect())
+    assert got == [("https://A.example/", 8, None), ("https://a.example/", 1, None),
+                   ("https://a.example/", 6, 5), ("https://a.example/", 7, 6)]
