@@ -8,7 +8,7 @@ stopping and restarting it ends in the same rows as one uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from quire.operators.rows import latest_by
@@ -105,9 +105,9 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
 
     Each batch appends its new valid writes (deduplicated against earlier
     batches) to an append-only write log, one folder per batch partitioned by
-    the day written; invalid writes go to a quarantine folder per batch. A
-    batch reads only the log days it writes to: copies of a write share its
-    day, and so do all writes of the hour runs it changes. The replay is kept as stored run
+    the month written; invalid writes go to a quarantine folder per batch. A
+    batch reads only the log months it writes to: copies of a write share its
+    month, and so do all writes of the hour runs it changes. The replay is kept as stored run
     summaries, one per (file, hour): a batch recomputes only the runs its
     writes land in (so a late write lands by ``written_at``), then refolds only
     the files it touched; other files' rows are carried over.
@@ -126,18 +126,19 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
                     .select("frag_id", "file_name", "mode", problem.alias("why"))
                     .dropDuplicates(["frag_id"]))
         store_rejected(rejected, f"{root}/rejected/batch={batch_id:020d}", F.col("why"))
-        arrived = (batch.where(problem.isNull()).select(*log_cols).dropDuplicates(["frag_id"])
-                   .withColumn(_DAY, F.to_date("written_at")))
-        # The calendar days this batch writes to: bounded by the time span of
-        # the log, not by its size, so gathering them on the driver is safe.
-        days = [r[0] for r in arrived.select(_DAY).distinct().collect()]
-        if not days:
+        valid = batch.where(problem.isNull())
+        # The calendar months this batch writes to: bounded by the time span
+        # of the log, not by its size, so gathering them on the driver is safe.
+        months = [r[0] for r in valid.select(_month_of()).distinct().collect()]
+        if not months:
             return
-        # Copies of a write share its day, so earlier copies and the runs a
-        # batch touches are all found in those days' partitions of the log.
-        earlier = _log_days_before(spark, log_root, batch_id, days, log_cols)
-        new = arrived.join(earlier.select("frag_id"), "frag_id", "left_anti")
-        new.write.mode("overwrite").partitionBy(_DAY).parquet(f"{log_root}/batch={batch_id:020d}")
+        # Copies of a write share its month, so earlier copies and the runs a
+        # batch touches are all found in those months' partitions of the log.
+        earlier = _log_months_before(spark, log_root, batch_id, months, log_cols)
+        new = (valid.select(*log_cols).dropDuplicates(["frag_id"])
+               .join(earlier.select("frag_id"), "frag_id", "left_anti")
+               .withColumn(_MONTH, _month_of()))
+        new.write.mode("overwrite").partitionBy(_MONTH).parquet(f"{log_root}/batch={batch_id:020d}")
         new = (spark.read.parquet(f"{log_root}/batch={batch_id:020d}").select(*log_cols)
                .withColumn("_c", hour_chunk("written_at")))
         touched_runs = new.select("file_name", "_c").distinct()
@@ -158,16 +159,23 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
     return table.read()
 
 
-_DAY = "written_day"
+_MONTH = "written_month"
 
 
-def _log_days_before(spark: SparkSession, log_root: str, batch_id: int, days: list,
-                     cols: list[str]) -> DataFrame:
-    """The write log committed by batches before ``batch_id``, on the given days only.
+def _month_of() -> Column:
+    """The first day of the month of ``written_at``: the log's partition value."""
+    return F.trunc(F.to_date("written_at"), "month").alias(_MONTH)
 
-    Each batch folder is partitioned by the day of ``written_at``, so the
-    day filter prunes whole folders at listing time and a batch reads only
-    the days it writes to, however long the log grows.
+
+def _log_months_before(spark: SparkSession, log_root: str, batch_id: int, months: list,
+                       cols: list[str]) -> DataFrame:
+    """The write log committed by batches before ``batch_id``, in the given months only.
+
+    Each batch folder is partitioned by the month of ``written_at``, so the
+    month filter prunes whole folders at listing time and a batch reads only
+    the months it writes to, however long the log grows. Months rather than
+    days keep the file count per batch low while late writes still touch
+    only the latest few partitions.
     """
     paths = []
     for name in files.list_names(spark, log_root):
@@ -178,7 +186,7 @@ def _log_days_before(spark: SparkSession, log_root: str, batch_id: int, days: li
     if not paths:
         return spark.createDataFrame([], schema).select(*cols)
     log = spark.read.option("basePath", log_root).parquet(*paths)
-    return log.where(F.col(_DAY).isin(days)).select(*cols)
+    return log.where(F.col(_MONTH).isin(months)).select(*cols)
 
 
 def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
