@@ -29,6 +29,24 @@ def _order_struct(order: Sequence[Column | str]) -> Column:
     return F.struct(*fields)
 
 
+def join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach per-chunk carries to the rows they were derived from, null-safely.
+
+    ``carry`` holds one row per key combination of ``rows``. Null keys are
+    matched like values, so no row is lost to a null group or chunk. The
+    null-safe form also keeps Catalyst from inferring not-null filters for
+    one branch only, which would make the two scans of the same rows differ
+    and so defeat the reuse of their shuffle.
+    """
+    renamed = carry.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                           *[c for c in carry.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        term = rows[k].eqNullSafe(renamed[f"_key{i}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond).drop(*[f"_key{i}" for i in range(len(keys))])
+
+
 def _sorted_values() -> Column:
     """Aggregate: the ``_v`` values of a group sorted by ``_o``."""
     return F.transform(F.array_sort(F.collect_list(F.struct("_o", "_v"))), lambda x: x["_v"])
@@ -159,7 +177,7 @@ def number_in_chunks(df: DataFrame, by: Sequence[str], order: Sequence[Column |
         F.lead("_first").over(chunks).alias("_after"))
     within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols)
     has_next_here = F.lead(F.lit(1)).over(within).isNotNull()
-    out = (rows.join(carry, [*by, "_chunk"])
+    out = (join_carry(rows, carry, [*by, "_chunk"])
            .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("bigint"))
            .withColumn("_here", has_next_here))
     for c in next_cols:
@@ -225,7 +243,7 @@ def reset_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column
     within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols)
     local = Window.partitionBy(*by, "_chunk", "_lseg").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, 0)
-    out = (rows.join(carry, [*by, "_chunk"])
+    out = (join_carry(rows, carry, [*by, "_chunk"])
            .withColumn("_rn", F.row_number().over(within))
            .withColumn("_lseg", F.sum(F.col("_reset").cast("int")).over(
                within.rowsBetween(Window.unboundedPreceding, 0))))
@@ -258,6 +276,6 @@ def following_min(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
         _chunk_windows(by).rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
     after = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(1, Window.unboundedFollowing)
     here = F.min(value).over(after)
-    return (rows.join(later, [*by, "_chunk"])
+    return (join_carry(rows, later, [*by, "_chunk"])
             .withColumn(name, F.least(here, F.col("_later")))
             .drop("_chunk", "_later"))

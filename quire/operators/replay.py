@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quire.functions import col
+from quire.operators.ordered import join_carry
 
 
 def hour_chunk(ts: Column | str) -> Column:
@@ -125,7 +126,7 @@ def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
     so_far = Window.partitionBy(file, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     mine = F.collect_list(F.struct((F.col(mode) == F.lit(replace)).alias("_r"),
                                    F.col(body).alias("_b"))).over(so_far)
-    numbered = (rows.join(carry, [file, "_c"])
+    numbered = (join_carry(rows, carry, [file, "_c"])
                 .withColumn("version", (F.col("_n0") + F.row_number().over(so_far)).cast("bigint"))
                 .withColumn("_mine", mine))
     replaced_here = F.exists("_mine", lambda x: x["_r"])
