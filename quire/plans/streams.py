@@ -63,7 +63,7 @@ def dictionary_upsert_from(spark: SparkSession, folder: str, pattern: str, root:
     An assignment replaces the stored one only when its ``seq`` is greater.
     """
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select("dict_id", "k", "v", "seq")
-    table = VersionedTable(spark, f"{root}/table", stream.schema)
+    table = VersionedTable(spark, f"{root}/table", stream.schema, keys=["dict_id", "k"])
     return upsert_stream(stream, table, f"{root}/checkpoint",
                          lambda base, batch: final_entries(base.unionByName(batch)))
 
@@ -84,7 +84,7 @@ def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: st
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select(
         "student_id", "name", F.col("sex").alias("raw_sex"), "entered_at")
     table_schema = stream.schema
-    table = VersionedTable(spark, f"{root}/table", table_schema)
+    table = VersionedTable(spark, f"{root}/table", table_schema, keys=["student_id"])
 
     def combine(base: DataFrame, batch: DataFrame) -> DataFrame:
         both = base.unionByName(batch)
@@ -116,8 +116,8 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
     log_root = f"{root}/log"
     contents_schema = "file_name string, content string, n_writes bigint, last_written_at timestamp_ntz"
     runs_schema = "file_name string, _c timestamp_ntz, _r boolean, _b string, _n bigint, _last timestamp_ntz"
-    table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema))
-    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema))
+    table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema), keys=["file_name"])
+    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema), keys=["file_name"])
     log_cols = ["frag_id", "file_name", "mode", "body", "written_at"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -147,10 +147,10 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
         recomputed = replay_runs(log.join(touched_runs, ["file_name", "_c"], "left_semi"), "file_name", "mode",
                                  "body", ("written_at", "frag_id"), "w", "written_at", chunk=F.col("_c"))
         runs_table.merge(batch_id, lambda base: base.join(touched_runs, ["file_name", "_c"], "left_anti")
-                         .unionByName(recomputed))
-        runs = runs_table.read().join(touched_files, "file_name", "left_semi")
+                         .unionByName(recomputed), touched_files)
+        runs = runs_table.read(touched=touched_files).join(touched_files, "file_name", "left_semi")
         table.merge(batch_id, lambda base: base.join(touched_files, "file_name", "left_anti")
-                    .unionByName(fold_runs(runs, "file_name")))
+                    .unionByName(fold_runs(runs, "file_name")), touched_files)
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -195,7 +195,7 @@ def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merge_by_key(stream: DataFrame, key: str, root: str) -> DataFrame:
-    table = VersionedTable(stream.sparkSession, f"{root}/table", stream.schema)
+    table = VersionedTable(stream.sparkSession, f"{root}/table", stream.schema, keys=[key])
     return upsert_stream(stream, table, f"{root}/checkpoint",
                          lambda base, batch: base.join(batch.select(key).distinct(), key, "left_anti")
                          .unionByName(batch), output_mode="update")

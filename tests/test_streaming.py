@@ -53,6 +53,29 @@ def test_versioned_table_replay_is_idempotent(spark, scratch_dir):
     assert table.committed() == [0, 1]
 
 
+def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "t")
+    table = VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=8)
+
+    def upsert(batch):
+        return lambda base: base.join(batch.select("id"), "id", "left_anti").unionByName(batch)
+
+    first = spark.createDataFrame([(i, f"a{i}") for i in range(40)] + [(None, "null key")], SCHEMA)
+    table.merge(0, upsert(first), first.select("id"))
+    second = spark.createDataFrame([(3, "b3"), (41, "b41")], SCHEMA)
+    table.merge(1, upsert(second), second.select("id"))
+    table.merge(1, upsert(second), second.select("id"))  # the same batch run again
+    want = {i: f"a{i}" for i in range(40)} | {3: "b3", 41: "b41", None: "null key"}
+    assert {r.id: r.v for r in table.read().collect()} == want
+    assert len(table.read().collect()) == len(want)
+    rewritten = [n for n in os.listdir(os.path.join(root, f"v={1:020d}")) if n.startswith("bucket=")]
+    assert 1 <= len(rewritten) <= 2
+    assert table.committed() == [0, 1]
+    only = table.read(touched=spark.createDataFrame([(3,)], "id bigint"))
+    assert (3, "b3") in {tuple(r) for r in only.collect()}
+    assert only.count() < len(want)
+
+
 def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
