@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.functions.nested import last_position_per_key
+from quire.operators.ordered import number_in_chunks
 from quire.operators.quarantine import store_rejected
 from quire.operators.rows import latest_by
 from quire.session import work_path
@@ -123,3 +124,44 @@ SELECT dict_id, CAST(sum(n) AS BIGINT) AS n_assignments, CAST(count(*) AS BIGINT
 FROM (SELECT dict_id, k, count(*) AS n, arg_max_null(v, seq) AS v FROM dict_entries GROUP BY dict_id, k)
 GROUP BY dict_id
 """
+
+
+# Width, in ``seq`` values, of the chunks a key's assignments are numbered in.
+CHANGE_CHUNK = 4096
+
+
+def dictionary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The assignments that change a key's value, with the value they replace.
+
+    Per (dict_id, k), assignments are taken in (seq, entry_id) order. The
+    first one counts with a null ``prev_entry_id``; a later one counts when
+    its value differs from the previous assignment's (null-safely: a null
+    after a value is a change, a null after a null is not). Re-assigning the
+    same value is left out, so the result is an audit log of real changes.
+    A key may hold a large share of a dictionary's assignments, so neighbours
+    are found with ``number_in_chunks`` over ranges of ``seq`` on separate
+    tasks, not with a window over the whole key.
+    """
+    log = entries(spark, tables_dir).select("dict_id", "k", "entry_id", "seq", "v")
+    numbered = number_in_chunks(log, ["dict_id", "k"], ["seq", "entry_id"],
+                                F.floor(F.col("seq") / CHANGE_CHUNK),
+                                next_cols=["entry_id", "seq", "v"])
+    fields = ["entry_id", "seq", "v", "prev_entry_id", "prev_v"]
+    first = F.when(F.col("position") == 1, F.struct(
+        "entry_id", "seq", "v", F.lit(None).cast("bigint").alias("prev_entry_id"),
+        F.lit(None).cast("string").alias("prev_v")))
+    changed = F.when(F.col("has_next") & ~F.col("next_v").eqNullSafe(F.col("v")), F.struct(
+        F.col("next_entry_id").alias("entry_id"), F.col("next_seq").alias("seq"),
+        F.col("next_v").alias("v"), F.col("entry_id").alias("prev_entry_id"), F.col("v").alias("prev_v")))
+    emitted = numbered.select("dict_id", "k", F.explode(F.array_compact(F.array(first, changed))).alias("_e"))
+    return emitted.select("dict_id", "k", *[F.col(f"_e.{f}").alias(f) for f in fields])
+
+
+DICTIONARY_CHANGES_SQL = """
+SELECT dict_id, k, entry_id, seq, v, prev_entry_id, prev_v FROM (
+  SELECT dict_id, k, entry_id, seq, v,
+    lag(entry_id) OVER w AS prev_entry_id, lag(v) OVER w AS prev_v, row_number() OVER w AS n
+  FROM dict_entries
+  WINDOW w AS (PARTITION BY dict_id, k ORDER BY seq, entry_id))
+WHERE n = 1 OR v IS DISTINCT FROM prev_v
+"""

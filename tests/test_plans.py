@@ -87,6 +87,7 @@ CASES = [
     (numbers.item_tags, numbers.ITEM_TAGS_SQL),
     (activity.session_gaps, activity.SESSION_GAPS_SQL),
     (dictionaries.dictionary_stats, dictionaries.DICTIONARY_STATS_SQL),
+    (dictionaries.dictionary_changes, dictionaries.DICTIONARY_CHANGES_SQL),
 ]
 
 
@@ -177,3 +178,23 @@ def test_page_changes_on_built_fetches(spark, scratch_dir):
     got = sorted((r.url, r.fetch_id, r.prev_fetch_id) for r in pages.page_changes(spark, tables).collect())
     assert got == [("https://A.example/", 8, None), ("https://a.example/", 1, None),
                    ("https://a.example/", 6, 5), ("https://a.example/", 7, 6)]
+
+
+def test_dictionary_changes_on_built_log(spark, scratch_dir):
+    import datetime as dt
+    tables = os.path.join(scratch_dir, "tables")
+    at = dt.datetime(2026, 1, 1)
+    # Made-up assignments: a repeated value, a null, a repeated null, a change
+    # back, a seq tie broken by entry id, chunks far apart and keys that differ
+    # only in case.
+    rows = [(1, 1, 1, "a", "x"), (2, 1, 2, "a", "x"), (3, 1, 3, "a", None), (4, 1, 4, "a", None),
+            (5, 1, 5, "a", "x"), (7, 1, 6, "a", "y"), (6, 1, 6, "a", "z"), (8, 1, 9000, "a", "y"),
+            (9, 1, 20000, "a", "w"), (10, 1, 1, "A", "x"), (11, 2, 1, "a", None)]
+    spark.createDataFrame([(e, d, s, k, v, at) for e, d, s, k, v in rows],
+                          "entry_id bigint, dict_id bigint, seq bigint, k string, v string, assigned_at timestamp_ntz"
+                          ).write.parquet(os.path.join(tables, "dict_entries.parquet"))
+    got = sorted((r.dict_id, r.k, r.entry_id, r.prev_entry_id, r.prev_v)
+                 for r in dictionaries.dictionary_changes(spark, tables).collect())
+    assert got == [(1, "A", 10, None, None), (1, "a", 1, None, None), (1, "a", 3, 2, "x"),
+                   (1, "a", 5, 4, None), (1, "a", 6, 5, "x"), (1, "a", 7, 6, "z"),
+                   (1, "a", 9, 8, "y"), (2, "a", 11, None, None)]
