@@ -104,8 +104,8 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
     """Keep a stored table of file contents current as fragment files arrive.
 
     Each batch appends its new valid writes (deduplicated against earlier
-    batches) to an append-only write log, one folder per batch partitioned by
-    the month written; invalid writes go to a quarantine folder per batch. A
+    batches) to an append-only write log, partitioned by the month written and
+    then by batch; invalid writes go to a quarantine folder per batch. A
     batch reads only the log months it writes to: copies of a write share its
     month, and so do all writes of the hour runs it changes. The replay is kept as stored run
     summaries, one per (file, hour): a batch recomputes only the runs its
@@ -137,9 +137,13 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
         earlier = _log_months_before(spark, log_root, batch_id, months, log_cols)
         new = (valid.select(*log_cols).dropDuplicates(["frag_id"])
                .join(earlier.select("frag_id"), "frag_id", "left_anti")
-               .withColumn(_MONTH, _month_of()))
-        new.write.mode("overwrite").partitionBy(_MONTH).parquet(f"{log_root}/batch={batch_id:020d}")
-        new = (spark.read.parquet(f"{log_root}/batch={batch_id:020d}").select(*log_cols)
+               .withColumn(_MONTH, _month_of()).withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        # Dynamic overwrite replaces only this batch's (month, batch) folders,
+        # so a replayed batch rewrites its own log and nothing else.
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_MONTH, _BATCH).parquet(log_root))
+        mine = [f"{log_root}/{_MONTH}={m}/{_BATCH}={batch_id}" for m in months]
+        new = (_read_log(spark, [p for p in mine if files.exists(spark, p)], log_cols)
                .withColumn("_c", hour_chunk("written_at")))
         touched_runs = new.select("file_name", "_c").distinct()
         touched_files = new.select("file_name").distinct()
@@ -160,6 +164,8 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
 
 
 _MONTH = "written_month"
+_BATCH = "batch"
+_LOG_SCHEMA = "frag_id bigint, file_name string, mode string, body string, written_at timestamp_ntz"
 
 
 def _month_of() -> Column:
@@ -167,26 +173,30 @@ def _month_of() -> Column:
     return F.trunc(F.to_date("written_at"), "month").alias(_MONTH)
 
 
+def _read_log(spark: SparkSession, paths: list[str], cols: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], _LOG_SCHEMA).select(*cols)
+    return spark.read.schema(_LOG_SCHEMA).parquet(*paths).select(*cols)
+
+
 def _log_months_before(spark: SparkSession, log_root: str, batch_id: int, months: list,
                        cols: list[str]) -> DataFrame:
     """The write log committed by batches before ``batch_id``, in the given months only.
 
-    Each batch folder is partitioned by the month of ``written_at``, so the
-    month filter prunes whole folders at listing time and a batch reads only
-    the months it writes to, however long the log grows. Months rather than
-    days keep the file count per batch low while late writes still touch
-    only the latest few partitions.
+    The log is partitioned by month written, then by batch, so a batch lists
+    only the months it writes to, however many batches came before. Months
+    rather than days keep the file count per batch low while late writes still
+    touch only the latest few partitions. Every batch below ``batch_id`` has
+    finished: the stream starts a batch only after the previous one returned,
+    and a failed batch is rerun under its own id, replacing its folders.
     """
     paths = []
-    for name in files.list_names(spark, log_root):
-        if name.startswith("batch=") and int(name[len("batch="):]) < batch_id:
-            if files.exists(spark, f"{log_root}/{name}/_SUCCESS"):
-                paths.append(f"{log_root}/{name}")
-    schema = "frag_id bigint, file_name string, mode string, body string, written_at timestamp_ntz"
-    if not paths:
-        return spark.createDataFrame([], schema).select(*cols)
-    log = spark.read.option("basePath", log_root).parquet(*paths)
-    return log.where(F.col(_MONTH).isin(months)).select(*cols)
+    for month in months:
+        folder = f"{log_root}/{_MONTH}={month}"
+        for name in files.list_names(spark, folder):
+            if name.startswith(f"{_BATCH}=") and int(name[len(_BATCH) + 1:]) < batch_id:
+                paths.append(f"{folder}/{name}")
+    return _read_log(spark, paths, cols)
 
 
 def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
