@@ -135,3 +135,32 @@ def test_late_replies_and_restarts_give_the_in_order_answer(spark, scratch_dir):
     assert final == [(7, 1, "a", "p0", "p1"), (7, 2, "b", "p1", "p2"), (7, 3, None, "p2", "p3")]
     again = sorted(tuple(r) for r in run_dialogue(spark, src, scratch_dir).collect())
     assert again == final
+
+
+def test_reply_prefilter_keeps_every_answerable_reply(monkeypatch):
+    import random
+
+    import pandas as pd
+
+    from quire.streaming import dialogue
+
+    rng = random.Random(7)
+    script = ["q1", "q2", "q3", "END"]
+    # Made-up replies: one hot key, many one-reply keys, repeated ids and null orders.
+    rows = [(0, rng.randint(0, 50), rid, script) for rid in range(3000)]
+    rows += [(k, rng.randint(0, 5), 10_000 + k, script) for k in range(1, 2000)]
+    rows += [(0, None, 99_999, script), (5, 1, 10_005, script)]
+    rng.shuffle(rows)
+    pdf = pd.DataFrame(rows, columns=["key", "seq", "rid", "prompts"])
+
+    def first_per_key(frame):
+        frame = frame.drop_duplicates(subset=["key", "rid"])
+        frame = frame.sort_values(["key", "seq", "rid"], na_position="last", kind="stable")
+        return {k: list(g["rid"])[:3] for k, g in frame.groupby("key")}
+
+    monkeypatch.setattr(dialogue, "CARRY_ROWS", 50)
+    run = dialogue._first_replies("key", ["seq", "rid"], "prompts", "rid")
+    out = list(run(pdf.iloc[i:i + 97] for i in range(0, len(pdf), 97)))
+    passed = pd.concat(out, ignore_index=True)
+    assert first_per_key(passed) == first_per_key(pdf)
+    assert (passed["key"] == 0).sum() < 300
