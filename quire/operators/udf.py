@@ -43,6 +43,10 @@ def apply_functions(df: DataFrame, column: str,
     return df.select(*keep, *outputs)
 
 
+# Most generated rows held in memory before they are passed on as one frame.
+GENERATED_FRAME_ROWS = 50_000
+
+
 def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
                           generator: Callable[[object], Iterable[tuple]],
                           fields: str, pos: str = "pos") -> DataFrame:
@@ -50,7 +54,9 @@ def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
 
     ``fields`` is the DDL of the generated tuples, for example
     ``"item string, start int"``. The output holds ``keys``, ``pos`` and the
-    generated fields. Rows run in Arrow batches on the executors.
+    generated fields. Rows run in Arrow batches on the executors, and the
+    output is passed on in frames of at most ``GENERATED_FRAME_ROWS`` rows, so
+    a value that yields very many rows never sits in memory whole.
     """
     ship_package(df.sparkSession)
     in_schema = df.select(*keys).schema
@@ -60,6 +66,8 @@ def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
     key_names = list(keys)
     gen_names = [f.name for f in gen_schema.fields]
 
+    names = key_names + [pos] + gen_names
+
     def run(batches):
         for pdf in batches:
             rows = []
@@ -68,6 +76,10 @@ def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
                 head = tuple(values[k] for k in key_names)
                 for i, item in enumerate(generator(values[column])):
                     rows.append(head + (i,) + tuple(item))
-            yield pd.DataFrame(rows, columns=key_names + [pos] + gen_names)
+                    if len(rows) >= GENERATED_FRAME_ROWS:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
 
     return df.select(*keys, column).mapInPandas(run, out_schema)

@@ -172,6 +172,21 @@ def test_expand_with_generator_numbers_each_rows_output(spark):
     assert got == [(1, 0, "a", 1), (1, 1, "bb", 2), (3, 0, "", 0)]
 
 
+def test_expand_with_generator_splits_a_long_output_into_frames(spark):
+    from quire.operators.udf import GENERATED_FRAME_ROWS
+    n = 2 * GENERATED_FRAME_ROWS + 7
+
+    def counter(k):
+        for i in range(k):
+            yield (i * 2,)
+
+    df = spark.createDataFrame([(1, n), (2, 3)], "id int, k int")
+    out = expand_with_generator(df, ["id"], "k", counter, "v int")
+    got = out.groupBy("id").agg(F.count("*").alias("c"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+                                F.sum(F.col("v") - 2 * F.col("pos")).alias("off"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, n, 0, n - 1, 0), (2, 3, 0, 2, 0)]
+
+
 def test_number_in_chunks_matches_a_whole_group_window(spark):
     from quire.operators.ordered import number_in_chunks
     rnd = random.Random(9)
