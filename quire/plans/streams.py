@@ -57,13 +57,13 @@ def fragment_ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Merge streamed assignments into stored dictionaries by (dict_id, k).
 
     An assignment replaces the stored one only when its ``seq`` is greater.
     """
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select("dict_id", "k", "v", "seq")
-    table = VersionedTable(spark, f"{root}/table", stream.schema, keys=["dict_id", "k"])
+    table = VersionedTable(spark, f"{root}/table", stream.schema, keys=["dict_id", "k"], buckets=buckets)
     return upsert_stream(stream, table, f"{root}/checkpoint",
                          lambda base, batch: final_entries(base.unionByName(batch)))
 
@@ -74,7 +74,7 @@ def dictionary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Merge streamed student entries into a stored table by ``student_id``.
 
     Only a newer entry replaces the stored one, so a late older entry changes
@@ -84,7 +84,7 @@ def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: st
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select(
         "student_id", "name", F.col("sex").alias("raw_sex"), "entered_at")
     table_schema = stream.schema
-    table = VersionedTable(spark, f"{root}/table", table_schema, keys=["student_id"])
+    table = VersionedTable(spark, f"{root}/table", table_schema, keys=["student_id"], buckets=buckets)
 
     def combine(base: DataFrame, batch: DataFrame) -> DataFrame:
         both = base.unionByName(batch)
@@ -100,7 +100,7 @@ def student_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep a stored table of file contents current as fragment files arrive.
 
     Each batch appends its new valid writes (deduplicated against earlier
@@ -116,8 +116,10 @@ def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, ro
     log_root = f"{root}/log"
     contents_schema = "file_name string, content string, n_writes bigint, last_written_at timestamp_ntz"
     runs_schema = "file_name string, _c timestamp_ntz, _r boolean, _b string, _n bigint, _last timestamp_ntz"
-    table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema), keys=["file_name"])
-    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema), keys=["file_name"])
+    table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema), keys=["file_name"],
+                           buckets=buckets)
+    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema), keys=["file_name"],
+                                buckets=buckets)
     log_cols = ["frag_id", "file_name", "mode", "body", "written_at"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -204,15 +206,15 @@ def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      work_path(spark, "file-contents-upsert"))
 
 
-def _merge_by_key(stream: DataFrame, key: str, root: str) -> DataFrame:
-    table = VersionedTable(stream.sparkSession, f"{root}/table", stream.schema, keys=[key])
+def _merge_by_key(stream: DataFrame, key: str, root: str, buckets: int) -> DataFrame:
+    table = VersionedTable(stream.sparkSession, f"{root}/table", stream.schema, keys=[key], buckets=buckets)
     return upsert_stream(stream, table, f"{root}/checkpoint",
                          lambda base, batch: base.join(batch.select(key).distinct(), key, "left_anti")
                          .unionByName(batch), output_mode="update")
 
 
 def dialogue_replay_from(spark: SparkSession, folder: str, pattern: str, scripts: DataFrame, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Drive each session through its script as replies stream in.
 
     The scripts are a static table, gathered to one prompt list per script and
@@ -225,7 +227,7 @@ def dialogue_replay_from(spark: SparkSession, folder: str, pattern: str, scripts
     joined = replies.join(prompt_lists, "script_id")
     answers = scripted_dialogue(joined, "session_id", ["seq", "reply_id"], "reply", "prompts",
                                 "seq", distinct_id="reply_id")
-    return _merge_by_key(answers, "session_id", root)
+    return _merge_by_key(answers, "session_id", root, buckets)
 
 
 def dialogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +240,7 @@ CONVERSATION_SCRIPT = ["q1", "q2", "q3", "END"]
 
 
 def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Drive every conversation through the fixed four-step script as turns stream in.
 
     Turns are taken in turn order, ties by role then text (nulls last); every
@@ -247,7 +249,7 @@ def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, r
     conv = _stream(spark, folder, pattern, max_files_per_trigger).withColumn(
         "prompts", F.array(*[F.lit(p) for p in CONVERSATION_SCRIPT]))
     answers = scripted_dialogue(conv, "conv_id", ["turn", "role", "text"], "text", "prompts", "turn")
-    return _merge_by_key(answers, "conv_id", root).select("conv_id", "turn", "text", "asked", "emitted")
+    return _merge_by_key(answers, "conv_id", root, buckets).select("conv_id", "turn", "text", "asked", "emitted")
 
 
 def conversation_dialogue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ A table without keys is rewritten whole by every merge; its version counts
 once Spark's job commit wrote its ``_SUCCESS`` marker.
 
 A table with ``keys`` is stored in ``buckets`` hash buckets of its key, so a
-merge rewrites only the buckets the batch's keys fall into. Version ``b``
+merge rewrites only the buckets the batch's keys fall into. Choose the count
+so that a bucket is about a gigabyte at the table's expected size; it is fixed
+when the table is first written. Version ``b``
 holds ``bucket=<n>`` folders for the buckets it rewrote and a small
 ``_manifest`` (one row per bucket: the version holding its current content),
 written last; the manifest's ``_SUCCESS`` commits the version. A batch that
@@ -76,10 +78,17 @@ class VersionedTable:
         return None
 
     def _manifest(self, version: int | None) -> dict[int, int]:
-        """Bucket to the version holding it; at most ``buckets`` entries."""
+        """Bucket to the version holding it; at most ``buckets`` entries.
+
+        The manifest also records the bucket count the table was written with.
+        It wins over the count asked for, since keys can only be found in the
+        buckets they were written to.
+        """
         if version is None:
             return {}
         rows = self.spark.read.parquet(f"{self._path(version)}/{_MANIFEST}").collect()
+        if rows:
+            self.buckets = int(rows[0]["buckets"])
         return {int(r[_BUCKET]): int(r["version"]) for r in rows}
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
@@ -107,8 +116,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         if not self.keys:
             return self.spark.read.schema(self.schema).parquet(self._path(version))
+        manifest = self._manifest(version)
         wanted = self._buckets_hit(touched) if touched is not None else None
-        return self._read_paths(self._bucket_paths(self._manifest(version), wanted))
+        return self._read_paths(self._bucket_paths(manifest, wanted))
 
     def merge(self, batch_id: int, combine: Callable[[DataFrame], DataFrame],
               touched: DataFrame | None = None) -> None:
@@ -146,7 +156,8 @@ class VersionedTable:
                              f"{sorted(written - hit)[:10]}")
         current = {b: v for b, v in manifest.items() if b not in hit}
         current.update({b: batch_id for b in written})
-        (self.spark.createDataFrame(sorted(current.items()), f"{_BUCKET} int, version bigint")
+        rows = [(b, v, self.buckets) for b, v in sorted(current.items())]
+        (self.spark.createDataFrame(rows, f"{_BUCKET} int, version bigint, buckets int")
          .coalesce(1).write.mode("overwrite").parquet(f"{out}/{_MANIFEST}"))
 
 

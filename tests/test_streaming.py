@@ -76,6 +76,19 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
     assert only.count() < len(want)
 
 
+def test_keyed_table_keeps_its_bucket_count_when_reopened(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "t")
+    first = spark.createDataFrame([(i, f"a{i}") for i in range(30)], SCHEMA)
+    VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=4).merge(0, lambda base: first, first.select("id"))
+    reopened = VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=16)
+    second = spark.createDataFrame([(7, "b7")], SCHEMA)
+    reopened.merge(1, lambda base: base.join(second.select("id"), "id", "left_anti").unionByName(second),
+                   second.select("id"))
+    assert reopened.buckets == 4
+    got = {r.id: r.v for r in reopened.read().collect()}
+    assert got == {i: f"a{i}" for i in range(30)} | {7: "b7"}
+
+
 def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
