@@ -31,3 +31,22 @@ def names_with_two_e(spark: SparkSession, tables_dir: str) -> DataFrame:
 NAMES_WITH_TWO_E_SQL = f"""
 SELECT * FROM ({FLATTENED_SQL}) WHERE length(name) - length(replace(name, 'e', '')) = 2
 """
+
+
+def name_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name: its occurrences across all nested lists and how many lists hold it.
+
+    Names compare exactly (case included); null names are not counted. Two
+    partial aggregates, per (name, list) and then per name, so a name found in
+    a large share of all lists is reduced on every task before its shuffle.
+    """
+    flat = flatten_nested(spark, tables_dir).where(F.col("name").isNotNull())
+    per_list = flat.groupBy("name", "list_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_list.groupBy("name").agg(F.sum("n").cast("bigint").alias("n_occurrences"),
+                                        F.count(F.lit(1)).cast("bigint").alias("n_lists"))
+
+
+NAME_FREQUENCIES_SQL = f"""
+SELECT name, CAST(count(*) AS BIGINT) AS n_occurrences, CAST(count(DISTINCT list_id) AS BIGINT) AS n_lists
+FROM ({FLATTENED_SQL}) WHERE name IS NOT NULL GROUP BY name
+"""

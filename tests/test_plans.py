@@ -88,6 +88,7 @@ CASES = [
     (activity.session_gaps, activity.SESSION_GAPS_SQL),
     (dictionaries.dictionary_stats, dictionaries.DICTIONARY_STATS_SQL),
     (dictionaries.dictionary_changes, dictionaries.DICTIONARY_CHANGES_SQL),
+    (names.name_frequencies, names.NAME_FREQUENCIES_SQL),
 ]
 
 
