@@ -89,6 +89,20 @@ def test_keyed_table_keeps_its_bucket_count_when_reopened(spark, scratch_dir):
     assert got == {i: f"a{i}" for i in range(30)} | {7: "b7"}
 
 
+def test_keyed_merge_refuses_rows_outside_the_touched_buckets(spark, scratch_dir):
+    import pytest
+    table = VersionedTable(spark, os.path.join(scratch_dir, "t"), SCHEMA, keys=["id"], buckets=8)
+    first = spark.createDataFrame([(i, "a") for i in range(20)], SCHEMA)
+    table.merge(0, lambda base: first, first.select("id"))
+    touched = spark.createDataFrame([(3,)], "id bigint")
+    hit = table._buckets_hit(touched)
+    stray = first.where(~table.bucket_of().isin(list(hit)))
+    with pytest.raises(ValueError):
+        table.merge(1, lambda base: base.unionByName(stray), touched)
+    assert table.committed() == [0]
+    assert table.read().count() == 20
+
+
 def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
