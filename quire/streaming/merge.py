@@ -171,8 +171,14 @@ def upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
     those buckets only). Runs until the available input is consumed.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*table.keys) if table.keys else None
-        table.merge(batch_id, lambda base: combine(base, batch), touched)
+        # The batch is read for its keys and its rows; persisting it runs the
+        # stream's plan (and any stateful operator in it) once per batch.
+        batch.persist()
+        try:
+            touched = batch.select(*table.keys) if table.keys else None
+            table.merge(batch_id, lambda base: combine(base, batch), touched)
+        finally:
+            batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
