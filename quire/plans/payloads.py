@@ -136,3 +136,47 @@ SELECT file_name, CAST(octet_length(content) AS BIGINT) AS n_bytes,
   try(decode(content)) IS NOT NULL AS valid, try(decode(content)) AS text
 FROM f
 """
+
+
+def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per binary file, how its delivered byte writes break down, to choose a decode policy.
+
+    Counts replaces, appends and writes of any other or missing mode; null,
+    empty and not well-formed UTF-8 contents; and the bytes written in all and
+    in malformed contents, with the earliest malformed write. Rows are counted
+    as delivered. A single aggregation: Spark combines each file's rows inside
+    every task before the one shuffle, so a file holding a large share of the
+    writes sends one partial row per task.
+    """
+    p = payloads(spark, tables_dir).select("file_name", "mode", "content", "written_at")
+    size = F.octet_length("content")
+    invalid = F.col("content").isNotNull() & ~is_valid_utf8("content")
+    return p.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_writes"),
+        F.count_if(F.col("mode") == REPLACE).alias("n_replace"),
+        F.count_if(F.col("mode") == APPEND).alias("n_append"),
+        F.count_if(F.col("mode").isNull() | ~F.col("mode").isin(REPLACE, APPEND)).alias("n_other_mode"),
+        F.count_if(F.col("content").isNull()).alias("n_null"),
+        F.count_if(size == 0).alias("n_empty"),
+        F.count_if(invalid).alias("n_invalid"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.coalesce(F.sum(F.when(invalid, size)), F.lit(0)).cast("bigint").alias("invalid_bytes"),
+        F.min(F.when(invalid, F.col("written_at"))).alias("first_invalid_at"))
+
+
+PAYLOAD_QUALITY_SQL = """
+SELECT file_name,
+  count(*) AS n_writes,
+  count(*) FILTER (WHERE mode = 'wb') AS n_replace,
+  count(*) FILTER (WHERE mode = 'ab') AS n_append,
+  count(*) FILTER (WHERE mode IS NULL OR mode NOT IN ('wb', 'ab')) AS n_other_mode,
+  count(*) FILTER (WHERE content IS NULL) AS n_null,
+  count(*) FILTER (WHERE octet_length(content) = 0) AS n_empty,
+  count(*) FILTER (WHERE content IS NOT NULL AND try(decode(content)) IS NULL) AS n_invalid,
+  CAST(coalesce(sum(octet_length(content)), 0) AS BIGINT) AS total_bytes,
+  CAST(coalesce(sum(octet_length(content)) FILTER (
+    WHERE content IS NOT NULL AND try(decode(content)) IS NULL), 0) AS BIGINT) AS invalid_bytes,
+  min(written_at) FILTER (WHERE content IS NOT NULL AND try(decode(content)) IS NULL) AS first_invalid_at
+FROM payloads
+GROUP BY file_name
+"""

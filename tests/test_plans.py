@@ -6,8 +6,11 @@ The odd tables hold nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from quire.functions.nested import invert_map
@@ -58,6 +61,7 @@ CASES = [
     (payloads.stored_payloads, payloads.STORED_PAYLOADS_SQL),
     (payloads.decoded_payloads, payloads.DECODED_PAYLOADS_SQL),
     (payloads.payload_tails, payloads.PAYLOAD_TAILS_SQL),
+    (payloads.payload_quality, payloads.PAYLOAD_QUALITY_SQL),
     (payloads.patched_payloads, payloads.PATCHED_PAYLOADS_SQL),
     (pages.page_snapshot, pages.PAGE_SNAPSHOT_SQL),
     (pages.next_fetches, pages.NEXT_FETCHES_SQL),
@@ -199,3 +203,55 @@ def test_dictionary_changes_on_built_log(spark, scratch_dir):
     assert got == [(1, "A", 10, None, None), (1, "a", 1, None, None), (1, "a", 3, 2, "x"),
                    (1, "a", 5, 4, None), (1, "a", 6, 5, "x"), (1, "a", 7, 6, "z"),
                    (1, "a", 9, 8, "y"), (2, "a", 11, None, None)]
+
+
+def test_payload_quality_counts_odd_writes(spark, tmp_path):
+    # Made-up byte writes: a null file name, a null and a padded mode, null and
+    # empty contents, a surrogate, an overlong encoding and a cut character.
+    at = [datetime(2026, 3, 1, h) for h in range(9)]
+    rows = [
+        (1, "a.bin", "wb", "héllo".encode(), at[0]),
+        (2, "a.bin", "ab", b"\xed\xa0\x80", at[3]),
+        (3, "a.bin", "ab", b"\xc0\x80", at[1]),
+        (4, "a.bin", None, b"", at[2]),
+        (5, "b.bin", "wb ", None, at[4]),
+        (6, "b.bin", "ab", "中".encode()[:2], at[5]),
+        (7, None, "wb", b"ok", at[6]),
+        (8, None, "ab", b"", at[7]),
+        (9, "c.bin", "wb", None, at[8]),
+    ]
+    table = pa.table({
+        "payload_id": pa.array([r[0] for r in rows], pa.int64()),
+        "file_name": pa.array([r[1] for r in rows], pa.string()),
+        "mode": pa.array([r[2] for r in rows], pa.string()),
+        "content": pa.array([r[3] for r in rows], pa.binary()),
+        "written_at": pa.array([r[4] for r in rows], pa.timestamp("us")),
+    })
+    pq.write_table(table, str(tmp_path / "payloads.parquet"))
+
+    def malformed(b):
+        try:
+            b.decode("utf-8")
+            return False
+        except UnicodeDecodeError:
+            return True
+
+    want = {}
+    for _, name, mode, content, written in rows:
+        w = want.setdefault(name, [0] * 9 + [None])
+        bad = content is not None and malformed(content)
+        w[0] += 1
+        w[1] += mode == "wb"
+        w[2] += mode == "ab"
+        w[3] += mode not in ("wb", "ab")
+        w[4] += content is None
+        w[5] += content == b""
+        w[6] += bad
+        w[7] += len(content or b"")
+        w[8] += len(content) if bad else 0
+        if bad and (w[9] is None or written < w[9]):
+            w[9] = written
+    got = {r["file_name"]: list(r)[1:] for r in payloads.payload_quality(spark, str(tmp_path)).collect()}
+    assert got == want
+    assert got["a.bin"][6] == 2 and got["a.bin"][9] == at[1]
+    assert_matches(payloads.payload_quality(spark, str(tmp_path)), payloads.PAYLOAD_QUALITY_SQL, str(tmp_path))
