@@ -120,3 +120,51 @@ def inverted_kwargs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     c = calls(spark, tables_dir)
     return c.select("call_id", invert_map("kwargs").alias("inverted"))
+
+
+def kwargs_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword name folded to lower case without surrounding spaces, its spellings.
+
+    Keyword lookups here compare names exactly; this report shows what a
+    case-insensitive lookup would merge: how often the folded name is used,
+    in how many spellings, the most used spelling (ties to the smallest), and
+    how many calls hold two or more spellings of it, which such a lookup could
+    not tell apart. Rows are counted as delivered.
+
+    Both branches aggregate inside each task before they shuffle: a name used
+    by a third of all calls sends one partial row per spelling and task, and
+    the per-call spelling count is spread by call id, shuffled once.
+    """
+    entries = (calls(spark, tables_dir)
+               .select("call_id", F.explode(F.map_keys("kwargs")).alias("spelling"))
+               .withColumn("key", F.lower(F.trim("spelling"))))
+    spellings = (entries.groupBy("key", "spelling").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("key").agg(
+                     F.sum("n").alias("n_uses"),
+                     F.count(F.lit(1)).alias("n_spellings"),
+                     F.min_by("spelling", F.struct(-F.col("n"), F.col("spelling"))).alias("top_spelling")))
+    # Partitioned by call id, the distinct spellings and their count per
+    # (call, name) are found without a further shuffle of every entry.
+    colliding = (entries.repartition("call_id")
+                 .groupBy("call_id", "key").agg(F.count_distinct("spelling").alias("k"))
+                 .where(F.col("k") > 1).groupBy("key").agg(F.count(F.lit(1)).alias("n_colliding_calls")))
+    return (spellings.join(colliding, "key", "left")
+            .select("key", "n_uses", "n_spellings", "top_spelling",
+                    F.coalesce("n_colliding_calls", F.lit(0)).alias("n_colliding_calls")))
+
+
+KWARGS_KEY_VARIANTS_SQL = """
+WITH e AS (
+  SELECT call_id, k AS spelling, lower(trim(k)) AS key
+  FROM (SELECT call_id, unnest(map_keys(kwargs)) AS k FROM call_args)),
+s AS (SELECT key, spelling, count(*) AS n FROM e GROUP BY key, spelling),
+c AS (
+  SELECT key, count(*) AS n_colliding_calls
+  FROM (SELECT call_id, key FROM e GROUP BY call_id, key HAVING count(DISTINCT spelling) > 1)
+  GROUP BY key)
+SELECT s.key, CAST(sum(n) AS BIGINT) AS n_uses, count(*) AS n_spellings,
+  first(spelling ORDER BY n DESC, spelling) AS top_spelling,
+  coalesce(any_value(c.n_colliding_calls), 0) AS n_colliding_calls
+FROM s LEFT JOIN c ON s.key = c.key
+GROUP BY s.key
+"""

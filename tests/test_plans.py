@@ -62,6 +62,7 @@ CASES = [
     (payloads.decoded_payloads, payloads.DECODED_PAYLOADS_SQL),
     (payloads.payload_tails, payloads.PAYLOAD_TAILS_SQL),
     (payloads.payload_quality, payloads.PAYLOAD_QUALITY_SQL),
+    (calls.kwargs_key_variants, calls.KWARGS_KEY_VARIANTS_SQL),
     (payloads.patched_payloads, payloads.PATCHED_PAYLOADS_SQL),
     (pages.page_snapshot, pages.PAGE_SNAPSHOT_SQL),
     (pages.next_fetches, pages.NEXT_FETCHES_SQL),
@@ -255,3 +256,45 @@ def test_payload_quality_counts_odd_writes(spark, tmp_path):
     assert got == want
     assert got["a.bin"][6] == 2 and got["a.bin"][9] == at[1]
     assert_matches(payloads.payload_quality(spark, str(tmp_path)), payloads.PAYLOAD_QUALITY_SQL, str(tmp_path))
+
+
+def test_kwargs_key_variants_against_brute_force(spark, tmp_path):
+    # Made-up calls: padded and empty names, a call holding two spellings,
+    # a repeated call row, a null and an empty keyword map, a tie in counts.
+    rows = [
+        (1, {"drink": "tea", "Drink": "milk"}),
+        (1, {"drink": "tea", "Drink": "milk"}),
+        (2, {" drink ": "water"}),
+        (3, {"Note": "a", "note": "b", "NOTE": None}),
+        (4, {"": "x", " ": "y"}),
+        (5, None),
+        (6, {}),
+        (7, {"Sex": "f"}),
+        (8, {"sex": "m"}),
+    ]
+    table = pa.table({
+        "call_id": pa.array([r[0] for r in rows], pa.int64()),
+        "fn_name": pa.array(["func"] * len(rows), pa.string()),
+        "args": pa.array([[1]] * len(rows), pa.list_(pa.int64())),
+        "kwargs": pa.array([None if r[1] is None else list(r[1].items()) for r in rows],
+                           pa.map_(pa.string(), pa.string())),
+        "called_at": pa.array([datetime(2026, 2, 1)] * len(rows), pa.timestamp("us")),
+    })
+    pq.write_table(table, str(tmp_path / "call_args.parquet"))
+
+    uses, per_call = {}, {}
+    for call_id, kwargs in rows:
+        for name in kwargs or {}:
+            key = name.strip(" ").lower()
+            uses.setdefault(key, []).append(name)
+            per_call.setdefault((call_id, key), set()).add(name)
+    want = {}
+    for key, names in uses.items():
+        counts = {n: names.count(n) for n in names}
+        top = sorted(counts, key=lambda n: (-counts[n], n))[0]
+        colliding = sum(1 for (_, k), s in per_call.items() if k == key and len(s) > 1)
+        want[key] = (len(names), len(counts), top, colliding)
+    got = {r["key"]: tuple(r)[1:] for r in calls.kwargs_key_variants(spark, str(tmp_path)).collect()}
+    assert got == want
+    assert got["drink"] == (5, 3, "Drink", 1) and got["sex"] == (2, 2, "Sex", 0)
+    assert_matches(calls.kwargs_key_variants(spark, str(tmp_path)), calls.KWARGS_KEY_VARIANTS_SQL, str(tmp_path))
