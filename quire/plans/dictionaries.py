@@ -108,12 +108,15 @@ def dictionary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionaries are reduced on every task before they are shuffled.
     """
     log = entries(spark, tables_dir)
+    # seq is unique within a dictionary, so a key's last assignment is the one
+    # with the greatest seq. max_by keeps a boolean and a long per key, a hash
+    # aggregate, where a maximum over struct(seq, v) would sort every task.
     per_key = log.groupBy("dict_id", "k").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct("seq", "v")).alias("last"))
+        F.count(F.lit(1)).alias("n"), F.max_by(F.col("v").isNull(), "seq").alias("last_is_null"))
     return per_key.groupBy("dict_id").agg(
         F.sum("n").cast("bigint").alias("n_assignments"),
         F.count(F.lit(1)).cast("bigint").alias("n_keys"),
-        F.sum(F.when(F.col("last.v").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_values"),
+        F.sum(F.when(F.col("last_is_null"), 1).otherwise(0)).cast("bigint").alias("n_null_values"),
         F.sum(F.col("n") - 1).cast("bigint").alias("n_overwritten"))
 
 
