@@ -9,31 +9,75 @@ row. Words recur, so workers encode each chunk once and look it up afterwards.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
+from string import ascii_lowercase
 
 #: Unicode's White_Space characters; ``\s`` of Python also takes U+001C to U+001F.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(f"[^{WHITE_SPACE}]+")
 CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Longer chunks are encoded each time, so that the bound on entries bounds memory.
 LONGEST_CACHED = 48
 
 
+#: Punctuation that is a piece of its own after a word.
+ENDS = frozenset(".,;:!?")
+
+#: The letters by which byte-level vocabularies write bytes that are not printable: U+0100 onwards, in order.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
+    byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174))}
+
+
 class ChunkCache(dict):
     """Maps a chunk to its encoding, computing it on a miss.
 
-    Holds at most ``size`` entries; when full it starts again from ``frequent``.
+    Holds at most ``size`` entries besides those it held when it was last full,
+    so that frequent chunks stay known, and always those of ``frequent``.
     """
 
-    def __init__(self, encode: Callable[[str], object], frequent: dict | None = None, size: int = 400_000):
+    def __init__(self, encode: Callable[[str], object], frequent: dict | None = None, size: int = 300_000):
         super().__init__(frequent or {})
-        self.encode, self.frequent, self.size = encode, frequent or {}, size
+        self.encode, self.frequent, self.size, self.before = encode, frequent or {}, size, {}
 
     def __missing__(self, chunk: str):
-        value = self.encode(chunk)
+        value = self.before.get(chunk)
+        if value is None:
+            value = self.encode(chunk)
         if len(chunk) <= LONGEST_CACHED:
             if len(self) >= self.size:
+                self.before = dict(self)
                 self.clear()
                 self.update(self.frequent)
             self[chunk] = value
         return value
+
+
+class ChunkEncoder:
+    """Token ids of chunks, 32 bits each, as a byte-level ``tokenizers`` tokenizer gives them.
+
+    Its split patterns keep a run of letters, with one space before it, as one
+    piece and part it from punctuation. Such pieces recur with and without
+    punctuation, so each goes to the model once. All else is left to the
+    tokenizer as a whole, and so are the strings of special tokens.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.normalizer = tokenizer, tokenizer.normalizer
+        self.small_stay = not self.normalizer or self.normalizer.normalize_str(ascii_lowercase) == ascii_lowercase
+        self.pieces = ChunkCache(self.encode_piece)
+
+    def encode_piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def __call__(self, chunk: str) -> bytes:
+        small = self.small_stay and chunk.isascii() and chunk.islower()
+        plain = chunk if small or not self.normalizer else self.normalizer.normalize_str(chunk)
+        word = plain[1:] if plain[0] == " " else plain
+        if word.isalpha():
+            return self.pieces[plain]
+        if word[-1:] in ENDS and word[:-1].isalpha():
+            return self.pieces[plain[:-1]] + self.pieces[word[-1]]
+        return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()

@@ -10,8 +10,6 @@ the deficits at its place in the queues without waiting for the ones before.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,13 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.llm.batches import texts, with_derived
-from quire.llm.chunks import WHITE_SPACE, ChunkCache
+from quire.llm.chunks import WORD, ChunkCache, ChunkEncoder
 from quire.llm.token_counts import load_tokenizer
 from quire.session import ship_package, work_path
 from quire.sources.tables import materialize
 
-WORD = re.compile(f"[^{WHITE_SPACE}]+")
-
 
 class Service:
     """Deficit round-robin over queues of ``totals`` tokens with target ``weights``.
@@ -93,9 +89,7 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
                        F.spark_partition_id().alias("part"))
 
     def start():
-        tokenizer = load_tokenizer(shared.value)
-        words = ChunkCache(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        words = ChunkCache(ChunkEncoder(load_tokenizer(shared.value)))
         ids_of, split, end, sent = words.__getitem__, WORD.findall, np.array([end_id], "<u4").tobytes(), {}
 
         def derive(batch):
