@@ -10,6 +10,7 @@ of the arrays each.
 from __future__ import annotations
 
 import base64
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,10 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NO_PAIR = np.int64(2**31 - 1)
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a rank file: base64 of the bytes and the rank in each line."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens in the content of a rank file: base64 of the bytes and the rank in each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
 class Merger:
@@ -98,42 +98,61 @@ class Merger:
         return [line[line >= 0] for line in ids[:, :width]]
 
 
+class ChunkIds(dict):
+    """Ids of chunks, 32 bits each, merged for many new chunks at once."""
+
+    def __init__(self, rank_file: bytes, pattern: str, size: int = 400_000):
+        import regex
+
+        super().__init__()
+        self.merger, self.split, self.size = Merger(read_ranks(rank_file)), regex.compile(pattern).findall, size
+
+    def learn(self, chunks: set[str]) -> None:
+        """Adds what is missing of ``chunks``; if that is too much, forgets all others first."""
+        new = list(chunks - self.keys())
+        pieces = [[piece.encode() for piece in self.split(chunk)] for chunk in new]
+        distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
+        ids = {piece: found.astype("<u4").tobytes()
+               for piece, found in zip(distinct, self.merger.encode(distinct), strict=True)}
+        if len(self) + len(new) > self.size:
+            kept = {chunk: self[chunk] for chunk in chunks & self.keys()}
+            self.clear()
+            self.update(kept)
+        self.update({chunk: b"".join(map(ids.__getitem__, own)) for chunk, own in zip(new, pieces, strict=True)})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        chunks = [CHUNK.findall(text) for text in texts]
+        distinct = set(chain.from_iterable(chunks))
+        self.learn(distinct)
+        encoded = [b"".join(map(self.__getitem__, own)) for own in chunks]
+        for chunk in distinct:
+            if len(chunk) > LONGEST_CACHED:
+                del self[chunk]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def chunk_ids(rank_file: bytes, pattern: str) -> ChunkIds:
+    """The ids of chunks that a worker keeps from one task to the next."""
+    return ChunkIds(rank_file, pattern)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_col: str = "text",
-                 ids_col: str = "ids", cached: int = 400_000) -> DataFrame:
+                 ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids_col``; a null text has none.
 
     Every match of ``pattern`` is encoded on its own and no special tokens
-    exist. Each worker keeps the ids of up to ``cached`` short chunks. Other
-    columns stay, except one that has the name ``ids_col``.
+    exist. Workers remember the ids of short chunks. Other columns stay, except
+    one that has the name ``ids_col``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    with open(ranks_path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        import regex
-
-        merger, split, known = Merger(shared.value), regex.compile(pattern).findall, {}
-
-        def learn(chunks: set[str]) -> dict[str, bytes]:
-            """The ids of new chunks as unsigned 32-bit integers, merged together."""
-            chunks = list(chunks)
-            pieces = [[piece.encode() for piece in split(chunk)] for chunk in chunks]
-            distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
-            ids = {piece: found.astype("<u4").tobytes()
-                   for piece, found in zip(distinct, merger.encode(distinct), strict=True)}
-            return {chunk: b"".join(map(ids.__getitem__, own)) for chunk, own in zip(chunks, pieces, strict=True)}
+        known = chunk_ids(shared.value, pattern)
 
         def derive(batch):
-            encoded = []
-            for part in texts(batch.column(text_col)):
-                chunks = [CHUNK.findall(text) for text in part]
-                new = learn(set(chain.from_iterable(chunks)) - known.keys())
-                if len(known) + len(new) > cached:
-                    new = {chunk: known[chunk] for chunk in set(chain.from_iterable(chunks)) & known.keys()} | new
-                    known.clear()
-                known.update(new)
-                encoded += [b"".join(map(known.__getitem__, own)) for own in chunks]
-                for chunk in [chunk for chunk in new if len(chunk) > LONGEST_CACHED]:
-                    del known[chunk]
+            encoded = [ids for part in texts(batch.column(text_col)) for ids in known.encode(part)]
             offsets = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
             return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                              pa.array(np.frombuffer(b"".join(encoded), "<i4")))]
@@ -145,10 +164,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
 
 def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that its ids stand for in ``bytes_col``; null ids give no bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    with open(ranks_path, "rb") as file:
+        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        token = {rank: token for token, rank in shared.value.items()}.__getitem__
+        token = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
 
         def derive(batch):
             column = batch.column(ids_col)

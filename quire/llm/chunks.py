@@ -37,9 +37,9 @@ class ChunkCache(dict):
     so that frequent chunks stay known, and always those of ``frequent``.
     """
 
-    def __init__(self, encode: Callable[[str], object], frequent: dict | None = None, size: int = 300_000):
-        super().__init__(frequent or {})
-        self.encode, self.frequent, self.size, self.before = encode, frequent or {}, size, {}
+    def __init__(self, encode: Callable[[str], object], size: int = 300_000):
+        super().__init__()
+        self.encode, self.frequent, self.size, self.before = encode, {}, size, {}
 
     def __missing__(self, chunk: str):
         value = self.before.get(chunk)

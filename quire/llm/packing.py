@@ -10,6 +10,8 @@ the deficits at its place in the queues without waiting for the ones before.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,6 +25,12 @@ from quire.session import ship_package, work_path
 from quire.sources.tables import materialize
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> ChunkCache:
+    """Token ids of words, kept by a worker from one task to the next."""
+    return ChunkCache(ChunkEncoder(load_tokenizer(definition)))
+
+
 class Service:
     """Deficit round-robin over queues of ``totals`` tokens with target ``weights``.
 
@@ -89,8 +97,7 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
                        F.spark_partition_id().alias("part"))
 
     def start():
-        words = ChunkCache(ChunkEncoder(load_tokenizer(shared.value)))
-        ids_of, split, end, sent = words.__getitem__, WORD.findall, np.array([end_id], "<u4").tobytes(), {}
+        ids_of, split, end, sent = word_ids(shared.value).__getitem__, WORD.findall, np.array([end_id], "<u4").tobytes(), {}
 
         def derive(batch):
             ids = [b"".join(map(ids_of, split(text))) + end for part in texts(batch.column("text")) for text in part]
