@@ -30,6 +30,13 @@ BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
     byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174))}
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text`` between white space, by ``str.split`` where that means the same."""
+    if any(separator in text for separator in "\x1c\x1d\x1e\x1f"):
+        return WORD.findall(text)
+    return text.split()
+
+
 class ChunkCache(dict):
     """Maps a chunk to its encoding, computing it on a miss.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.llm.batches import texts, with_derived
-from quire.llm.chunks import WORD, ChunkCache, ChunkEncoder
+from quire.llm.chunks import ChunkCache, ChunkEncoder, split_words
 from quire.llm.token_counts import load_tokenizer
 from quire.session import ship_package, work_path
 from quire.sources.tables import materialize
@@ -97,10 +97,10 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
                        F.spark_partition_id().alias("part"))
 
     def start():
-        ids_of, split, end, sent = word_ids(shared.value).__getitem__, WORD.findall, np.array([end_id], "<u4").tobytes(), {}
+        ids_of, end, sent = word_ids(shared.value).__getitem__, np.array([end_id], "<u4").tobytes(), {}
 
         def derive(batch):
-            ids = [b"".join(map(ids_of, split(text))) + end for part in texts(batch.column("text")) for text in part]
+            ids = [b"".join(map(ids_of, split_words(text))) + end for part in texts(batch.column("text")) for text in part]
             before = []
             for queue, own in zip(batch.column("queue").to_pylist(), ids, strict=True):
                 before.append(sent.get(queue, 0))
