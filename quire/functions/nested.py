@@ -59,8 +59,9 @@ def last_position_per_key(keys: Column | str) -> Column:
     ks = col(keys)
     pairs = F.transform(ks, lambda k, i: F.struct(k.alias("k"), i.alias("pos")))
     pairs = F.array_sort(F.filter(pairs, lambda p: p["k"].isNotNull()))
-    return F.filter(pairs, lambda p, i: (i == F.size(pairs) - 1)
-                    | (F.try_element_at(pairs, i + 2)["k"] != p["k"]))
+    # As the argument of a lambda the sorted array is computed once per row, not once per element.
+    return F.transform(F.array(pairs), lambda a: F.filter(
+        a, lambda p, i: (i == F.size(a) - 1) | (F.try_element_at(a, i + 2)["k"] != p["k"])))[0]
 
 
 def invert_map(m: Column | str) -> Column:

@@ -56,3 +56,13 @@ def parity_of_digits(c: Column | str) -> Column:
     last = F.substring(d, -1, 1)
     return (F.when(d.rlike(DECIMAL_DIGITS) & last.isin("0", "2", "4", "6", "8"), F.lit("even"))
             .when(d.rlike(DECIMAL_DIGITS), F.lit("odd")))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one zone-free timestamp to another, rounded down.
+
+    Subtracts the wall-clock values, so no session time zone can shift it.
+    """
+    gap = col(end) - col(start)
+    return F.floor(F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+                   + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap)).cast("bigint")

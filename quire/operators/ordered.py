@@ -139,17 +139,15 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str]
                     right_order: Sequence[str], name: str = "pos") -> DataFrame:
     """Pair the i-th left row with the i-th right row, each side in its own order.
 
-    Surplus right rows are ignored; a left row without a partner fails the job,
-    so a short right side never yields a partial answer.
+    Surplus right rows are ignored. A right side with fewer rows than the left
+    raises a ``ValueError`` before anything is returned, whatever columns the
+    caller goes on to read.
     """
     lnum = sequential_index(left, left_order, name)
-    rnum = sequential_index(right, right_order, name).withColumn("_matched", F.lit(True))
-    paired = lnum.join(rnum, name, "left")
-    right_cols = [c for c in right.columns]
-    guarded = [F.when(F.col("_matched").isNull(),
-                      F.raise_error(F.lit("zip_by_position: the right side has fewer rows than the left")))
-               .otherwise(F.col(c)).alias(c) for c in right_cols]
-    return paired.select(name, *[c for c in left.columns], *guarded)
+    rnum = sequential_index(right, right_order, name)
+    if rnum.count() < lnum.count():
+        raise ValueError("zip_by_position: the right side has fewer rows than the left")
+    return lnum.join(rnum, name).select(name, *left.columns, *right.columns)
 
 
 def number_in_chunks(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], chunk: Column,

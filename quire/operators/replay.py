@@ -22,8 +22,13 @@ from quire.operators.ordered import join_carry
 
 
 def hour_chunk(ts: Column | str) -> Column:
-    """Hour bucket of a timestamp: non-decreasing in time, so usable as a sort chunk."""
-    return F.date_trunc("hour", col(ts))
+    """Hour of a zone-free timestamp: non-decreasing in time, so usable as a sort chunk.
+
+    Built from the wall-clock fields, so it is zone-free too and the session's
+    time zone has no part in it.
+    """
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def write_problem(mode: Column | str, body: Column | str,

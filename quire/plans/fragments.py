@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions.binary import (byte_suffix, decode_utf8, encode_utf8, hex_upper,
                                     is_valid_utf8, overwrite_prefix)
+from quire.functions.numeric import seconds_between
 from quire.functions.text import char_prefix, replace_literal, split_lines, split_words
 from quire.operators.ordered import following_min, reset_running_sums
 from quire.operators.quarantine import store_rejected
@@ -76,16 +77,13 @@ def file_write_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     w = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "written_at",
                      "landed_at", F.char_length("body").alias("chars"))
-    # Difference of the wall-clock values themselves: no session time zone,
-    # so a daylight-saving change never shifts the lag.
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("written_at"), F.col("landed_at"))
     return w.groupBy("file_name").agg(
         F.sum(F.when(F.col("mode") == REPLACE, 1).otherwise(0)).cast("bigint").alias("n_replace"),
         F.sum(F.when(F.col("mode") == APPEND, 1).otherwise(0)).cast("bigint").alias("n_append"),
         F.sum("chars").cast("bigint").alias("n_chars"),
         F.min("written_at").alias("first_written_at"),
         F.max("written_at").alias("last_written_at"),
-        F.max(F.floor(lag_us / F.lit(1_000_000))).cast("bigint").alias("max_lag_seconds"))
+        F.max(seconds_between("written_at", "landed_at")).alias("max_lag_seconds"))
 
 
 VALID_WRITES_SQL = """
@@ -223,9 +221,8 @@ def late_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = following_min(writes, ["file_name"], WRITE_ORDER, "landed_at",
                            hour_chunk("written_at"), "overtaken_at")
     late = marked.where(F.col("overtaken_at") < F.col("landed_at"))
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("overtaken_at"), F.col("landed_at"))
     return late.select("frag_id", "file_name", "written_at", "landed_at", "overtaken_at",
-                       F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
+                       seconds_between("overtaken_at", "landed_at").alias("delay_seconds"))
 
 
 LATE_WRITES_SQL = f"""
@@ -242,8 +239,12 @@ FROM r WHERE overtaken_at < landed_at
 
 
 def file_head_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first three characters of every replayed file ('' when empty)."""
-    contents = file_contents(fragments(spark, tables_dir))
+    """The first three characters of every replayed file ('' when empty).
+
+    Only the first three characters of each write can be among them, so longer
+    bodies are cut before anything is shuffled.
+    """
+    contents = file_contents(fragments(spark, tables_dir).withColumn("body", char_prefix("body", 3)))
     return contents.select("file_name", char_prefix("content", 3).alias("head"))
 
 

@@ -8,6 +8,8 @@ stopping and restarting it ends in the same rows as one uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +20,7 @@ from quire.plans.dictionaries import final_entries
 from quire.plans.students import clean_sex
 from quire.session import work_path
 from quire.sources import files
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, table_path
 from quire.streaming.dialogue import scripted_dialogue
 from quire.streaming.ingest import feed, ingest_once
 from quire.streaming.merge import VersionedTable, upsert_stream
@@ -33,6 +35,30 @@ def _stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigge
                 max_files_per_trigger=max_files_per_trigger)
 
 
+def table_feed(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern of a table, which may be one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if files.is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
+def in_arrivals(spark: SparkSession, tables_dir: str, name: str, by: str, root: str,
+                merge: Callable[[SparkSession, str, str, str], DataFrame], arrivals: int = 3) -> DataFrame:
+    """Feed a table to ``merge`` in ``arrivals`` parts of about equal size, in the order of ``by``.
+
+    Each part lands in one feed folder and ``merge`` runs on it again, so it
+    merges into what the parts before it left.
+    """
+    table = read_table(spark, tables_dir, name)
+    steps = [i / arrivals for i in range(1, arrivals)]
+    bounds = [F.lit(str(bound)).cast("timestamp_ntz")
+              for bound in table.agg(F.percentile_approx(by, steps)).first()[0] or []]
+    arrival = sum(((F.col(by) > bound).cast("int") for bound in bounds), F.lit(0))
+    for part in range(len(bounds) + 1):
+        table.where(arrival == part).write.mode("append").parquet(f"{root}/feed")
+        merged = merge(spark, f"{root}/feed", "*.parquet", root)
+    return merged
+
+
 def event_ingest(spark: SparkSession, folder: str, pattern: str, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest event files into a Parquet sink exactly once; returns the sink's rows."""
@@ -41,7 +67,7 @@ def event_ingest(spark: SparkSession, folder: str, pattern: str, root: str,
 
 
 def event_ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_ingest(spark, tables_dir, "events.parquet", work_path(spark, "event-ingest"))
+    return event_ingest(spark, *table_feed(spark, tables_dir, "events"), work_path(spark, "event-ingest"))
 
 
 def fragment_ingest(spark: SparkSession, folder: str, pattern: str, root: str,
@@ -53,7 +79,7 @@ def fragment_ingest(spark: SparkSession, folder: str, pattern: str, root: str,
 
 
 def fragment_ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fragment_ingest(spark, tables_dir, "fragments.parquet", work_path(spark, "fragment-ingest"))
+    return fragment_ingest(spark, *table_feed(spark, tables_dir, "fragments"), work_path(spark, "fragment-ingest"))
 
 
 def dictionary_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
@@ -69,8 +95,8 @@ def dictionary_upsert_from(spark: SparkSession, folder: str, pattern: str, root:
 
 
 def dictionary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dictionary_upsert_from(spark, tables_dir, "dict_entries.parquet",
-                                  work_path(spark, "dictionary-upsert"))
+    return in_arrivals(spark, tables_dir, "dict_entries", "assigned_at",
+                       work_path(spark, "dictionary-upsert"), dictionary_upsert_from)
 
 
 def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
@@ -96,7 +122,8 @@ def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: st
 
 
 def student_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return student_upsert_from(spark, tables_dir, "students.parquet", work_path(spark, "student-upsert"))
+    return in_arrivals(spark, tables_dir, "students", "entered_at",
+                       work_path(spark, "student-upsert"), student_upsert_from)
 
 
 def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
@@ -202,8 +229,8 @@ def _log_months_before(spark: SparkSession, log_root: str, batch_id: int, months
 
 
 def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_contents_upsert_from(spark, tables_dir, "fragments.parquet",
-                                     work_path(spark, "file-contents-upsert"))
+    return in_arrivals(spark, tables_dir, "fragments", "landed_at",
+                       work_path(spark, "file-contents-upsert"), file_contents_upsert_from)
 
 
 def _merge_by_key(stream: DataFrame, key: str, root: str, buckets: int) -> DataFrame:
@@ -231,7 +258,7 @@ def dialogue_replay_from(spark: SparkSession, folder: str, pattern: str, scripts
 
 
 def dialogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dialogue_replay_from(spark, tables_dir, "replies.parquet",
+    return dialogue_replay_from(spark, *table_feed(spark, tables_dir, "replies"),
                                 read_table(spark, tables_dir, "scripts"), work_path(spark, "dialogue-replay"))
 
 
@@ -253,7 +280,7 @@ def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, r
 
 
 def conversation_dialogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conversation_dialogue_from(spark, tables_dir, "conversations.parquet",
+    return conversation_dialogue_from(spark, *table_feed(spark, tables_dir, "conversations"),
                                       work_path(spark, "conversation-dialogue"))
 
 

@@ -9,6 +9,7 @@ task rewrites the same names, so retries are harmless.
 from __future__ import annotations
 
 import re
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,19 +17,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quire.session import ship_package
 from quire.sources.files import local_uri
 
-_UNSAFE = re.compile(r"[\x00-\x1f\x7f\\:*?\"<>|]")
+_UNSAFE = re.compile(r"[\x00-\x1f\x7f\\:*?\"<>|%]")
 
 
 def safe_relative_path(name: str) -> str:
     """A relative path for a stored name: '/' separates folders, nothing escapes the root.
 
-    Control and reserved characters become '_', and empty, '.' and '..'
-    segments are dropped, so a name can never point outside the target folder.
+    Control and reserved characters, '%' itself and the dots of '.' and '..'
+    are percent-encoded, and an empty segment becomes '%', so different names
+    never share a path and none points outside the target folder.
     """
-    parts = [_UNSAFE.sub("_", p) for p in name.split("/") if p not in ("", ".", "..")]
-    if not parts:
-        raise ValueError(f"not a usable file name: {name!r}")
-    return "/".join(parts)
+    def segment(part: str) -> str:
+        if part in (".", ".."):
+            return part.replace(".", "%2E")
+        return _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", part) or "%"
+
+    if not name:
+        raise ValueError("not a usable file name: ''")
+    return "/".join(map(segment, name.split("/")))
 
 
 def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> DataFrame:
@@ -54,8 +60,11 @@ def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -
                 if folder not in made:
                     fs.create_dir(folder, recursive=True)
                     made.add(folder)
-                with fs.open_output_stream(f"{base}/{fname}") as out:
+                # Renamed once complete, so a task that dies leaves no half-written file under the name.
+                part = f"{folder}/.part-{uuid.uuid4().hex}"
+                with fs.open_output_stream(part) as out:
                     out.write(bytes(data))
+                fs.move(part, f"{base}/{fname}")
                 names.append(fname)
                 sizes.append(len(data))
             yield pd.DataFrame({"name": names, "n_bytes": pd.Series(sizes, dtype="int64")})

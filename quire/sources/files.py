@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, for comparing it with input file names."""
     fs, p = _fs(spark, path)

@@ -17,7 +17,11 @@ from quire.sources import files
 
 
 def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line; '\\n', '\\r\\n' and a lone '\\r' end lines and are removed."""
+    """One row per line; '\\n', '\\r\\n' and a lone '\\r' end lines and are removed.
+
+    Spark drops a byte-order mark at the start of each file. Text that may begin
+    with one must be stored whole or as Parquet.
+    """
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
@@ -61,6 +65,16 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
     return backup
 
 
+def restore_previous(spark: SparkSession, target: str) -> None:
+    """Put the last content back under ``target`` if a swap stopped between its two renames."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    if files.exists(spark, target):
+        return
+    kept = [own for own in files.list_names(spark, parent) if own.startswith(f"{name}.previous-")]
+    if len(kept) == 1:
+        files.rename(spark, f"{parent}/{kept[0]}", target)
+
+
 def text_write_overwrite(df: DataFrame, column: Column | str, path: str) -> DataFrame:
     """Replace the text dataset at ``path`` with one line per value and read it back.
 
@@ -101,8 +115,10 @@ def rewrite_dataset(spark: SparkSession, path: str, transform, fmt: str = "parqu
     """Transform a stored dataset and publish the result in its place.
 
     The result is written to a staging folder first; only a complete write is
-    swapped in, so a failing transform leaves the original unchanged.
+    swapped in, so a failing transform leaves the original unchanged and the
+    dataset is never overwritten while it is read.
     """
+    restore_previous(spark, path)
     source = spark.read.format(fmt).load(path)
     staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
     transform(source).write.format(fmt).save(staged)

@@ -104,21 +104,12 @@ def scripted_dialogue(stream: DataFrame, key: str, order: Sequence[str], reply:
         step, output_schema, "saved string", "Update", GroupStateTimeout.NoTimeout)
 
 
-# Most rows a partition's pre-filter holds back between Arrow batches.
-CARRY_ROWS = 200_000
-
-
 def _first_replies(key: str, order: list[str], prompts: str, distinct_id: str | None):
-    """Per input partition, drop replies that can never be answered before the shuffle.
+    """Drop replies that can never be answered before the shuffle.
 
     Only the first ``len(script) - 1`` replies of a key in reply order can
-    emit. Each Arrow batch is reduced to those per key, together with the rows
-    held back so far. Keys that have reached their limit stay held back, so a
-    hot key sends only its first replies from the whole partition; the rows of
-    other keys are passed on at once. Passing on more rows than needed changes
-    no result, since the state function trims again, so the held-back rows are
-    also passed on once they exceed ``CARRY_ROWS``: memory stays bounded by
-    that and one batch, however many keys a partition holds.
+    emit, so each Arrow batch is reduced to those per key. The state function
+    trims again across batches.
     """
     def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
         if distinct_id:
@@ -128,22 +119,4 @@ def _first_replies(key: str, order: list[str], prompts: str, distinct_id: str |
         rank = pdf.groupby(key, sort=False).cumcount()
         return pdf[rank < limit]
 
-    def full(kept: pd.DataFrame) -> pd.Series:
-        limit = kept[prompts].map(lambda p: max(len(p) - 1, 0))
-        return kept.groupby(key, sort=False)[key].transform("size") >= limit
-
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            kept = reduce(pdf if carry is None else pd.concat([carry, pdf], ignore_index=True))
-            done = full(kept) if len(kept) else pd.Series([], dtype=bool)
-            if (~done).any():
-                yield kept[~done]
-            carry = kept[done]
-            if len(carry) > CARRY_ROWS:
-                yield carry
-                carry = None
-        if carry is not None and len(carry):
-            yield carry
-
-    return run
+    return lambda batches: map(reduce, batches)

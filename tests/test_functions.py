@@ -108,7 +108,7 @@ def test_multiple_of(spark):
 
 
 def test_parity_of_any_length(spark):
-    values = ["8", "1" * 36 + "989999", "-7", "0012", "", " 12", "+7", "1e5", "0x1f", "٣", "--3", "12\n", None]
+    values = ["8", "70415926" * 5 + "3", "-7", "0012", "", " 12", "+7", "1e5", "0x1f", "٣", "--3", "12\n", None]
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = [r[0] for r in df.select(numeric.parity_of_digits("d")).collect()]
     assert got == ["even", "odd", "odd", "even"] + [None] * 9
@@ -180,3 +180,9 @@ def test_lookup_or_fail(spark):
         df.select(nested.lookup_or_fail("m", "z")).collect()
     with pytest.raises(Exception):
         df.select(nested.lookup_or_fail("l", 2)).collect()
+
+
+def test_last_positions_of_a_long_list_take_one_sort(spark):
+    keys = [f"k{i % 3000}" for i in range(9000)]
+    found = one(spark, nested.last_position_per_key("ks"), keys, "ks array<string>")
+    assert {row["k"]: row["pos"] for row in found} == {key: i for i, key in enumerate(keys)}

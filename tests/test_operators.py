@@ -73,8 +73,8 @@ def test_zip_by_position_pairs_and_ignores_surplus(spark):
 def test_zip_by_position_fails_when_right_is_short(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "lk int, ln string")
     right = spark.createDataFrame([(1, "x")], "rk int, rn string")
-    with pytest.raises(PySparkException):
-        zip_by_position(left, right, ["lk"], ["rk"]).collect()
+    with pytest.raises(ValueError, match="fewer rows"):
+        zip_by_position(left, right, ["lk"], ["rk"])
 
 
 def brute_replay(writes):

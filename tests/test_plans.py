@@ -155,7 +155,8 @@ def test_zip_by_position_fails_without_enough_customers(spark, data_root, scratc
 def test_write_lag_ignores_the_session_time_zone(spark, scratch_dir):
     import datetime as dt
     tables = os.path.join(scratch_dir, "tables")
-    written, landed = dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30, 0, 999999)
+    # Written inside the hour that New York skips on that day.
+    written, landed = dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 4, 0, 0, 999999)
     rows = [(1, "a.txt", "w", "x", written, landed), (1, "a.txt", "w", "x", written, landed)]
     spark.createDataFrame(rows, "frag_id bigint, file_name string, mode string, body string, "
                                 "written_at timestamp_ntz, landed_at timestamp_ntz"
@@ -166,7 +167,7 @@ def test_write_lag_ignores_the_session_time_zone(spark, scratch_dir):
         row = fragments.file_write_stats(spark, tables).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert (row.n_replace, row.max_lag_seconds) == (1, 7200)
+    assert (row.n_replace, row.max_lag_seconds) == (1, 5400)
 
 
 def test_page_changes_on_built_fetches(spark, scratch_dir):

@@ -43,10 +43,11 @@ def test_raw_files_round_trip_exact_bytes(spark, scratch_dir):
 
 
 def test_safe_relative_path_never_escapes():
-    assert safe_relative_path("../../etc/x") == "etc/x"
+    assert safe_relative_path("../../etc/x") == "%2E%2E/%2E%2E/etc/x"
+    assert len({safe_relative_path(name) for name in ("a:b", "a*b", "a_b", "a%3Ab", "a//b", "a/b")}) == 6
     assert safe_relative_path("shared/notes.txt") == "shared/notes.txt"
     with pytest.raises(ValueError):
-        safe_relative_path("/../")
+        safe_relative_path("")
 
 
 def test_binary_write_keeps_bytes(spark, scratch_dir):

@@ -104,3 +104,26 @@ def test_fragment_ingest_in_batches_delivers_each_write_once(spark, odd, scratch
     result = run_twice(spark, names, lambda: streams.fragment_ingest(
         spark, feed_dir, "*.parquet", root, max_files_per_trigger=1))
     assert_matches(result, streams.FRAGMENT_INGEST_SQL, odd)
+
+
+def test_event_ingest_reads_a_table_stored_as_a_folder(spark, data_root, scratch_dir):
+    events = read_table(spark, os.path.join(data_root, "sf0.001"), "events")
+    events.repartition(3).write.parquet(os.path.join(scratch_dir, "events.parquet"))
+    assert streams.event_ingest_once(spark, scratch_dir).exceptAll(events).isEmpty()
+
+
+def test_file_contents_merge_by_hour_in_another_time_zone(spark, scratch_dir):
+    import datetime as dt
+    # Three made-up writes of one hour that arrive apart.
+    rows = [(i, "a.txt", "a", body, dt.datetime(2026, 3, 8, 2, i), dt.datetime(2026, 3, 8 + i, 0, 0))
+            for i, body in enumerate("abc")]
+    (spark.createDataFrame(rows, "frag_id bigint, file_name string, mode string, body string, "
+                                 "written_at timestamp_ntz, landed_at timestamp_ntz")
+     .write.parquet(os.path.join(scratch_dir, "fragments.parquet")))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stored = [(r.content, r.n_writes) for r in streams.file_contents_upsert(spark, scratch_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert stored == [("abc", 3)]

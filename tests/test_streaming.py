@@ -164,7 +164,7 @@ def test_late_replies_and_restarts_give_the_in_order_answer(spark, scratch_dir):
     assert again == final
 
 
-def test_reply_prefilter_keeps_every_answerable_reply(monkeypatch):
+def test_reply_prefilter_keeps_every_answerable_reply():
     import random
 
     import pandas as pd
@@ -185,7 +185,6 @@ def test_reply_prefilter_keeps_every_answerable_reply(monkeypatch):
         frame = frame.sort_values(["key", "seq", "rid"], na_position="last", kind="stable")
         return {k: list(g["rid"])[:3] for k, g in frame.groupby("key")}
 
-    monkeypatch.setattr(dialogue, "CARRY_ROWS", 50)
     run = dialogue._first_replies("key", ["seq", "rid"], "prompts", "rid")
     out = list(run(pdf.iloc[i:i + 97] for i in range(0, len(pdf), 97)))
     passed = pd.concat(out, ignore_index=True)
