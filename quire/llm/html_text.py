@@ -1,17 +1,16 @@
 """Main text of web pages by the template that the pages of a host share.
 
-Each element that can hold a region of a page is a token, named by the elements
-around it. Tokens that occur equally often on every page of a host form an
-equivalence class; classes whose tokens occur once a page are the template, and
-lie inside each other as their names do. The slot with most of the text is the
-article; other slots are menus, notices and the like.
+A region is named by the elements around it. Text that stands in the same
+region on most of a host's pages that have it belongs to the template; menus,
+notices and the like are also known by their elements, names and links. All
+other text of a page is the article, wherever it stands.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -31,6 +30,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: Elements that hold regions of a page.
 REGIONS = frozenset("html body main article section div header footer nav aside form ul ol dl table td blockquote "
                     "figure details dialog menu".split())
+#: Regions that lay out a page; the others are part of a text.
+LAYOUT = frozenset("html body main article section div".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin and end a block of text.
 BLOCKS = REGIONS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th thead tbody caption pre hr address figcaption "
                              "summary fieldset legend option center".split())
@@ -44,28 +46,35 @@ ASIDE_WORDS = re.compile(
     r"masthead|site-header|page-header|topbar)(?:$|[^a-z])", re.I)
 
 
-def regions(html: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
-    """Pieces of text with the names of the regions around them and whether one of those is aside.
+def regions(html: str) -> Iterator[tuple[str, tuple[str, ...], bool, bool]]:
+    """Pieces of text with the names of the regions around them, whether one of those is aside, and whether it is a link.
 
-    A block's border is an empty piece. A missing end tag ends with the region around it.
+    A block's border is an empty piece. A missing end tag ends with the region
+    around it. Linked headings do not count as links.
     """
     stack: list[tuple[str, str, bool]] = []
     path, aside, at = (), False, 0
+    heading, link = False, None
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
-            yield html[at:mark.start()], path, aside
+            yield html[at:mark.start()], path, aside, link is not None and not heading
         at = mark.end()
         tag = (mark[3] or "").lower()
         if tag in BLOCKS or tag in ASIDE_ELEMENTS:
-            yield "", path, aside
+            yield "", path, aside, False
+            heading = tag in HEADINGS and not mark[2]
         elif tag == "br":
-            yield " ", path, aside
+            yield " ", path, aside, False
+        elif tag == "a":
+            link = None if mark[2] else len(stack)
         if tag not in REGIONS and tag not in ASIDE_ELEMENTS:
             continue
         if mark[2]:
             opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if opened is not None:
                 del stack[opened:]
+            if link is not None and len(stack) < link:
+                link = None
         elif not mark[4].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAMES.findall(mark[4]))
             # A page's header is aside, an article's own is not.
@@ -74,38 +83,63 @@ def regions(html: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
             stack.append((tag, re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag), off))
         path, aside = tuple(name for _, name, _ in stack), any(off for _, _, off in stack)
     if at < len(html):
-        yield html[at:], path, aside
+        yield html[at:], path, aside, link is not None and not heading
 
 
-def page_tokens(html: str) -> dict[str, list[int]]:
-    """For each region name of a page how often it occurs and the characters of text in it that are not aside."""
-    found: dict[str, list[int]] = {}
-    last: tuple[str, ...] = ()
-    for text, path, aside in regions(html):
-        same = next((i for i, (a, b) in enumerate(zip(last, path, strict=False)) if a != b), min(len(last), len(path)))
-        for depth in range(same, len(path)):
-            found.setdefault("/".join(path[:depth + 1]), [0, 0])[0] += 1
-        last = path
-        if not aside and (size := len(text.strip())):
-            for depth in range(len(path)):
-                found["/".join(path[:depth + 1])][1] += size
-    return found
+def fingerprint(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def page_text(html: str, slots: list[str]) -> str:
-    """The blocks of the first of ``slots`` that the page has, or of the whole page if it has none.
+def region_texts(pieces: list[tuple[str, tuple[str, ...], bool]]) -> dict[tuple[str, ...], tuple[int, int]]:
+    """For each region with text of its own a fingerprint of its name and that text, and the text's length."""
+    own: dict[tuple[str, ...], list[str]] = {}
+    for text, path, _ in pieces:
+        own.setdefault(path, []).append(text or " ")
+    texts = {path: " ".join("".join(parts).split()) for path, parts in own.items()}
+    return {path: (fingerprint("/".join(path) + "\n" + text), len(text)) for path, text in texts.items() if text}
+
+
+def page_pieces(html: str) -> list[tuple[str, tuple[str, ...], bool]]:
+    """The pieces of a page that are not aside: text, region and whether it is a link."""
+    return [(text, path, link) for text, path, aside, link in regions(html) if not aside]
+
+
+def link_lists(pieces: list[tuple[str, tuple[str, ...], bool]]) -> set[tuple[str, ...]]:
+    """Regions that are mostly links and lie outside the layout region with most of the other text."""
+    sizes: dict[tuple[str, ...], list[int]] = {}
+    for text, path, link in pieces:
+        sizes.setdefault(path, [0, 0])[link] += len(text.strip())
+    lists = {path for path, (plain, linked) in sizes.items() if linked > plain}
+    if not lists:
+        return lists
+    inside: dict[tuple[str, ...], int] = {}
+    for path, (plain, _) in sizes.items():
+        for depth in range(1, len(path) + 1):
+            inside[path[:depth]] = inside.get(path[:depth], 0) + plain
+    total = sum(plain for plain, _ in sizes.values())
+    core = max((path for path, plain in inside.items()
+                if 2 * plain > total and path[-1].partition(".")[0] in LAYOUT), key=len, default=())
+    return {path for path in lists if path[:len(core)] != core
+            and not any(name.partition(".")[0] in ("article", "main") for name in path)}
+
+
+def page_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The blocks of a page without those regions whose fingerprints are in ``template`` and without lists of links.
 
     References are decoded, white space in a block becomes one space, and
     blocks without text are left out.
     """
-    pieces = [(text, "/".join(path) + "/") for text, path, aside in regions(html) if not aside]
-    slot = next((slot + "/" for slot in slots if any(path.startswith(slot + "/") for _, path in pieces)), "")
+    pieces = page_pieces(html)
+    if template:
+        shared = {path for path, (mark, _) in region_texts(pieces).items() if mark in template}
+        pieces = [piece for piece in pieces if not piece[0] or piece[1] not in shared]
+    lists = link_lists(pieces)
     blocks, block = [], []
-    for text, path in [*pieces, ("", slot)]:
-        if not text or not path.startswith(slot):
+    for text, path, _ in [*pieces, ("", (), False)]:
+        if not text:
             blocks.append(" ".join("".join(block).split()))
             block = []
-        else:
+        elif path not in lists:
             block.append(unescape(text))
     return "\n".join(filter(None, blocks))
 
@@ -116,56 +150,64 @@ def host_of(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slots``: the article's region in each equivalence class, the class on most pages first.
+    """``host`` and ``template``: fingerprints of the regions whose text repeats from page to page.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``. Occurrence vectors are
-    compared by fingerprints that add up over pages, so no host is gathered.
+    ``pages`` has ``host`` and ``html``. A text repeats if at least three pages,
+    not all alike, and most of those with its region have it. Each layout of a
+    host is thus judged by its own pages; one on less than a hundredth of them
+    has no template. Where most of a host's text repeats, its pages are
+    versions of one article, and nothing is taken for a template.
     """
     ship_package(pages.sparkSession)
 
     def count(batches):
         for batch in batches:
             rows = []
-            for host, page, html in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                for name, (times, chars) in page_tokens(html or "").items():
-                    rows.append((host, name, zlib.crc32(f"{page}:{times}".encode()) << 31
-                                 | zlib.crc32(f"{times}:{page}".encode()) >> 1, times, chars))
+            for host, html in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
+                found = region_texts(page_pieces(html or ""))
+                page = fingerprint(repr(sorted(found.values())))
+                rows += [(host, fingerprint("/".join(path)), mark, page, chars) for path, (mark, chars) in found.items()]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            kinds = (pa.string(), *[pa.int64()] * 4)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["host", "name", "mark", "times", "chars"])
-
-    tokens = (pages.select("host", "page_id", "html")
-              .mapInArrow(count, "host string, name string, mark long, times long, chars long")
-              .groupBy("host", "name").agg(F.bit_xor("mark").alias("vector"), F.count("*").alias("pages"),
-                                           F.sum("times").alias("times"), F.sum("chars").alias("chars")))
-    once = tokens.where("times = pages AND chars > 0")
-    classes = once.groupBy("host", "vector", "pages").agg(
-        F.max("chars").alias("most"),
-        F.collect_list(F.struct(F.size(F.split("name", "/")).alias("depth"), "chars", "name")).alias("members"))
-    article = F.array_max(F.filter("members", lambda m: 2 * m.chars > F.col("most")))["name"]
-    return classes.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.struct("pages", "most", article.alias("slot"))), asc=False)["slot"].alias("slots"))
+                                             names=["host", "region", "mark", "page", "chars"])
+
+    texts = (pages.select("host", "html")
+             .mapInArrow(count, "host string, region long, mark long, page long, chars long")
+             .groupBy("host", "region", "mark").agg(
+                 F.count("*").alias("pages"), F.sum("chars").alias("chars"),
+                 (F.min("page") != F.max("page")).alias("differ")))
+    regions_of_host = texts.groupBy("host", "region").agg(
+        F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+        F.max(F.struct("pages", "differ", "mark", "chars")).alias("top"))
+    repeats = F.expr("top.pages >= 3 AND top.differ AND 2 * top.pages > pages")
+    hosts = regions_of_host.groupBy("host").agg(
+        F.max("pages").alias("most"), F.sum("chars").alias("chars"),
+        F.sum(F.when(repeats, F.col("top.chars")).otherwise(0)).alias("repeated"),
+        F.collect_list(F.when(repeats, F.col("top"))).alias("found"))
+    return hosts.where("2 * repeated <= chars").select(
+        "host", F.filter("found", lambda top: 100 * top.pages >= F.col("most"))["mark"].alias("template"))
 
 
 def extract_text(pages: DataFrame, text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``text_col``.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. Text outside the article's
-    slot of the host's template, and regions marked as menus, notices, adverts,
-    forms or comments inside it, are left out. A null or empty page has an
-    empty text; pages without a URL form one host. A column of ``pages`` named
-    ``text_col`` is replaced.
+    ``pages`` has ``url`` and ``html``. Text of the host's template, regions
+    marked as menus, notices, adverts, forms or comments, and lists of links
+    beside the article are left out. A null or empty page has an empty text;
+    pages without a URL form one host. A column of ``pages`` named ``text_col``
+    is replaced.
     """
     hosted = pages.withColumn("host", host_of(F.col("url")))
     templates = materialize(host_templates(hosted), work_path(pages.sparkSession, "templates"))
 
     def start():
         def derive(batch):
-            rows = zip(batch.column("html"), batch.column("slots").to_pylist(), strict=True)
-            return [pa.array([page_text(html.as_py() or "", slots or []) for html, slots in rows], pa.string())]
+            rows = zip(batch.column("html"), batch.column("template").to_pylist(), strict=True)
+            return [pa.array([page_text(html.as_py() or "", frozenset(marks or ())) for html, marks in rows],
+                             pa.string())]
 
         return derive
 
     return (with_derived(hosted.join(templates, "host", "left"), [T.StructField(text_col, T.StringType())], start)
-            .drop("host", "slots"))
+            .drop("host", "template"))
