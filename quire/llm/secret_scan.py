@@ -32,12 +32,10 @@ CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{20,}")
 #: Character class, window and the bits per character that a random string of it exceeds there.
 CLASSES = ((re.compile("[0-9a-fA-F-]+"), 20, 3.0), (re.compile("[A-Za-z0-9+/_=-]+"), 20, 3.7))
 
-#: Strings that are no secrets: words and names joined by signs, ids in the form of a UUID, placeholders, paths.
+#: Strings that are no secrets: words and numbers joined by signs, as in paths, ids in the form of a UUID, placeholders.
 #: Each can match a string in one way only, so the time does not grow with the number of ways.
 ALLOWED = (
-    r"(?:[A-Z]?[a-z]*[-_/=+])*[A-Z]?[a-z]*",
-    r"(?:[A-Z]*[-_/=+])*[A-Z]*",
-    r"[0-9+/_=-]+",
+    r"(?:(?:[A-Z]?[a-z]*|[A-Z]{2,}|[0-9]+)(?:[-_/=+]|$))*",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r".*(?i:example|placeholder|x{6}|0{8}|changeme).*",
 )
