@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.llm.batches import texts, with_derived
-from quire.session import ship_package
+from quire.session import ship_package, work_path
+from quire.sources.tables import materialize
 
 FEATURES = 2**20
 EDGE = re.compile(r"^\W+|\W+$")
@@ -43,13 +44,15 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            steps: int = 300, step_size: float = 0.05, least_rate: float = 0.02) -> ToxicityModel:
+                            steps: int = 300, step_size: float = 0.05, least_rate: float = 0.02,
+                            share: float = 0.0) -> ToxicityModel:
     """Fits the weights by full-batch Adam on the non-negative risk.
 
     ``positive`` and ``unlabelled`` hold the feature ids of each text. Features
     of less than ``least_rate`` of the confirmed texts, or hardly more frequent
     there than in clean texts (less than ten times), get no weight, so ordinary
-    words do not add up in long texts.
+    words do not add up in long texts. ``share`` is the part of all texts that
+    ``unlabelled`` holds; rates over all of them have no sampling error.
     """
     rows = positive + unlabelled
     if not positive or not unlabelled:
@@ -60,7 +63,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     seen = np.bincount(column[row < len(positive)], minlength=len(known))
     others = np.bincount(column[row >= len(positive)], minlength=len(known))
     rate, pooled = seen / len(positive), (seen + others) / len(rows)
-    spread = np.sqrt(pooled * (1 - pooled) * (1 / len(positive) + 1 / len(unlabelled))) + 1e-12
+    spread = np.sqrt(pooled * (1 - pooled) * (1 / len(positive) + (1 - share) / len(unlabelled))) + 1e-12
     clean = np.maximum(0, others / len(unlabelled) - prior * rate) / (1 - prior)
     support = (seen >= 3) & (rate >= least_rate) & (rate > 10 * clean) & ((rate - clean) / spread > 5)
     keep = support[column]
@@ -85,37 +88,44 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     return ToxicityModel(known[used], weights[used], float(bias))
 
 
-def sampled_features(rows: DataFrame, id_col: str, text_col: str, size: int) -> list[np.ndarray]:
-    """Distinct feature ids of ``size`` rows, chosen by the hash of their id."""
-    ship_package(rows.sparkSession)
+def sampled_features(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str, size: int) -> list[np.ndarray]:
+    """Distinct feature ids of ``size`` of the ``chosen`` rows of ``docs``, by the hash of their id."""
+    ship_package(docs.sparkSession)
 
     def extract(batches):
         for batch in batches:
             found = [sorted({f for word in set(text.split()) for f in word_features(word)})
-                     for part in texts(batch.column(0)) for text in part]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["features"])
+                     for part in texts(batch.column(1)) for text in part]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
+                                             names=["order", "features"])
 
-    chosen = rows.orderBy(F.xxhash64(id_col), id_col).select(text_col).limit(size)
-    return [np.array(row.features, np.int64) for row in chosen.mapInArrow(extract, "features array<int>").collect()]
+    sample = chosen.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(size)
+    rows = docs.join(F.broadcast(sample), id_col, "left_semi").select(F.xxhash64(id_col).alias("order"), text_col)
+    found = rows.mapInArrow(extract, "order long, features array<int>").collect()
+    return [np.array(row.features, np.int64) for row in sorted(found, key=lambda row: (row.order, row.features))]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
                    text_col: str = "text", max_toxic: int = 2_000, max_unlabelled: int = 4_000) -> ToxicityModel:
-    """Learns from at most ``max_toxic`` confirmed and ``max_unlabelled`` documents of any kind.
+    """Learns from at most ``max_toxic`` confirmed and ``max_unlabelled`` texts of any kind.
 
     ``labels`` has ``id_col`` and ``toxic``; ``usable`` is a condition on
-    ``id_col`` that rows must meet to be learned from. The class prior is the
-    share of toxic rows among all usable labels. Without any toxic label the
+    ``id_col`` that rows must meet to be learned from. Copies of a text count
+    once, as toxic if any of them is labelled so. The class prior is the share
+    of toxic texts among all usable labelled ones. Without any toxic label the
     model calls nothing toxic.
     """
+    spark = docs.sparkSession
     usable = F.lit(True) if usable is None else usable
-    marked = labels.where(usable & F.col("toxic").isNotNull()).select(id_col, "toxic")
-    prior = marked.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.01
-    toxic = marked.where("toxic = 1").select(id_col)
-    candidates = docs.where(usable).select(id_col, text_col)
-    positive = candidates.join(toxic, id_col, "left_semi").dropDuplicates([text_col])
-    return fit_positive_unlabelled(sampled_features(positive, id_col, text_col, max_toxic),
-                                   sampled_features(candidates, id_col, text_col, max_unlabelled), prior)
+    marked = labels.where(usable & F.col("toxic").isNotNull()).select(id_col, (F.col("toxic") == 1).alias("_toxic"))
+    hashed = docs.where(usable).select(id_col, F.xxhash64(text_col).alias("_text"))
+    distinct = materialize(
+        hashed.join(marked, id_col, "left").groupBy("_text")
+        .agg(F.min(id_col).alias(id_col), F.max("_toxic").alias("_toxic")), work_path(spark, "distinct-texts"))
+    prior, count = distinct.agg(F.avg(F.col("_toxic").cast("double")), F.count("*")).first()
+    positive = sampled_features(docs, distinct.where("_toxic"), id_col, text_col, max_toxic)
+    unlabelled = sampled_features(docs, distinct, id_col, text_col, max_unlabelled)
+    return fit_positive_unlabelled(positive, unlabelled, prior or 0.01, share=len(unlabelled) / max(count, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
