@@ -44,14 +44,13 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            steps: int = 300, step_size: float = 0.05, least_rate: float = 0.02,
-                            share: float = 0.0) -> ToxicityModel:
+                            steps: int = 300, step_size: float = 0.05, share: float = 0.0) -> ToxicityModel:
     """Fits the weights by full-batch Adam on the non-negative risk.
 
     ``positive`` and ``unlabelled`` hold the feature ids of each text. Features
-    of less than ``least_rate`` of the confirmed texts, or hardly more frequent
-    there than in clean texts (less than ten times), get no weight, so ordinary
-    words do not add up in long texts. ``share`` is the part of all texts that
+    hardly more frequent in confirmed texts than in clean ones (less than ten
+    times, or within chance) get no weight, so ordinary words do not add up in
+    long texts. ``share`` is the part of all texts that
     ``unlabelled`` holds; rates over all of them have no sampling error.
     """
     rows = positive + unlabelled
@@ -65,7 +64,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     rate, pooled = seen / len(positive), (seen + others) / len(rows)
     spread = np.sqrt(pooled * (1 - pooled) * (1 / len(positive) + (1 - share) / len(unlabelled))) + 1e-12
     clean = np.maximum(0, others / len(unlabelled) - prior * rate) / (1 - prior)
-    support = (seen >= 3) & (rate >= least_rate) & (rate > 10 * clean) & ((rate - clean) / spread > 5)
+    support = (seen >= 3) & (rate > 10 * clean) & ((rate - clean) / spread > 5)
     keep = support[column]
     column, row = (np.cumsum(support) - 1)[column[keep]], row[keep]
     known, toxic = known[support], np.arange(len(rows)) < len(positive)
