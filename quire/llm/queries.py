@@ -17,6 +17,7 @@ from quire.llm.exact_dedup import mark_copies
 from quire.llm.html_text import extract_text
 from quire.llm.near_dedup import near_duplicates
 from quire.llm.packing import pack_documents
+from quire.llm.periodic_runs import find_runs
 from quire.llm.secret_scan import scan_secrets
 from quire.llm.token_counts import count_tokens
 from quire.llm.top_k_search import top_k, usable
@@ -118,3 +119,18 @@ def conversation_training_texts(turns: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """How words repeat in every document: the number of runs, the longest one, and digests of all and of the rest.
+
+    ``docs`` has ``doc_id`` and ``text``. Of runs of one length the first counts as the longest.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
