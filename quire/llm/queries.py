@@ -18,6 +18,7 @@ from quire.llm.html_text import extract_text
 from quire.llm.near_dedup import near_duplicates
 from quire.llm.packing import pack_documents
 from quire.llm.periodic_runs import find_runs
+from quire.llm.prefix_tree import member_digests, prefix_tree
 from quire.llm.secret_scan import scan_secrets
 from quire.llm.token_counts import count_tokens
 from quire.llm.top_k_search import top_k, usable
@@ -134,3 +135,15 @@ def word_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
         period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of a conversation, what it saves to read it once, and who ends there, as a digest.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``conversations`` has all ``conv_id``.
+    """
+    tree = prefix_tree(turns, conversations)
+    found = tree.nodes.join(member_digests(tree.ends), ["conv_id", "depth"], "left")
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved_words").alias("saved_tokens"),
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
