@@ -15,6 +15,7 @@ from quire.llm.byte_bpe import decode_ids, encode_texts
 from quire.llm.chat_format import format_conversations, read_loss_texts, read_turns, turns_as_messages
 from quire.llm.exact_dedup import mark_copies
 from quire.llm.html_text import extract_text
+from quire.llm.language_id import identify_languages, train_languages
 from quire.llm.near_dedup import near_duplicates
 from quire.llm.packing import pack_documents
 from quire.llm.periodic_runs import find_runs
@@ -106,6 +107,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by a model that learned from three quarters of those with a known one."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_languages(docs, ~held_out)
+    return (identify_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
 def conversation_training_texts(turns: DataFrame) -> DataFrame:
     """Every conversation in the chat template, described by what is read back from the formatted text.
 
