@@ -87,13 +87,13 @@ def described(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def fit_machine(rows: np.ndarray, side: np.ndarray, cost: float = 10.0, passes: int = 20) -> np.ndarray:
     """Weights of a linear support vector machine, by coordinate descent on its dual; ``side`` is 1 or -1."""
-    weights, shares = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, shares = np.zeros(rows.shape[1], rows.dtype), np.zeros(len(rows))
     norms, order = (rows * rows).sum(1), np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
             if norms[i]:
                 share = np.clip(shares[i] - (side[i] * (rows[i] @ weights) - 1) / norms[i], 0, cost)
-                weights += (share - shares[i]) * side[i] * rows[i]
+                weights += rows.dtype.type((share - shares[i]) * side[i]) * rows[i]
                 shares[i] = share
     return weights
 
@@ -147,7 +147,7 @@ def fit_languages(rows: np.ndarray, labels: np.ndarray) -> LanguageModel | None:
     """Learns from rows of ``letter_shares`` and their languages; None without any."""
     if not len(rows):
         return None
-    scale = 1 / np.sqrt(rows.mean(0) + 1e-5)
+    scale = (1 / np.sqrt(rows.mean(0, np.float64) + 1e-5)).astype(rows.dtype)
     family = np.array([family_of(label) for label in labels.tolist()], object)
     families = fit_duels(rows * scale, family)
     return LanguageModel(scale, families, [fit_duels(rows[family == name] * scale, labels[family == name])
@@ -187,7 +187,7 @@ def train_languages(docs: DataFrame, usable: Column | None = None, id_col: str =
     learned = sorted((row for row in found.select(text_col, "_text", "_lang").mapInArrow(
         describe, "order long, language string, shares binary").where("shares IS NOT NULL").collect()),
         key=lambda row: (row.order, row.language))
-    return fit_languages(np.array([np.frombuffer(row.shares, np.float32) for row in learned], np.float64),
+    return fit_languages(np.array([np.frombuffer(row.shares, np.float32) for row in learned]),
                          np.array([row.language for row in learned], object))
 
 
