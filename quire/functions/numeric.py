@@ -58,11 +58,18 @@ def parity_of_digits(c: Column | str) -> Column:
             .when(d.rlike(DECIMAL_DIGITS), F.lit("odd")))
 
 
+def _seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds with fractions; subtracts the wall-clock values, so no session time zone can shift them."""
+    gap = col(end) - col(start)
+    return (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from one zone-free timestamp to another, rounded down.
+    """Whole seconds from one zone-free timestamp to another, rounded down."""
+    return F.floor(_seconds(start, end)).cast("bigint")
 
-    Subtracts the wall-clock values, so no session time zone can shift it.
-    """
-    gap = col(end) - col(start)
-    return F.floor(F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
-                   + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap)).cast("bigint")
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one zone-free timestamp to another."""
+    return (_seconds(start, end) * 1_000_000).cast("bigint")

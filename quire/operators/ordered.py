@@ -277,3 +277,28 @@ def following_min(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     return (join_carry(rows, later, [*by, "_chunk"])
             .withColumn(name, F.least(here, F.col("_later")))
             .drop("_chunk", "_later"))
+
+
+def carry_forward(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column | str,
+                  chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` up to and including each row in its group.
+
+    Null before the first one. A hot group is never windowed whole: a partial
+    aggregate finds the last value of every (group, chunk), a window over the
+    group's few chunk rows hands each chunk the latest one before it, and a
+    window within the row's own chunk does the rest. Pass a key as ``value``
+    and join what is large afterwards. ``chunk`` must be non-decreasing in
+    ``order``, which must be a total order.
+    """
+    order_cols = [col(c) for c in order]
+    rows = df.withColumns({"_chunk": chunk, "_value": col(value)})
+    last = F.max(F.when(F.col("_value").isNotNull(), F.struct(
+        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("_value").alias("_last"))))
+    before = _chunk_windows(by).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy(*by, "_chunk").agg(last.alias("_of_chunk"))
+               .select(*by, "_chunk", F.last("_of_chunk._last", ignorenulls=True).over(before).alias("_earlier")))
+    here = F.last("_value", ignorenulls=True).over(
+        Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0))
+    return (join_carry(rows, earlier, [*by, "_chunk"])
+            .withColumn(name, F.coalesce(here, F.col("_earlier")))
+            .drop("_chunk", "_value", "_earlier"))

@@ -7,11 +7,14 @@ many tasks before stitching each group together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quire.operators.ordered import ordered_collect, ordered_concat
+from quire.functions.numeric import micros_between
+from quire.operators.medians import exact_medians
+from quire.operators.ordered import number_in_chunks, ordered_collect, ordered_concat
 from quire.operators.rows import distinct_by, latest_by
-from quire.sources.tables import read_table
+from quire.session import work_path
+from quire.sources.tables import materialize, read_table
 
 
 def event_type_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +126,6 @@ def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_missing`` their count. Consecutive replies are found with chunked
     numbering, so a very long session is not walked on one task.
     """
-    from quire.operators.ordered import number_in_chunks
     replies = distinct_replies(spark, tables_dir).select("session_id", "seq").distinct()
     nxt = number_in_chunks(replies, ["session_id"], ["seq"], F.shiftright("seq", 12), name="_i",
                            next_cols=["seq"])
@@ -138,3 +140,77 @@ FROM (SELECT session_id, seq, lead(seq) OVER (PARTITION BY session_id ORDER BY s
       FROM (SELECT DISTINCT session_id, seq FROM replies))
 WHERE next_seq > seq + 1
 """
+
+
+def script_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct prompts of all scripts, with the ``last_step`` of their script, which takes no answer."""
+    steps = read_table(spark, tables_dir, "scripts").select("script_id", "step", "prompt").distinct()
+    return steps.join(steps.groupBy("script_id").agg(F.max("step").alias("last_step")), "script_id")
+
+
+def script_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every prompt, the sessions that were asked it, those that answered, and their median wait.
+
+    Sessions are counted by how far they came, so that each prompt adds up a
+    few counts. A reply's wait runs from the reply before it.
+    """
+    steps = script_steps(spark, tables_dir)
+    ends = steps.select("script_id", "last_step").distinct()
+    replies = distinct_by(read_table(spark, tables_dir, "replies")
+                          .select("reply_id", "session_id", "script_id", "seq", "sent_at"), "reply_id")
+    reached = (replies.groupBy("session_id", "script_id").agg(F.count("*").alias("n_replies"))
+               .join(ends, "script_id").groupBy("script_id", F.least("n_replies", "last_step").cast("int").alias("step"))
+               .agg(F.count("*").alias("n_sessions")))
+    onward = Window.partitionBy("script_id").orderBy(F.desc("step"))
+    asked = F.coalesce(F.sum("n_sessions").over(onward), F.lit(0))
+    numbered = number_in_chunks(replies, ["session_id"], ["seq", "reply_id"], F.shiftright("seq", 12), "step",
+                                next_cols=["sent_at"])
+    waits = (numbered.where("has_next").join(ends, "script_id").where("step < last_step")
+             .select("script_id", F.col("step").cast("int").alias("step"), micros_between("sent_at", "next_sent_at").alias("wait")))
+    medians = exact_medians(materialize(waits, work_path(spark, "reply-waits")), ["script_id", "step"], "wait", "median")
+    return (steps.join(reached, ["script_id", "step"], "left").withColumn("n_asked", asked)
+            .withColumn("n_answered", F.coalesce(F.lag("n_asked").over(onward), F.lit(0)))
+            .join(medians, ["script_id", "step"], "left")
+            .select("script_id", "step", "prompt", "n_asked", "n_answered",
+                    (F.col("median") / 1_000_000).alias("median_wait_seconds")))
+
+
+NUMBERED_REPLIES_SQL = """
+(SELECT *, row_number() OVER w - 1 AS i, lag(sent_at) OVER w AS before
+ FROM (SELECT DISTINCT reply_id, session_id, script_id, seq, reply, sent_at FROM replies)
+ WINDOW w AS (PARTITION BY session_id ORDER BY seq, reply_id))
+"""
+
+SCRIPT_DROPOFF_SQL = f"""
+WITH s AS (SELECT *, max(step) OVER (PARTITION BY script_id) AS last FROM (SELECT DISTINCT * FROM scripts)),
+r AS {NUMBERED_REPLIES_SQL},
+n AS (SELECT session_id, script_id, count(*) AS n FROM r GROUP BY ALL)
+SELECT s.script_id, s.step, s.prompt,
+  (SELECT count(*) FROM n WHERE n.script_id = s.script_id AND n.n >= s.step) AS n_asked,
+  (SELECT count(*) FROM n WHERE n.script_id = s.script_id AND n.n > s.step AND s.step < s.last) AS n_answered,
+  (SELECT median(epoch_us(sent_at) - epoch_us(before)) FROM r
+   WHERE r.script_id = s.script_id AND r.i = s.step AND s.step BETWEEN 1 AND s.last - 1) / 1000000.0 AS median_wait_seconds
+FROM s
+"""
+
+
+def prompt_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The different answers to every prompt, the sessions that gave each, and their share of all who answered."""
+    numbered = number_in_chunks(distinct_replies(spark, tables_dir), ["session_id"], ["seq", "reply_id"],
+                                F.shiftright("seq", 12), "place")
+    answers = (numbered.select("script_id", (F.col("place") - 1).cast("int").alias("step"), "reply")
+               .groupBy("script_id", "step", "reply").agg(F.count("*").alias("n_sessions")))
+    totals = answers.groupBy("script_id", "step").agg(F.sum("n_sessions").alias("n_answered"))
+    return (script_steps(spark, tables_dir).where("step < last_step").join(totals, ["script_id", "step"])
+            .join(answers, ["script_id", "step"])
+            .select("script_id", "step", "prompt", "reply", "n_sessions",
+                    (F.col("n_sessions") / F.col("n_answered")).alias("share")))
+
+
+PROMPT_ANSWERS_SQL = f"""
+WITH s AS (SELECT *, max(step) OVER (PARTITION BY script_id) AS last FROM (SELECT DISTINCT * FROM scripts))
+SELECT s.script_id, s.step, s.prompt, r.reply, count(*) AS n_sessions,
+  count(*) / sum(count(*)) OVER (PARTITION BY s.script_id, s.step) AS share
+FROM s JOIN {NUMBERED_REPLIES_SQL} r ON r.script_id = s.script_id AND r.i = s.step AND s.step < s.last
+GROUP BY s.script_id, s.step, s.prompt, r.reply
+"""

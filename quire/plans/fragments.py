@@ -17,13 +17,15 @@ from quire.functions.binary import (byte_suffix, decode_utf8, encode_utf8, hex_u
                                     is_valid_utf8, overwrite_prefix)
 from quire.functions.numeric import seconds_between
 from quire.functions.text import char_prefix, replace_literal, split_lines, split_words
-from quire.operators.ordered import following_min, reset_running_sums
+from quire.operators.ordered import following_min, ordered_collect, reset_running_sums
 from quire.operators.quarantine import store_rejected
-from quire.operators.replay import hour_chunk, replay_final, replay_versions, write_problem
+from quire.operators.replay import (hour_chunk, live_writes, replay_final, replay_runs, replay_versions,
+                                    write_problem)
 from quire.operators.rows import distinct_by
+from quire.operators.words import word_positions
 from quire.session import work_path
 from quire.sources.binary import write_raw_files
-from quire.sources.tables import read_table
+from quire.sources.tables import materialize, read_table
 from quire.sources.text import rewrite_dataset, snapshot_then_append
 
 REPLACE, APPEND = "w", "a"
@@ -147,6 +149,48 @@ FROM r GROUP BY file_name
 """
 
 
+def compacted_writes(frags: DataFrame, *cols: Column | str) -> DataFrame:
+    """The distinct valid writes that still shape their file, with ``cols``.
+
+    The cut is made first: most repeated deliveries and all overwritten bodies
+    are gone before whole rows are compared.
+    """
+    cols = cols or ("frag_id", "file_name", "mode", "body", "written_at", "landed_at")
+    applicable = F.col("mode").isin(REPLACE, APPEND) & F.col("body").isNotNull()
+    return distinct_writes(live_writes(frags.where(applicable), "file_name", "mode", WRITE_ORDER, REPLACE).select(*cols))
+
+
+def write_log_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The write log without the writes that no longer shape a file, stored as a log of the same form."""
+    return materialize(compacted_writes(fragments(spark, tables_dir)), work_path(spark, "compacted-log"))
+
+
+COMPACTED_WRITES_SQL = f"""
+SELECT frag_id, file_name, mode, body, written_at, landed_at FROM {VALID_WRITES_SQL} w
+QUALIFY coalesce((written_at, frag_id) >= max(CASE WHEN mode = 'w' THEN (written_at, frag_id) END)
+  OVER (PARTITION BY file_name), true)
+"""
+
+
+def file_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each word stands in the replayed files: ``positions`` per word and file, stored in order of words.
+
+    No file is put together for it: words are numbered through hourly runs of
+    its writes, and a word that several runs share is joined from their edges.
+    A search for a word reads only the parts of the stored index that it falls into.
+    """
+    writes = compacted_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "body", "written_at")
+    runs = materialize(replay_runs(writes, "file_name", "mode", "body", WRITE_ORDER, REPLACE, "written_at",
+                                   chunk=hour_chunk("written_at")).select("file_name", F.col("_c").alias("hour"),
+                                                                          F.col("_b").alias("body")),
+                       work_path(spark, "write-runs"))
+    words = word_positions(runs, "file_name", "hour", "body")
+    index = ordered_collect(words, ["word", "file_name"], ["position"], "position",
+                            chunk=F.shiftright("position", 16), name="positions")
+    by_word = index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    return materialize(by_word, work_path(spark, "word-index"))
+
+
 def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content of every file right after each valid write, as numbered versions."""
     writes = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "body", "written_at")
@@ -382,6 +426,15 @@ FROM (SELECT frag_id, list_filter(regexp_split_to_array(body, '{_WS}'), lambda x
 """
 
 
+FILE_WORD_INDEX_SQL = f"""
+SELECT word, file_name, list(position ORDER BY position) AS positions
+FROM (SELECT file_name, CAST(generate_subscripts(a, 1) - 1 AS BIGINT) AS position, unnest(a) AS word
+      FROM (SELECT file_name, list_filter(regexp_split_to_array(content, '{_WS}'), lambda x: x <> '') AS a
+            FROM ({FILE_CONTENTS_SQL})))
+GROUP BY word, file_name
+"""
+
+
 CUTOFF = "2026-04-01 00:00:00"
 
 

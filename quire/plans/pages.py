@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quire.operators.ordered import number_in_chunks, sequential_index, take_ordered
+from quire.operators.ordered import carry_forward, following_min, number_in_chunks, sequential_index, take_ordered
+from quire.operators.replay import hour_chunk
 from quire.operators.rows import latest_by
 from quire.operators.udf import apply_functions
 from quire.session import work_path
@@ -118,3 +119,65 @@ SELECT fetch_id, CAST((row_number() OVER w - 1) // 100 AS BIGINT) AS page_no,
   CAST((row_number() OVER w - 1) % 100 AS INTEGER) AS slot
 FROM page_fetches WINDOW w AS (ORDER BY fetched_at, fetch_id)
 """
+
+
+def page_serve_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A body for every fetch: its own if it brought one, else the latest one stored before it for the URL.
+
+    Only ids are carried forward in time. Bodies move only for fetches that
+    brought none themselves.
+    """
+    rows = fetches(spark, tables_dir).withColumn(
+        "brings", F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False)))
+    own = rows.where("brings").select("fetch_id", "url", "fetched_at", F.col("fetch_id").alias("source_id"),
+                                      F.col("fetched_at").alias("source_fetched_at"), "html")
+    body = F.when(F.col("brings"), F.struct(F.col("fetch_id").alias("id"), F.col("fetched_at").alias("at")))
+    carried = carry_forward(rows.select("fetch_id", "url", "fetched_at", "brings"), ["url"], FETCH_ORDER, body,
+                            hour_chunk("fetched_at"), "source")
+    stored = own.select("source_id", "html")
+    served = (carried.where("NOT brings")
+              .select("fetch_id", "url", "fetched_at", F.col("source.id").alias("source_id"),
+                      F.col("source.at").alias("source_fetched_at"))
+              .join(stored, "source_id", "left").select(*own.columns))
+    return own.unionByName(served)
+
+
+SERVED_PAGES_SQL = """
+WITH f AS (
+  SELECT *, max(CASE WHEN status = 200 AND html IS NOT NULL THEN (fetched_at, fetch_id) END) OVER (
+      PARTITION BY url ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING) AS source
+  FROM page_fetches)
+SELECT f.fetch_id, f.url, f.fetched_at, s.fetch_id AS source_id, s.fetched_at AS source_fetched_at, s.html
+FROM f LEFT JOIN page_fetches s ON s.fetch_id = f.source[2]
+"""
+
+
+def page_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longest run of failed fetches of a URL, from its first failure to the success after it.
+
+    A fetch succeeds with status 200 or 304. Failures between the same two
+    successes share the success before them, so runs are plain groups.
+    """
+    rows = fetches(spark, tables_dir).select("fetch_id", "url", "fetched_at", "status")
+    succeeded, hour = F.coalesce(F.col("status").isin(200, 304), F.lit(False)), hour_chunk("fetched_at")
+    after = carry_forward(rows, ["url"], FETCH_ORDER, F.when(succeeded, F.col("fetch_id")), hour, "last_success")
+    between = following_min(after.withColumn("success_at", F.when(succeeded, F.col("fetched_at"))), ["url"],
+                            FETCH_ORDER, "success_at", hour, "recovered_at")
+    runs = between.where(~succeeded).groupBy("url", "last_success").agg(
+        F.min(F.struct("fetched_at", "fetch_id")).alias("first"), F.max("fetched_at").alias("last_failed_at"),
+        F.count("*").alias("n_failed"), F.min("recovered_at").alias("recovered_at"))
+    return runs.select("url", F.col("first.fetch_id").alias("first_fetch_id"),
+                       F.col("first.fetched_at").alias("first_failed_at"), "last_failed_at", "n_failed", "recovered_at")
+
+
+PAGE_OUTAGES_SQL = """
+WITH f AS (
+  SELECT *, coalesce(status IN (200, 304), false) AS ok,
+    count(*) FILTER (WHERE coalesce(status IN (200, 304), false)) OVER w AS successes,
+    min(CASE WHEN status IN (200, 304) THEN fetched_at END) OVER (
+      PARTITION BY url ORDER BY fetched_at, fetch_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_success
+  FROM page_fetches WINDOW w AS (PARTITION BY url ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING))
+SELECT url, arg_min(fetch_id, (fetched_at, fetch_id)) AS first_fetch_id, min(fetched_at) AS first_failed_at,
+  max(fetched_at) AS last_failed_at, count(*) AS n_failed, min(next_success) AS recovered_at
+FROM f WHERE NOT ok GROUP BY url, successes
+"""

@@ -94,6 +94,12 @@ CASES = [
     (dictionaries.dictionary_stats, dictionaries.DICTIONARY_STATS_SQL),
     (dictionaries.dictionary_changes, dictionaries.DICTIONARY_CHANGES_SQL),
     (names.name_frequencies, names.NAME_FREQUENCIES_SQL),
+    (fragments.write_log_compact, fragments.COMPACTED_WRITES_SQL),
+    (fragments.file_word_index, fragments.FILE_WORD_INDEX_SQL),
+    (pages.page_serve_stored, pages.SERVED_PAGES_SQL),
+    (pages.page_outages, pages.PAGE_OUTAGES_SQL),
+    (activity.script_dropoff, activity.SCRIPT_DROPOFF_SQL),
+    (activity.prompt_answers, activity.PROMPT_ANSWERS_SQL),
 ]
 
 
@@ -299,3 +305,49 @@ def test_kwargs_key_variants_against_brute_force(spark, tmp_path):
     assert got == want
     assert got["drink"] == (5, 3, "Drink", 1) and got["sex"] == (2, 2, "Sex", 0)
     assert_matches(calls.kwargs_key_variants(spark, str(tmp_path)), calls.KWARGS_KEY_VARIANTS_SQL, str(tmp_path))
+
+
+def stored_table(spark, folder, name, schema, rows):
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+WRITE_LOG = "frag_id long, file_name string, mode string, body string, written_at timestamp_ntz, landed_at timestamp_ntz"
+
+
+def test_compacted_log_replays_alike_also_with_late_writes(spark, scratch_dir):
+    # Made-up writes: one file replaced twice, one never, one write delivered twice, and two that cannot be applied.
+    day = [datetime(2026, 1, d) for d in range(1, 9)]
+    rows = [(1, "a", "w", "old", day[1], day[1]), (2, "a", "a", "er", day[2], day[2]), (3, "a", "w", "new", day[3], day[3]),
+            (4, "a", "a", "er", day[3], day[4]), (4, "a", "a", "er", day[3], day[4]), (5, "b", "a", "x", day[1], day[1]),
+            (6, "b", "a", "", day[2], day[2]), (7, "b", "W", "no", day[3], day[3]), (8, "c", "w", None, day[3], day[3])]
+    log = spark.createDataFrame(rows, WRITE_LOG)
+    compacted = fragments.compacted_writes(log)
+    assert sorted(row.frag_id for row in compacted.collect()) == [3, 4, 5, 6]
+    assert compacted.exceptAll(fragments.compacted_writes(compacted)).isEmpty()
+    late = spark.createDataFrame([(9, "a", "a", "lost", day[2], day[7]), (10, "b", "w", "start ", day[0], day[7])], WRITE_LOG)
+
+    def contents(writes):
+        return {row.file_name: row.content for row in fragments.file_contents(writes.unionByName(late)).collect()}
+
+    assert contents(log) == contents(compacted) == {"a": "newer", "b": "start x"}
+
+
+def test_fetches_are_served_from_earlier_bodies_only(spark, scratch_dir):
+    # Made-up fetches of two pages, hours apart, that fail before and after bodies came.
+    hour = [datetime(2026, 3, 1, h) for h in range(8)]
+    rows = [(1, "u", hour[0], 500, None), (2, "u", hour[1], 200, "one"), (3, "u", hour[1], 304, None),
+            (4, "u", hour[5], 200, None), (5, "u", hour[6], 200, ""), (6, "u", hour[7], None, "no"), (7, "U", hour[7], 404, "x")]
+    stored_table(spark, scratch_dir, "page_fetches",
+                 "fetch_id long, url string, fetched_at timestamp_ntz, status int, html string", rows)
+    served = {row.fetch_id: (row.source_id, row.html) for row in pages.page_serve_stored(spark, scratch_dir).collect()}
+    assert served == {1: (None, None), 2: (2, "one"), 3: (2, "one"), 4: (2, "one"), 5: (5, ""), 6: (5, ""), 7: (None, None)}
+    outages = {row.first_fetch_id: (row.n_failed, row.recovered_at) for row in pages.page_outages(spark, scratch_dir).collect()}
+    assert outages == {1: (1, hour[1]), 6: (1, None), 7: (1, None)}
+
+
+def test_answered_sessions_are_those_asked_the_next_prompt(spark, data_root):
+    for tables in table_sets(data_root):
+        rows = {(row.script_id, row.step): row for row in activity.script_dropoff(spark, tables).collect()}
+        for (script_id, step), row in rows.items():
+            following = rows.get((script_id, step + 1))
+            assert row.n_answered == (following.n_asked if following else 0)
