@@ -51,20 +51,26 @@ def _fold_tail(items: Column, is_replace: str, text: str) -> Column:
     return F.array_join(F.transform(live, lambda x: x[text]), "")
 
 
-def live_writes(writes: DataFrame, file: str, mode: str, order: Sequence[str], replace: str) -> DataFrame:
-    """The writes that still shape each file: its last replace and all after it, or all if none replaces.
+def mark_live(writes: DataFrame, file: str, mode: str, order: Sequence[str], replace: str, name: str) -> DataFrame:
+    """Add ``name``: whether a write still shapes its file.
 
-    Replaying them gives the same contents as replaying ``writes``, also after
-    the same further writes are added to both, however late. Each task reduces
-    its rows to one cut per file before the shuffle. Repeated deliveries may be
-    dropped before or after.
+    These are the file's last replace and all after it, or all if none
+    replaces. Each task reduces its rows to one cut per file before the shuffle.
     """
     key = F.struct(*[F.col(c) for c in order])
     cuts = writes.groupBy(file).agg(F.max(F.when(F.col(mode) == replace, key)).alias("_cut"))
-    return join_carry(writes, cuts, [file]).where(F.col("_cut").isNull() | (key >= F.col("_cut"))).drop("_cut")
+    return (join_carry(writes, cuts, [file])
+            .withColumn(name, F.col("_cut").isNull() | (key >= F.col("_cut"))).drop("_cut"))
+
 
+def live_writes(writes: DataFrame, file: str, mode: str, order: Sequence[str], replace: str) -> DataFrame:
+    """The writes that still shape each file.
 
-RUN_COLUMNS = ("_c", "_r", "_b", "_n", "_last")
+    Replaying them gives the same contents as replaying ``writes``, also after
+    the same further writes are added to both, however late. Repeated
+    deliveries may be dropped before or after.
+    """
+    return mark_live(writes, file, mode, order, replace, "_live").where("_live").drop("_live")
 
 
 def replay_runs(writes: DataFrame, file: str, mode: str, body: str,

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.rows import latest_by
 from quire.operators.quarantine import store_rejected
-from quire.operators.replay import fold_runs, hour_chunk, replay_runs, write_problem
+from quire.operators.replay import hour_chunk, mark_live, replay_final, write_problem
 from quire.plans.dictionaries import final_entries
 from quire.plans.students import clean_sex
 from quire.session import work_path
@@ -23,7 +22,7 @@ from quire.sources import files
 from quire.sources.tables import read_table, table_path
 from quire.streaming.dialogue import scripted_dialogue
 from quire.streaming.ingest import feed, ingest_once
-from quire.streaming.merge import VersionedTable, upsert_stream
+from quire.streaming.merge import BATCH, of_latest_batch, read_batches, run_batches, upsert_stream, write_batch
 
 
 def _schema(spark: SparkSession, folder: str, pattern: str):
@@ -83,15 +82,13 @@ def fragment_ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                           max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge streamed assignments into stored dictionaries by (dict_id, k).
 
     An assignment replaces the stored one only when its ``seq`` is greater.
     """
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select("dict_id", "k", "v", "seq")
-    table = VersionedTable(spark, f"{root}/table", stream.schema, keys=["dict_id", "k"], buckets=buckets)
-    return upsert_stream(stream, table, f"{root}/checkpoint",
-                         lambda base, batch: final_entries(base.unionByName(batch)))
+    return upsert_stream(stream, f"{root}/table", f"{root}/checkpoint", final_entries)
 
 
 def dictionary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +97,7 @@ def dictionary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                        max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge streamed student entries into a stored table by ``student_id``.
 
     Only a newer entry replaces the stored one, so a late older entry changes
@@ -109,15 +106,9 @@ def student_upsert_from(spark: SparkSession, folder: str, pattern: str, root: st
     """
     stream = _stream(spark, folder, pattern, max_files_per_trigger).select(
         "student_id", "name", F.col("sex").alias("raw_sex"), "entered_at")
-    table_schema = stream.schema
-    table = VersionedTable(spark, f"{root}/table", table_schema, keys=["student_id"], buckets=buckets)
-
-    def combine(base: DataFrame, batch: DataFrame) -> DataFrame:
-        both = base.unionByName(batch)
-        return latest_by(both, ["student_id"], ["entered_at", "name", "raw_sex"],
-                         ["name", "raw_sex", "entered_at"])
-
-    stored = upsert_stream(stream, table, f"{root}/checkpoint", combine)
+    stored = upsert_stream(
+        stream, f"{root}/table", f"{root}/checkpoint",
+        lambda rows: latest_by(rows, ["student_id"], ["entered_at", "name", "raw_sex"], ["name", "raw_sex", "entered_at"]))
     return stored.select("student_id", "name", clean_sex("raw_sex").alias("sex"), "entered_at")
 
 
@@ -127,105 +118,31 @@ def student_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_contents_upsert_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                              max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
-    """Keep a stored table of file contents current as fragment files arrive.
-
-    Each batch appends its new valid writes (deduplicated against earlier
-    batches) to an append-only write log, partitioned by the month written and
-    then by batch; invalid writes go to a quarantine folder per batch. A
-    batch reads only the log months it writes to: copies of a write share its
-    month, and so do all writes of the hour runs it changes. The replay is kept as stored run
-    summaries, one per (file, hour): a batch recomputes only the runs its
-    writes land in (so a late write lands by ``written_at``), then refolds only
-    the files it touched; other files' rows are carried over.
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the contents of files current as fragment files arrive.
+
+    Each batch stores its own valid writes, without the text of those that a
+    later write of the batch replaces, and sets the invalid ones aside. Files are
+    replayed from all batches when they are read. A late write thus takes its
+    place by ``written_at``, and a write that several batches bring counts once.
     """
-    stream = _stream(spark, folder, pattern, max_files_per_trigger)
-    log_root = f"{root}/log"
-    contents_schema = "file_name string, content string, n_writes bigint, last_written_at timestamp_ntz"
-    runs_schema = "file_name string, _c timestamp_ntz, _r boolean, _b string, _n bigint, _last timestamp_ntz"
-    table = VersionedTable(spark, f"{root}/table", StructType.fromDDL(contents_schema), keys=["file_name"],
-                           buckets=buckets)
-    runs_table = VersionedTable(spark, f"{root}/runs", StructType.fromDDL(runs_schema), keys=["file_name"],
-                                buckets=buckets)
-    log_cols = ["frag_id", "file_name", "mode", "body", "written_at"]
+    stream = _stream(spark, folder, pattern, max_files_per_trigger).select(
+        "frag_id", "file_name", "mode", "body", "written_at")
+    order = ("written_at", "frag_id")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         problem = write_problem("mode", "body", "w", "a")
-        rejected = (batch.where(problem.isNotNull())
-                    .select("frag_id", "file_name", "mode", problem.alias("why"))
-                    .dropDuplicates(["frag_id"]))
-        store_rejected(rejected, f"{root}/rejected/batch={batch_id:020d}", F.col("why"))
-        valid = batch.where(problem.isNull())
-        # The calendar months this batch writes to: bounded by the time span
-        # of the log, not by its size, so gathering them on the driver is safe.
-        months = [r[0] for r in valid.select(_month_of()).distinct().collect()]
-        if not months:
-            return
-        # Copies of a write share its month, so earlier copies and the runs a
-        # batch touches are all found in those months' partitions of the log.
-        earlier = _log_months_before(spark, log_root, batch_id, months, log_cols)
-        new = (valid.select(*log_cols).dropDuplicates(["frag_id"])
-               .join(earlier.select("frag_id"), "frag_id", "left_anti")
-               .withColumn(_MONTH, _month_of()).withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
-        # Dynamic overwrite replaces only this batch's (month, batch) folders,
-        # so a replayed batch rewrites its own log and nothing else.
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_MONTH, _BATCH).parquet(log_root))
-        mine = [f"{log_root}/{_MONTH}={m}/{_BATCH}={batch_id}" for m in months]
-        new = (_read_log(spark, [p for p in mine if files.exists(spark, p)], log_cols)
-               .withColumn("_c", hour_chunk("written_at")))
-        touched_runs = new.select("file_name", "_c").distinct()
-        touched_files = new.select("file_name").distinct()
-        log = earlier.unionByName(new.drop("_c")).withColumn("_c", hour_chunk("written_at"))
-        recomputed = replay_runs(log.join(touched_runs, ["file_name", "_c"], "left_semi"), "file_name", "mode",
-                                 "body", ("written_at", "frag_id"), "w", "written_at", chunk=F.col("_c"))
-        runs_table.merge(batch_id, lambda base: base.join(touched_runs, ["file_name", "_c"], "left_anti")
-                         .unionByName(recomputed), touched_files)
-        runs = runs_table.read(touched=touched_files).join(touched_files, "file_name", "left_semi")
-        table.merge(batch_id, lambda base: base.join(touched_files, "file_name", "left_anti")
-                    .unionByName(fold_runs(runs, "file_name")), touched_files)
-
-    query = (stream.writeStream.foreachBatch(each)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read()
-
-
-_MONTH = "written_month"
-_BATCH = "batch"
-_LOG_SCHEMA = "frag_id bigint, file_name string, mode string, body string, written_at timestamp_ntz"
-
-
-def _month_of() -> Column:
-    """The first day of the month of ``written_at``: the log's partition value."""
-    return F.trunc(F.to_date("written_at"), "month").alias(_MONTH)
-
-
-def _read_log(spark: SparkSession, paths: list[str], cols: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], _LOG_SCHEMA).select(*cols)
-    return spark.read.schema(_LOG_SCHEMA).parquet(*paths).select(*cols)
-
-
-def _log_months_before(spark: SparkSession, log_root: str, batch_id: int, months: list,
-                       cols: list[str]) -> DataFrame:
-    """The write log committed by batches before ``batch_id``, in the given months only.
-
-    The log is partitioned by month written, then by batch, so a batch lists
-    only the months it writes to, however many batches came before. Months
-    rather than days keep the file count per batch low while late writes still
-    touch only the latest few partitions. Every batch below ``batch_id`` has
-    finished: the stream starts a batch only after the previous one returned,
-    and a failed batch is rerun under its own id, replacing its folders.
-    """
-    paths = []
-    for month in months:
-        folder = f"{log_root}/{_MONTH}={month}"
-        for name in files.list_names(spark, folder):
-            if name.startswith(f"{_BATCH}=") and int(name[len(_BATCH) + 1:]) < batch_id:
-                paths.append(f"{folder}/{name}")
-    return _read_log(spark, paths, cols)
+        rejected = batch.where(problem.isNotNull()).select("frag_id", "file_name", "mode", problem.alias("why"))
+        store_rejected(rejected.distinct(), f"{root}/rejected/{BATCH}={batch_id}", F.col("why"))
+        marked = mark_live(batch.where(problem.isNull()), "file_name", "mode", order, "w", "live")
+        write_batch(marked.withColumn("body", F.when(F.col("live"), F.col("body")).otherwise("")).drop("live").distinct(),
+                    f"{root}/log", batch_id)
+
+    run_batches(stream, each, f"{root}/checkpoint")
+    log = read_batches(spark, f"{root}/log", stream.schema)
+    # A copy without text was replaced in its batch, and so is the write as a whole.
+    writes = log.groupBy("frag_id", "file_name", "mode", "written_at").agg(F.max("body").alias("body"))
+    return replay_final(writes, "file_name", "mode", "body", order, "w", "written_at", chunk=hour_chunk("written_at"))
 
 
 def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,15 +150,8 @@ def file_contents_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                        work_path(spark, "file-contents-upsert"), file_contents_upsert_from)
 
 
-def _merge_by_key(stream: DataFrame, key: str, root: str, buckets: int) -> DataFrame:
-    table = VersionedTable(stream.sparkSession, f"{root}/table", stream.schema, keys=[key], buckets=buckets)
-    return upsert_stream(stream, table, f"{root}/checkpoint",
-                         lambda base, batch: base.join(batch.select(key).distinct(), key, "left_anti")
-                         .unionByName(batch), output_mode="update")
-
-
 def dialogue_replay_from(spark: SparkSession, folder: str, pattern: str, scripts: DataFrame, root: str,
-                         max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Drive each session through its script as replies stream in.
 
     The scripts are a static table, gathered to one prompt list per script and
@@ -254,7 +164,7 @@ def dialogue_replay_from(spark: SparkSession, folder: str, pattern: str, scripts
     joined = replies.join(prompt_lists, "script_id")
     answers = scripted_dialogue(joined, "session_id", ["seq", "reply_id"], "reply", "prompts",
                                 "seq", distinct_id="reply_id")
-    return _merge_by_key(answers, "session_id", root, buckets)
+    return upsert_stream(answers, f"{root}/table", f"{root}/checkpoint", of_latest_batch(["session_id"]), "update")
 
 
 def dialogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +177,7 @@ CONVERSATION_SCRIPT = ["q1", "q2", "q3", "END"]
 
 
 def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, root: str,
-                               max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Drive every conversation through the fixed four-step script as turns stream in.
 
     Turns are taken in turn order, ties by role then text (nulls last); every
@@ -276,7 +186,8 @@ def conversation_dialogue_from(spark: SparkSession, folder: str, pattern: str, r
     conv = _stream(spark, folder, pattern, max_files_per_trigger).withColumn(
         "prompts", F.array(*[F.lit(p) for p in CONVERSATION_SCRIPT]))
     answers = scripted_dialogue(conv, "conv_id", ["turn", "role", "text"], "text", "prompts", "turn")
-    return _merge_by_key(answers, "conv_id", root, buckets).select("conv_id", "turn", "text", "asked", "emitted")
+    stored = upsert_stream(answers, f"{root}/table", f"{root}/checkpoint", of_latest_batch(["conv_id"]), "update")
+    return stored.select("conv_id", "turn", "text", "asked", "emitted")
 
 
 def conversation_dialogue(spark: SparkSession, tables_dir: str) -> DataFrame:

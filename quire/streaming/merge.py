@@ -1,187 +1,62 @@
-"""Stored tables kept current by micro-batches, without a table format.
-
-A ``VersionedTable`` is a folder of immutable versions, ``v=<batch id>``.
-Batch ``b`` reads the newest committed version below ``b``, merges its
-updates and writes version ``b``. A replayed batch (after a failure,
-Structured Streaming runs the same batch id again) therefore rebuilds the
-same version from the same base: merges are idempotent, and readers never
-see a half-written one.
-
-A table without keys is rewritten whole by every merge; its version counts
-once Spark's job commit wrote its ``_SUCCESS`` marker.
-
-A table with ``keys`` is stored in ``buckets`` hash buckets of its key, so a
-merge rewrites only the buckets the batch's keys fall into. Choose the count
-so that a bucket is about a gigabyte at the table's expected size; it is fixed
-when the table is first written. Version ``b``
-holds ``bucket=<n>`` folders for the buckets it rewrote and a small
-``_manifest`` (one row per bucket: the version holding its current content),
-written last; the manifest's ``_SUCCESS`` commits the version. A batch that
-touches a few keys of a large table thus costs a few buckets, not the whole
-table, and untouched buckets are never copied. Buckets are written through a
-``rebalance`` on the bucket, so each normally becomes one file and AQE splits
-a hot one into several. With Delta Lake or Iceberg available, their ``MERGE
-INTO`` would do the same at file granularity.
+"""Stored tables kept current by micro-batches.
+
+A table is a folder with one plain Parquet folder per micro-batch. A batch
+writes only what it has to say about its own keys, however large the table is,
+and readers merge the batches by key. A batch that runs again after a failure
+replaces its own folder, so it changes nothing. Once a stream has ended, every
+batch is complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from quire.operators.ordered import join_carry
 from quire.sources import files
 
-_PREFIX = "v="
-_BUCKET = "bucket"
-_MANIFEST = "_manifest"
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 keys: Sequence[str] = (), buckets: int = 64):
-        if keys and buckets < 1:
-            raise ValueError("buckets must be positive")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:020d}"
-
-    def _marker(self, version: int) -> str:
-        if self.keys:
-            return f"{self._path(version)}/{_MANIFEST}/_SUCCESS"
-        return f"{self._path(version)}/_SUCCESS"
-
-    def _versions(self) -> list[int]:
-        names = files.list_names(self.spark, self.root)
-        return sorted(int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX))
-
-    def bucket_of(self) -> Column:
-        """The bucket of a row, from its key columns; null keys hash like values."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def committed(self) -> list[int]:
-        return [v for v in self._versions() if files.exists(self.spark, self._marker(v))]
-
-    def newest(self, before: int | None = None) -> int | None:
-        """The newest committed version below ``before``; checks from the top down."""
-        for version in reversed(self._versions()):
-            if before is not None and version >= before:
-                continue
-            if files.exists(self.spark, self._marker(version)):
-                return version
-        return None
-
-    def _manifest(self, version: int | None) -> dict[int, int]:
-        """Bucket to the version holding it; at most ``buckets`` entries.
-
-        The manifest also records the bucket count the table was written with.
-        It wins over the count asked for, since keys can only be found in the
-        buckets they were written to.
-        """
-        if version is None:
-            return {}
-        rows = self.spark.read.parquet(f"{self._path(version)}/{_MANIFEST}").collect()
-        if rows:
-            self.buckets = int(rows[0]["buckets"])
-        return {int(r[_BUCKET]): int(r["version"]) for r in rows}
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _bucket_paths(self, manifest: dict[int, int], wanted: set[int] | None = None) -> list[str]:
-        return [f"{self._path(v)}/{_BUCKET}={b}" for b, v in sorted(manifest.items())
-                if wanted is None or b in wanted]
-
-    def _buckets_hit(self, touched: DataFrame) -> set[int]:
-        """The buckets holding any key of ``touched``: a bounded set of small ints."""
-        return {int(r[0]) for r in touched.select(self.bucket_of()).distinct().collect()}
-
-    def read(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
-        """The newest committed version (below ``before`` if given); empty if none.
-
-        For a keyed table, ``touched`` (rows holding the key columns) limits
-        the read to the buckets those keys fall into; the caller still
-        filters to the exact keys it wants.
-        """
-        version = self.newest(before)
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        if not self.keys:
-            return self.spark.read.schema(self.schema).parquet(self._path(version))
-        manifest = self._manifest(version)
-        wanted = self._buckets_hit(touched) if touched is not None else None
-        return self._read_paths(self._bucket_paths(manifest, wanted))
-
-    def merge(self, batch_id: int, combine: Callable[[DataFrame], DataFrame],
-              touched: DataFrame | None = None) -> None:
-        """Write version ``batch_id`` as ``combine(base)``, base being the version before it.
-
-        For a keyed table, ``touched`` holds the key columns of the rows the
-        batch changes. ``base`` is then only the buckets those keys fall into,
-        and ``combine`` must return the new content of exactly those buckets.
-        Without ``touched`` every bucket is rewritten.
-        """
-        out = self._path(batch_id)
-        previous = self.newest(before=batch_id)
-        if not self.keys:
-            base = self.read(before=batch_id)
-            combine(base).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(out)
-            return
-        manifest = self._manifest(previous)
-        if not manifest:
-            # Nothing stored yet: the base is empty whatever the batch touches,
-            # so the batch is not evaluated an extra time to find its buckets.
-            hit = set(range(self.buckets))
-        elif touched is not None:
-            hit = self._buckets_hit(touched)
-        else:
-            hit = set(range(self.buckets))
-        base = self._read_paths(self._bucket_paths(manifest, hit))
-        merged = combine(base).select(*self.schema.fieldNames())
-        (merged.withColumn(_BUCKET, self.bucket_of())
-         .hint("rebalance", _BUCKET)
-         .write.mode("overwrite").partitionBy(_BUCKET).parquet(out))
-        written = {int(n[len(_BUCKET) + 1:]) for n in files.list_names(self.spark, out)
-                   if n.startswith(f"{_BUCKET}=")}
-        if not written <= hit:
-            raise ValueError(f"merge of batch {batch_id} wrote buckets its keys do not touch: "
-                             f"{sorted(written - hit)[:10]}")
-        current = {b: v for b, v in manifest.items() if b not in hit}
-        current.update({b: batch_id for b in written})
-        rows = [(b, v, self.buckets) for b, v in sorted(current.items())]
-        (self.spark.createDataFrame(rows, f"{_BUCKET} int, version bigint, buckets int")
-         .coalesce(1).write.mode("overwrite").parquet(f"{out}/{_MANIFEST}"))
-
-
-def upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
-                  combine: Callable[[DataFrame, DataFrame], DataFrame],
+#: The column, and the name of the folders, that tell the batches apart.
+BATCH = "batch"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch, in place of those of an earlier attempt at it."""
+    rows.drop(BATCH).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches with the ``batch`` that they are from; none if nothing was stored yet."""
+    stored = StructType([*schema.fields, StructField(BATCH, LongType())])
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path)
+
+
+def run_batches(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append") -> None:
+    """Run ``each`` on every micro-batch until the available input is consumed."""
+    (stream.writeStream.foreachBatch(each).outputMode(output_mode).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def of_latest_batch(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merges batches that bring all rows of each of their keys: those of the key's latest batch stay."""
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
+        return join_carry(rows, latest, keys).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
+    return merge
+
+
+def upsert_stream(stream: DataFrame, path: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame],
                   output_mode: str = "append") -> DataFrame:
-    """Merge every micro-batch of ``stream`` into ``table`` and return its final state.
+    """Merge every micro-batch of ``stream`` into the table at ``path`` and return the table.
 
-    ``combine(base, batch)`` returns the new content of the table, or, for a
-    keyed table, of the buckets the batch's keys fall into (``base`` is then
-    those buckets only). Runs until the available input is consumed.
+    ``merge`` reduces rows, which have a ``batch``, to those that stay. It is
+    applied to each batch alone and to all of them when the table is read, so
+    its result must not depend on how rows are spread over batches.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read for its keys and its rows; persisting it runs the
-        # stream's plan (and any stateful operator in it) once per batch.
-        batch.persist()
-        try:
-            touched = batch.select(*table.keys) if table.keys else None
-            table.merge(batch_id, lambda base: combine(base, batch), touched)
-        finally:
-            batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read()
+    run_batches(stream, lambda batch, batch_id: write_batch(merge(batch.withColumn(BATCH, F.lit(batch_id))), path, batch_id),
+                checkpoint, output_mode)
+    return merge(read_batches(stream.sparkSession, path, stream.schema)).select(*stream.columns)

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from quire.streaming.dialogue import scripted_dialogue
 from quire.streaming.ingest import feed, ingest_once
-from quire.streaming.merge import VersionedTable, upsert_stream
+from quire.streaming.merge import of_latest_batch, read_batches, upsert_stream, write_batch
 
 SCHEMA = StructType([StructField("id", LongType()), StructField("v", StringType())])
 
@@ -43,64 +43,25 @@ def test_ingest_dedupes_across_batches(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (2, "b")]
 
 
-def test_versioned_table_replay_is_idempotent(spark, scratch_dir):
-    table = VersionedTable(spark, os.path.join(scratch_dir, "t"), SCHEMA)
-    batch = spark.createDataFrame([(1, "a")], SCHEMA)
-    table.merge(0, lambda base: base.unionByName(batch))
-    table.merge(1, lambda base: base.unionByName(batch))
-    table.merge(1, lambda base: base.unionByName(batch))  # the same batch run again
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (1, "a")]
-    assert table.committed() == [0, 1]
-
-
-def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "t")
-    table = VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=8)
-
-    def upsert(batch):
-        return lambda base: base.join(batch.select("id"), "id", "left_anti").unionByName(batch)
-
-    first = spark.createDataFrame([(i, f"a{i}") for i in range(40)] + [(None, "null key")], SCHEMA)
-    table.merge(0, upsert(first), first.select("id"))
-    second = spark.createDataFrame([(3, "b3"), (41, "b41")], SCHEMA)
-    table.merge(1, upsert(second), second.select("id"))
-    table.merge(1, upsert(second), second.select("id"))  # the same batch run again
-    want = {i: f"a{i}" for i in range(40)} | {3: "b3", 41: "b41", None: "null key"}
-    assert {r.id: r.v for r in table.read().collect()} == want
-    assert len(table.read().collect()) == len(want)
-    rewritten = [n for n in os.listdir(os.path.join(root, f"v={1:020d}")) if n.startswith("bucket=")]
-    assert 1 <= len(rewritten) <= 2
-    assert table.committed() == [0, 1]
-    only = table.read(touched=spark.createDataFrame([(3,)], "id bigint"))
-    assert (3, "b3") in {tuple(r) for r in only.collect()}
-    assert only.count() < len(want)
-
-
-def test_keyed_table_keeps_its_bucket_count_when_reopened(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "t")
-    first = spark.createDataFrame([(i, f"a{i}") for i in range(30)], SCHEMA)
-    VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=4).merge(0, lambda base: first, first.select("id"))
-    reopened = VersionedTable(spark, root, SCHEMA, keys=["id"], buckets=16)
-    second = spark.createDataFrame([(7, "b7")], SCHEMA)
-    reopened.merge(1, lambda base: base.join(second.select("id"), "id", "left_anti").unionByName(second),
-                   second.select("id"))
-    assert reopened.buckets == 4
-    got = {r.id: r.v for r in reopened.read().collect()}
-    assert got == {i: f"a{i}" for i in range(30)} | {7: "b7"}
-
-
-def test_keyed_merge_refuses_rows_outside_the_touched_buckets(spark, scratch_dir):
-    import pytest
-    table = VersionedTable(spark, os.path.join(scratch_dir, "t"), SCHEMA, keys=["id"], buckets=8)
-    first = spark.createDataFrame([(i, "a") for i in range(20)], SCHEMA)
-    table.merge(0, lambda base: first, first.select("id"))
-    touched = spark.createDataFrame([(3,)], "id bigint")
-    hit = table._buckets_hit(touched)
-    stray = first.where(~table.bucket_of().isin(list(hit)))
-    with pytest.raises(ValueError):
-        table.merge(1, lambda base: base.unionByName(stray), touched)
-    assert table.committed() == [0]
-    assert table.read().count() == 20
+def test_a_batch_run_again_changes_nothing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    merge = of_latest_batch(["id"])
+    assert read_batches(spark, path, SCHEMA).isEmpty()
+    write_batch(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], SCHEMA), path, 0)
+    for _ in range(2):
+        write_batch(spark.createDataFrame([(1, "e"), (None, "f")], SCHEMA), path, 1)
+        assert sorted(r.v for r in merge(read_batches(spark, path, SCHEMA)).collect()) == ["c", "e", "f"]
+
+
+def test_a_batch_stores_only_its_own_keys(spark, scratch_dir):
+    src, path = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "t")
+    os.makedirs(src)
+    drop_file(spark, src, "f1", [(i, "old") for i in range(500)])
+    drop_file(spark, src, "f2", [(7, "new")])
+    table = upsert_stream(feed(spark, src, SCHEMA, max_files_per_trigger=1), path, os.path.join(scratch_dir, "cp"),
+                          of_latest_batch(["id"]))
+    assert {r.id: r.v for r in table.collect()} == {i: "new" if i == 7 else "old" for i in range(500)}
+    assert {r.batch: r["count"] for r in read_batches(spark, path, SCHEMA).groupBy("batch").count().collect()} == {0: 500, 1: 1}
 
 
 def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
@@ -110,14 +71,12 @@ def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
                          StructField("seq", LongType())])
     drop_file(spark, src, "f1", [(1, "new", 5), (2, "x", 1)], schema)
     drop_file(spark, src, "f2", [(1, "old", 3), (2, "y", 2)], schema)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "t"), schema)
 
-    def newest(base, batch):
-        both = base.unionByName(batch)
-        best = both.groupBy("k").agg(F.max(F.struct("seq", "v")).alias("m"))
+    def newest(rows):
+        best = rows.groupBy("k").agg(F.max(F.struct("seq", "v")).alias("m"))
         return best.select("k", "m.v", "m.seq")
 
-    got = upsert_stream(feed(spark, src, schema, max_files_per_trigger=1), table,
+    got = upsert_stream(feed(spark, src, schema, max_files_per_trigger=1), os.path.join(scratch_dir, "t"),
                         os.path.join(scratch_dir, "cp"), newest)
     assert sorted(tuple(r) for r in got.collect()) == [(1, "new", 5), (2, "y", 2)]
 
@@ -130,10 +89,7 @@ DIALOGUE = StructType([StructField("key", LongType()), StructField("seq", LongTy
 def run_dialogue(spark, src, root):
     stream = feed(spark, src, DIALOGUE, max_files_per_trigger=1)
     answers = scripted_dialogue(stream, "key", ["seq", "rid"], "reply", "prompts", "seq", distinct_id="rid")
-    table = VersionedTable(spark, os.path.join(root, "t"), answers.schema)
-    return upsert_stream(answers, table, os.path.join(root, "cp"),
-                         lambda base, batch: base.join(batch.select("key").distinct(), "key", "left_anti")
-                         .unionByName(batch), output_mode="update")
+    return upsert_stream(answers, os.path.join(root, "t"), os.path.join(root, "cp"), of_latest_batch(["key"]), "update")
 
 
 def test_short_and_full_scripts(spark, scratch_dir):
