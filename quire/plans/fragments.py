@@ -25,8 +25,9 @@ from quire.operators.rows import distinct_by
 from quire.operators.words import word_positions
 from quire.session import work_path
 from quire.sources.binary import write_raw_files
+from quire.sources.published import publish, rewrite_dataset
 from quire.sources.tables import materialize, read_table
-from quire.sources.text import rewrite_dataset, snapshot_then_append
+from quire.sources.text import snapshot_then_append
 
 REPLACE, APPEND = "w", "a"
 WRITE_ORDER = ("written_at", "frag_id")
@@ -323,13 +324,13 @@ def file_patch_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite the leading bytes of every stored file with a patch, in place.
 
     The replayed files are stored as bytes; the patch is applied by
-    ``rewrite_dataset``, which stages the new files and swaps them in only when
-    complete, so a failure leaves the old files intact.
+    ``rewrite_dataset``, which puts the new files in force in one step once they
+    are complete, so a failure leaves the old ones intact.
     """
     patch = PATCH.encode("utf-8")
     root = work_path(spark, "file-patch")
     contents = file_contents(fragments(spark, tables_dir))
-    contents.select("file_name", encode_utf8("content").alias("data")).write.parquet(root)
+    publish(contents.select("file_name", encode_utf8("content").alias("data")), root)
     patched = rewrite_dataset(
         spark, root, lambda df: df.select("file_name", overwrite_prefix("data", patch).alias("data")))
     return patched.select("file_name", F.octet_length("data").cast("bigint").alias("n_bytes"),
@@ -348,11 +349,11 @@ def file_rewrite_replace(spark: SparkSession, tables_dir: str, old: str = "肉",
                          new: str = "菜") -> DataFrame:
     """Replace a literal text in every stored file and publish under the same names.
 
-    The rewrite is staged and swapped in only when complete; the number of
-    files never changes.
+    The rewritten files are put in force in one step once they are complete; the
+    number of files never changes.
     """
     root = work_path(spark, "file-rewrite")
-    file_contents(fragments(spark, tables_dir)).select("file_name", "content").write.parquet(root)
+    publish(file_contents(fragments(spark, tables_dir)).select("file_name", "content"), root)
     rewritten = rewrite_dataset(
         spark, root, lambda df: df.select("file_name", replace_literal("content", old, new).alias("content")))
     return rewritten.select("file_name", F.col("content").alias("body"))

@@ -23,18 +23,18 @@ _UNSAFE = re.compile(r"[\x00-\x1f\x7f\\:*?\"<>|%]")
 def safe_relative_path(name: str) -> str:
     """A relative path for a stored name: '/' separates folders, nothing escapes the root.
 
-    Control and reserved characters, '%' itself and the dots of '.' and '..'
-    are percent-encoded, and an empty segment becomes '%', so different names
-    never share a path and none points outside the target folder.
+    Control and reserved characters, '%' itself and a '.' or '_' that would hide
+    a file from Spark are percent-encoded, and an empty segment becomes '%'.
+    Folders end in '%2F', so that a file may have the name of a folder. Different
+    names thus never share a path, and none points outside the target folder.
     """
     def segment(part: str) -> str:
-        if part in (".", ".."):
-            return part.replace(".", "%2E")
-        return _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", part) or "%"
+        encoded = _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", part)
+        return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[:1] in (".", "_") else encoded or "%"
 
     if not name:
         raise ValueError("not a usable file name: ''")
-    return "/".join(map(segment, name.split("/")))
+    return "%2F/".join(map(segment, name.split("/")))
 
 
 def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Folder-level operations on the driver through Hadoop's FileSystem API.
 
-Only metadata calls (exists, list, rename) run on the driver; data always
-moves in Spark tasks. Paths may name any Hadoop file system.
+Only metadata calls and files of a few bytes are handled on the driver; data
+always moves in Spark tasks. Paths may name any Hadoop file system.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p)).rstrip("/")
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def replace_small(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: readers find the old text or the new one, never none."""
+    jvm, written = spark._jvm, f"{path}.{uuid.uuid4().hex}"
+    fs, new = _fs(spark, written)
+    stream = fs.create(new, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(_fs(spark, path)[1]), overwrite)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -46,11 +64,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def local_uri(path: str) -> str:
     """A URI that pyarrow's file systems accept for a Hadoop-style path."""
     if path.startswith("file:") and not path.startswith("file://"):

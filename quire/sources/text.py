@@ -1,19 +1,17 @@
 """Text datasets: scanning by line or by file, and writing safely.
 
 Spark's text writer ends every record with a newline and writes a null as a
-blank line, so the writers here refuse nulls. Overwrites are staged in a
-sibling folder and swapped in: a failed job leaves the old dataset intact, and
-a job that reads the dataset it would overwrite is refused.
+blank line, so the writers here refuse nulls. Overwrites are published in one
+step: a failed job leaves the old lines in force, and a job that reads the
+dataset it would overwrite is refused.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions import col
-from quire.sources import files
+from quire.sources.published import current_version, publish
 
 
 def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,12 +20,12 @@ def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark drops a byte-order mark at the start of each file. Text that may begin
     with one must be stored whole or as Parquet.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(current_version(spark, path)).withColumnRenamed("value", "line")
 
 
 def text_scan_whole(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty file with its whole content, terminators kept."""
-    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
+    return spark.read.text(current_version(spark, path), wholetext=True).withColumnRenamed("value", "body")
 
 
 def _refuse_nulls(c: Column | str, what: str) -> Column:
@@ -35,65 +33,21 @@ def _refuse_nulls(c: Column | str, what: str) -> Column:
     return F.when(v.isNull(), F.raise_error(F.lit(f"refusing to write a null {what}"))).otherwise(v)
 
 
-def _same_form(uri: str) -> str:
-    """Local file URIs come as 'file:/x' or 'file:///x'; compare them in one form."""
-    return "file:/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
-
-
-def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    target = _same_form(files.qualified(spark, path)) + "/"
-    return any(_same_form(f).startswith(target) for f in df.inputFiles())
-
-
-def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
-    """Publish ``staged`` under ``target``; the old folder is kept aside, not deleted.
-
-    Returns the folder holding the previous content (None if there was none).
-    On a failed second rename the old content is moved back. The swap assumes
-    a single writer; on object stores prefer versioned paths.
-    """
-    backup = None
-    if files.exists(spark, target):
-        backup = f"{target}.previous-{uuid.uuid4().hex[:12]}"
-        files.rename(spark, target, backup)
-    try:
-        files.rename(spark, staged, target)
-    except Exception:
-        if backup is not None:
-            files.rename(spark, backup, target)
-        raise
-    return backup
-
-
-def restore_previous(spark: SparkSession, target: str) -> None:
-    """Put the last content back under ``target`` if a swap stopped between its two renames."""
-    parent, _, name = target.rstrip("/").rpartition("/")
-    if files.exists(spark, target):
-        return
-    kept = [own for own in files.list_names(spark, parent) if own.startswith(f"{name}.previous-")]
-    if len(kept) == 1:
-        files.rename(spark, f"{parent}/{kept[0]}", target)
-
-
 def text_write_overwrite(df: DataFrame, column: Column | str, path: str) -> DataFrame:
     """Replace the text dataset at ``path`` with one line per value and read it back.
 
     Refused when ``df`` reads from ``path``. Nulls fail the job before anything
-    is published.
+    is published. Read the lines with ``text_scan_lines``.
     """
-    spark = df.sparkSession
-    if _reads_from(spark, df, path):
-        raise ValueError(f"refusing to overwrite {path}: the job reads from it")
-    staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
-    df.select(_refuse_nulls(column, "line").alias("value")).write.text(staged)
-    swap_in(spark, staged, path)
-    return text_scan_lines(spark, path)
+    publish(df.select(_refuse_nulls(column, "line").alias("value")), path, "text")
+    return text_scan_lines(df.sparkSession, path)
 
 
 def text_write_append(df: DataFrame, column: Column | str, path: str) -> DataFrame:
     """Add one line per value to the text dataset at ``path``, keeping what is there."""
-    df.select(_refuse_nulls(column, "line").alias("value")).write.mode("append").text(path)
-    return text_scan_lines(df.sparkSession, path)
+    spark = df.sparkSession
+    df.select(_refuse_nulls(column, "line").alias("value")).write.mode("append").text(current_version(spark, path))
+    return text_scan_lines(spark, path)
 
 
 def snapshot_then_append(new: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
@@ -109,18 +63,3 @@ def snapshot_then_append(new: DataFrame, path: str, fmt: str = "parquet") -> tup
     snapshot = (spark.read.format(fmt).schema(after.schema).load(before_files)
                 if before_files else spark.createDataFrame([], after.schema))
     return snapshot, after
-
-
-def rewrite_dataset(spark: SparkSession, path: str, transform, fmt: str = "parquet") -> DataFrame:
-    """Transform a stored dataset and publish the result in its place.
-
-    The result is written to a staging folder first; only a complete write is
-    swapped in, so a failing transform leaves the original unchanged and the
-    dataset is never overwritten while it is read.
-    """
-    restore_previous(spark, path)
-    source = spark.read.format(fmt).load(path)
-    staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
-    transform(source).write.format(fmt).save(staged)
-    swap_in(spark, staged, path)
-    return spark.read.format(fmt).load(path)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quire.sources import files
 from quire.sources.binary import binary_scan, binary_write, safe_relative_path, write_raw_files
-from quire.sources.text import (rewrite_dataset, snapshot_then_append, text_scan_lines, text_scan_whole,
-                                text_write_append, text_write_overwrite)
+from quire.sources.published import publish, read_published, rewrite_dataset
+from quire.sources.text import (snapshot_then_append, text_scan_lines, text_scan_whole, text_write_append,
+                                text_write_overwrite)
 
 
 def test_line_scan_splits_every_terminator(spark, scratch_dir):
@@ -36,20 +38,30 @@ def test_raw_files_round_trip_exact_bytes(spark, scratch_dir):
     rows = [("a/b.bin", bytearray(b"\xe4\xb8")), ("c.bin", bytearray("甲乙".encode())), ("e.bin", bytearray())]
     df = spark.createDataFrame(rows, "name string, data binary")
     manifest = write_raw_files(df, "name", "data", path)
-    assert sorted((r.name, r.n_bytes) for r in manifest.collect()) == [("a/b.bin", 2), ("c.bin", 6), ("e.bin", 0)]
-    assert open(os.path.join(path, "a", "b.bin"), "rb").read() == b"\xe4\xb8"
+    assert sorted((r.name, r.n_bytes) for r in manifest.collect()) == [("a%2F/b.bin", 2), ("c.bin", 6), ("e.bin", 0)]
+    assert open(os.path.join(path, "a%2F", "b.bin"), "rb").read() == b"\xe4\xb8"
     scanned = sorted((r.name, bytes(r.content)) for r in binary_scan(spark, path + "/*").collect())
     assert ("c.bin", "甲乙".encode()) in scanned and all(n != "e.bin" for n, _ in scanned)
 
 
 def test_safe_relative_path_never_escapes():
-    assert safe_relative_path("../../etc/x") == "%2E%2E/%2E%2E/etc/x"
-    assert len({safe_relative_path(name) for name in ("a:b", "a*b", "a_b", "a%3Ab", "a//b", "a/b")}) == 6
-    assert safe_relative_path("shared/notes.txt") == "shared/notes.txt"
+    assert safe_relative_path("../../etc/x") == "%2E.%2F/%2E.%2F/etc%2F/x"
+    names = ("a:b", "a*b", "a_b", "a%3Ab", "a//b", "a/b", "a", "_a", ".a", "%5Fa", "a%2F/b", "..", ".", "_current", "/", "a/")
+    assert len({safe_relative_path(name) for name in names}) == len(names)
+    assert safe_relative_path("shared/notes.txt") == "shared%2F/notes.txt"
     with pytest.raises(ValueError):
         safe_relative_path("")
 
 
+def test_files_may_have_the_name_of_a_folder_or_of_the_manifest(spark, scratch_dir):
+    names = ["a", "a/b", "a/b/c", "_manifest", "_manifest/x", ".hidden"]
+    df = spark.createDataFrame([(name, bytearray(name.encode())) for name in names], "name string, data binary")
+    write_raw_files(df, "name", "data", os.path.join(scratch_dir, "raw"))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(scratch_dir, "raw"))
+    stored = {bytes(row.content).decode() for row in found.where("NOT path LIKE '%.parquet'").collect()}
+    assert stored == set(names)
+
+
 def test_binary_write_keeps_bytes(spark, scratch_dir):
     rows = [(1, bytearray(b"\xff\x00")), (2, bytearray())]
     got = binary_write(spark.createDataFrame(rows, "id int, b binary"), os.path.join(scratch_dir, "b"))
@@ -84,12 +96,47 @@ def test_overwrite_refuses_nulls_and_keeps_old_lines(spark, scratch_dir):
 
 def test_rewrite_publishes_in_place_and_keeps_old_data_on_failure(spark, scratch_dir):
     path = os.path.join(scratch_dir, "store")
-    spark.createDataFrame([("肉和肉",)], "s string").write.parquet(path)
+    publish(spark.createDataFrame([("肉和肉",)], "s string"), path)
     done = rewrite_dataset(spark, path, lambda df: df.select(F.replace("s", F.lit("肉"), F.lit("菜")).alias("s")))
     assert [r.s for r in done.collect()] == ["菜和菜"]
     with pytest.raises(PySparkException):
         rewrite_dataset(spark, path, lambda df: df.select(F.raise_error(F.lit("boom")).alias("s")))
-    assert [r.s for r in spark.read.parquet(path).collect()] == ["菜和菜"]
+    assert [r.s for r in read_published(spark, path).collect()] == ["菜和菜"]
+
+
+def test_a_stop_at_any_point_of_any_rewrite_leaves_a_readable_dataset(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "store")
+    publish(spark.range(1), path)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    for size in range(2, 5):
+        reader = read_published(spark, path)
+        with monkeypatch.context() as stopped:
+            stopped.setattr(files, "replace_small", stop)
+            with pytest.raises(KeyboardInterrupt):
+                rewrite_dataset(spark, path, lambda df: df.unionByName(spark.range(1)))
+        assert read_published(spark, path).count() == size - 1
+        assert rewrite_dataset(spark, path, lambda df: df.unionByName(spark.range(1))).count() == size
+        assert reader.count() == size - 1
+
+
+def test_publishing_refuses_its_own_input_and_lost_updates(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    stored = publish(spark.range(3), path)
+    with pytest.raises(ValueError):
+        publish(stored.where("id > 0"), path)
+
+    def meanwhile(df):
+        publish(spark.range(7), path)
+        return df
+
+    with pytest.raises(RuntimeError):
+        rewrite_dataset(spark, path, meanwhile)
+    assert read_published(spark, path).count() == 7
+    with pytest.raises(ValueError):
+        rewrite_dataset(spark, os.path.join(scratch_dir, "none"), lambda df: df)
 
 
 def test_snapshot_before_append_does_not_see_new_records(spark, scratch_dir):
