@@ -43,6 +43,31 @@ class ToxicityModel:
     bias: float
 
 
+def feature_rates(rows: list[np.ndarray]) -> np.ndarray:
+    """The share of texts that have each feature."""
+    return np.bincount(np.concatenate([np.array([], np.int64), *rows]).astype(np.int64), minlength=FEATURES) / max(1, len(rows))
+
+
+def estimate_prior(positive: list[np.ndarray], unlabelled: list[np.ndarray], marks: int = 10) -> float:
+    """The share of toxic texts among the unlabelled ones.
+
+    Clean texts hardly have the features that mark toxic ones best. So the rate
+    of these among unlabelled texts, against that among confirmed ones, is the
+    share of toxic texts. Each half of the texts is measured by the ``marks``
+    features that stand out in the other half, so that chance finds do not
+    count. Only features of at least a tenth of the confirmed texts are used. With
+    few of these the result stays near one in ten.
+    """
+    found = np.zeros(2)
+    for half in (0, 1):
+        toxic, common = feature_rates(positive[half::2]), feature_rates(unlabelled[half::2])
+        often = np.flatnonzero((toxic >= 0.1) & (toxic * len(positive[half::2]) >= 3))
+        best = often[np.argsort((common[often] + 1 / max(1, len(unlabelled))) / toxic[often], kind="stable")[:marks]]
+        found += [feature_rates(rows[1 - half::2])[best].sum() for rows in (unlabelled, positive)]
+    finds = found * len(positive) / 2
+    return float(np.clip((finds[0] + 5) / (finds[1] + 50), 0.001, 0.5))
+
+
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                             steps: int = 300, step_size: float = 0.05, share: float = 0.0) -> ToxicityModel:
     """Fits the weights by full-batch Adam on the non-negative risk.
@@ -83,6 +108,8 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = step_size * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
+    # Without any mark of toxic text, a text is no likelier toxic than texts are on average.
+    bias = min(bias, np.log(prior / (1 - prior)))
     used = np.flatnonzero(weights)
     return ToxicityModel(known[used], weights[used], float(bias))
 
@@ -105,14 +132,16 @@ def sampled_features(docs: DataFrame, chosen: DataFrame, id_col: str, text_col:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", max_toxic: int = 2_000, max_unlabelled: int = 4_000) -> ToxicityModel:
+                   text_col: str = "text", max_toxic: int = 2_000, max_unlabelled: int = 4_000,
+                   prior: float | None = None) -> ToxicityModel:
     """Learns from at most ``max_toxic`` confirmed and ``max_unlabelled`` texts of any kind.
 
     ``labels`` has ``id_col`` and ``toxic``; ``usable`` is a condition on
-    ``id_col`` that rows must meet to be learned from. Copies of a text count
-    once, as toxic if any of them is labelled so. The class prior is the share
-    of toxic texts among all usable labelled ones. Without any toxic label the
-    model calls nothing toxic.
+    ``id_col`` that rows must meet to be learned from. Only toxic labels are
+    used, so there may be no others. Copies of a text count once, as toxic if
+    any of them is labelled so. ``prior`` is the share of toxic texts among all;
+    it is estimated if it is not given. Without any toxic label the model calls
+    nothing toxic.
     """
     spark = docs.sparkSession
     usable = F.lit(True) if usable is None else usable
@@ -121,10 +150,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     distinct = materialize(
         hashed.join(marked, id_col, "left").groupBy("_text")
         .agg(F.min(id_col).alias(id_col), F.max("_toxic").alias("_toxic")), work_path(spark, "distinct-texts"))
-    prior, count = distinct.agg(F.avg(F.col("_toxic").cast("double")), F.count("*")).first()
+    count = distinct.count()
     positive = sampled_features(docs, distinct.where("_toxic"), id_col, text_col, max_toxic)
     unlabelled = sampled_features(docs, distinct, id_col, text_col, max_unlabelled)
-    return fit_positive_unlabelled(positive, unlabelled, prior or 0.01, share=len(unlabelled) / max(count, 1))
+    prior = estimate_prior(positive, unlabelled) if prior is None else prior
+    return fit_positive_unlabelled(positive, unlabelled, prior, share=len(unlabelled) / max(count, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
