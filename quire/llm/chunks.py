@@ -8,6 +8,7 @@ row. Words recur, so workers encode each chunk once and look it up afterwards.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Callable
@@ -88,3 +89,36 @@ class ChunkEncoder:
         if word[-1:] in ENDS and word[:-1].isalpha():
             return self.pieces[plain[:-1]] + self.pieces[word[-1]]
         return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+
+#: What the classes in split patterns hold of Latin-1 in lower case.
+LATIN_CLASSES = {r"\p{L}": "a-zªµºß-öø-ÿ", r"\p{N}": "0-9²³¹¼½¾", r"\s": "\t-\r \x85\xa0"}
+
+
+def latin_pieces(definition: str) -> Callable[[str], list[str] | None] | None:
+    """What cuts a text into the pieces that a ``tokenizers`` tokenizer gives to its model.
+
+    Only for tokenizers that write all in lower case and keep nothing of white
+    space; None for others. Pieces recur more than words with their case and
+    punctuation do. For a text with letters beyond Latin-1, which may be
+    composed, or with what may be a special token, the function returns None.
+    """
+    parts = json.loads(definition)
+    normalizers = [part["type"] for part in (parts["normalizer"] or {}).get("normalizers", [])]
+    splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    if normalizers != ["NFC", "Replace", "Lowercase"] or splitters[0].get("behavior") != "Removed":
+        return None
+    pattern = splitters[0]["pattern"]["Regex"]
+    for name, letters in LATIN_CLASSES.items():
+        pattern = pattern.replace(name, letters)
+    find = re.compile(pattern).findall
+    special = re.compile("|".join(re.escape(token["content"]) for token in parts["added_tokens"]) or "(?!)").search
+
+    def pieces(text: str) -> list[str] | None:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        return None if special(text) else find(text.lower())
+
+    return pieces

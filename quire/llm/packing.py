@@ -10,6 +10,7 @@ the deficits at its place in the queues without waiting for the ones before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,16 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.llm.batches import texts, with_derived
-from quire.llm.chunks import ChunkCache, ChunkEncoder, split_words
+from quire.llm.chunks import ChunkCache, ChunkEncoder, latin_pieces, split_words
 from quire.llm.token_counts import load_tokenizer
 from quire.session import ship_package, work_path
 from quire.sources.tables import materialize
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> ChunkCache:
-    """Token ids of words, kept by a worker from one task to the next."""
-    return ChunkCache(ChunkEncoder(load_tokenizer(definition)))
+def text_encoder(definition: str) -> Callable[[str], bytes]:
+    """Token ids of texts, 32 bits each. A worker keeps those of words from one task to the next."""
+    encoder = ChunkEncoder(load_tokenizer(definition))
+    words, pieces = ChunkCache(encoder), latin_pieces(definition)
+
+    def encode(text: str) -> bytes:
+        found = pieces(text) if pieces else None
+        if found is None:
+            return b"".join(map(words.__getitem__, split_words(text)))
+        return b"".join(map(encoder.pieces.__getitem__, found))
+
+    return encode
 
 
 class Service:
@@ -97,10 +107,10 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
                        F.spark_partition_id().alias("part"))
 
     def start():
-        ids_of, end, sent = word_ids(shared.value).__getitem__, np.array([end_id], "<u4").tobytes(), {}
+        encode, end, sent = text_encoder(shared.value), np.array([end_id], "<u4").tobytes(), {}
 
         def derive(batch):
-            ids = [b"".join(map(ids_of, split_words(text))) + end for part in texts(batch.column("text")) for text in part]
+            ids = [encode(text) + end for part in texts(batch.column("text")) for text in part]
             before = []
             for queue, own in zip(batch.column("queue").to_pylist(), ids, strict=True):
                 before.append(sent.get(queue, 0))
