@@ -1,15 +1,19 @@
 """Packing documents into token sequences of one length under a source mixture.
 
-Every source is a queue of tokens. Deficit round-robin serves them: each window
-grants a queue its share of the window, the queue gives whole tokens, and what
-a grant leaves over is carried into the next window. An empty queue drops out
-and the others share its grants. The state of that service after any number of
-tokens has a closed form (`Service.taken`), so each partition continues from
-the deficits at its place in the queues without waiting for the ones before.
+Every source is a queue of documents. Deficit round-robin serves them: each
+source is granted its share of every token that leaves, and gives a document, or
+a window's length of a long one, once its grants reach the middle of it. What
+it gave too much or too little is carried on, also across windows and
+partitions, so no source is ever off its grants by more than half of that.
+
+The time at which a document leaves follows from its place in its queue. So the
+order of all is a distributed sort of small rows, running sums give each its
+place, and documents are cut only where a window ends.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -41,69 +45,13 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     return encode
 
 
-class Service:
-    """Deficit round-robin over queues of ``totals`` tokens with target ``weights``.
-
-    The j-th token of a queue (from 0) is due at time (j + 1/2) / weight; tokens
-    leave in the order of that time, and at one time in the order of queues. So
-    after any number of tokens each queue is within one token of its grants.
-    """
-
-    def __init__(self, totals: list[int], weights: list[float], length: int):
-        self.totals, self.weights = np.array(totals, np.float64), np.array(weights, np.float64)
-        total, self.length = sum(totals), length
-        self.full = total // length
-        # What is left after the full windows is cut at powers of two, which need no padding.
-        rest = total % length
-        self.tail = [total - rest]
-        for bit in range(length.bit_length() - 1, -1, -1):
-            if rest >> bit & 1:
-                self.tail.append(self.tail[-1] + (1 << bit))
-
-    def due(self, time: np.ndarray) -> np.ndarray:
-        """Tokens of each queue due up to each time."""
-        return np.clip(np.floor(time[:, None] * self.weights + 0.5), 0, self.totals)
-
-    def taken(self, tokens: np.ndarray) -> np.ndarray:
-        """For each number of tokens sent in all, those that each queue has sent."""
-        low = np.zeros(len(tokens))
-        high = np.full(len(tokens), ((self.totals + 1) / self.weights).max())
-        for _ in range(64):
-            middle = (low + high) / 2
-            fits = self.due(middle).sum(1) <= tokens
-            low, high = np.where(fits, middle, low), np.where(fits, high, middle)
-        sent = self.due(low)
-        tied = self.due(high) - sent
-        open_places = (tokens - sent.sum(1))[:, None] - (np.cumsum(tied, 1) - tied)
-        return (sent + np.clip(open_places, 0, tied)).astype(np.int64)
-
-    def edge(self, window: np.ndarray) -> np.ndarray:
-        """Tokens sent before each window; windows after the full ones form the tail."""
-        tail = np.array(self.tail)[np.clip(window - self.full, 0, len(self.tail) - 1)]
-        return np.where(window <= self.full, window * self.length, tail)
-
-    def windows(self, queue: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that may hold the tokens [first, last) of a queue, and the taken counts at their edges."""
-        times = (np.array([first, last], np.float64) + 0.5) / self.weights[queue]
-        about = self.due(times).sum(1) // self.length
-        end = self.full + len(self.tail)
-        window = np.arange(max(0, int(about[0]) - 1), min(end, int(about[1]) + 2 + len(self.tail)) + 1)
-        return window, self.taken(self.edge(window))
-
-
-def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str,
-                    source_col: str, queues: int) -> DataFrame:
-    """Ids of each document with its queue and the tokens of that queue before it in its partition.
-
-    Sources are dealt over ``queues`` queues by hash, so that the mixture stays
-    small however many there are; with few sources each has a queue of its own,
-    but for rare collisions.
-    """
+def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str,
+                       source_col: str) -> DataFrame:
+    """Ids of each document with its source and the tokens of that source before it in its partition."""
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                       F.pmod(F.xxhash64(source), F.lit(queues)).cast("int").alias("queue"),
+                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
                        F.spark_partition_id().alias("part"))
 
     def start():
@@ -112,9 +60,9 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
         def derive(batch):
             ids = [encode(text) + end for part in texts(batch.column("text")) for text in part]
             before = []
-            for queue, own in zip(batch.column("queue").to_pylist(), ids, strict=True):
-                before.append(sent.get(queue, 0))
-                sent[queue] = before[-1] + len(own) // 4
+            for source, own in zip(batch.column("source").to_pylist(), ids, strict=True):
+                before.append(sent.get(source, 0))
+                sent[source] = before[-1] + len(own) // 4
             return [pa.array(ids, pa.binary()), pa.array([len(own) // 4 for own in ids], pa.int64()),
                     pa.array(before, pa.int64())]
 
@@ -124,6 +72,36 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
                                T.StructField("before", T.LongType())], start).drop("text")
 
 
+def place_documents(stored: DataFrame, length: int, mixture: dict[str, float]) -> DataFrame:
+    """``part``, ``source``, ``before`` of each document and its ``turns``: start, length and place among all tokens."""
+    spark = stored.sparkSession
+    parts = stored.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    by_source = Window.partitionBy("source")
+    earlier = by_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    queues = materialize(
+        parts.select("source", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"),
+                     F.sum("tokens").over(by_source).alias("total")), work_path(spark, "queues"))
+    favour = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in mixture.items() for x in pair]), F.col("source"))
+                        if mixture else F.lit(None), F.lit(1.0))
+    turn = F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(length).cast("long"))).alias("start")
+    turns = (stored.join(queues, ["source", "part"]).select("part", "source", "before", "doc_tokens", "part_start", "total", turn)
+             .withColumn("length", F.least(F.lit(length), F.col("doc_tokens") - F.col("start")))
+             .withColumn("due", (F.col("part_start") + F.col("before") + F.col("start") + F.col("length") / 2)
+                         / (F.col("total") * favour)))
+    order = ["due", "source", "part", "before", "start"]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(turns.select(*order, "length").repartitionByRange(ranges, *order)
+                         .withColumn("range", F.spark_partition_id()), work_path(spark, "turns"))
+    # One row per range, whose number is set, so it can be broadcast.
+    sums = ranged.groupBy("range").agg(F.sum("length").alias("tokens"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("range", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("range").orderBy(*order)
+    place = F.col("offset") + F.sum("length").over(within) - F.col("length")
+    return (ranged.join(F.broadcast(offsets), "range").withColumn("place", place)
+            .groupBy("part", "source", "before").agg(F.collect_list(F.struct("start", "length", "place")).alias("turns")))
+
+
 PIECE = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -131,9 +109,19 @@ PIECE = T.StructType([
     T.StructField("offset", T.LongType())])
 
 
+def last_edges(total: int, length: int) -> list[int]:
+    """Where the sequences after the last full one begin and end: cut at powers of two, they need no padding."""
+    rest = total % length
+    edges = [total - rest]
+    for bit in range(length.bit_length() - 1, -1, -1):
+        if rest >> bit & 1:
+            edges.append(edges[-1] + (1 << bit))
+    return edges
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
                    mixture: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source", queues: int = 4096) -> DataFrame:
+                   source_col: str = "source") -> DataFrame:
     """The pieces of ``docs`` in sequences of ``length`` tokens (a power of two).
 
     Each row is a piece: ``doc_id``, ``start`` (tokens of its document before
@@ -145,67 +133,39 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     ``mixture`` weighs sources, 1 for those not named, times their size: the
     default fills each window in the proportions of the corpus. A null or empty
     text is its ``end_id`` alone, null sources form one queue, an empty table
-    gives no pieces, and repeated rows are packed each. Ids are written once to
-    the shared folder; no text or id is shuffled.
+    gives no pieces, and repeated rows are packed each.
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     spark = docs.sparkSession
-    stored = materialize(
-        tokenize_queues(docs, tokenizer_path, end_id, id_col, text_col, source_col, queues),
-        work_path(spark, "token-ids"))
-    # One row per task and queue at most, so it is small next to the documents whatever their number.
-    parts = stored.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"))
-    totals = {row.queue: row.tokens for row in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
-    if not totals:
+    stored = materialize(tokenize_documents(docs, tokenizer_path, end_id, id_col, text_col, source_col),
+                         work_path(spark, "token-ids"))
+    total = stored.agg(F.sum("doc_tokens")).first()[0]
+    if not total:
         return spark.createDataFrame([], PIECE)
-    order = sorted(totals)
-    favoured: dict[int, float] = {}
-    for name, weight in (mixture or {}).items():
-        hashed = spark.range(1).select(F.pmod(F.xxhash64(F.lit(name)), F.lit(queues))).first()[0]
-        favoured[int(hashed)] = weight
-    service = Service([totals[queue] for queue in order],
-                      [totals[queue] * favoured.get(queue, 1.0) / max(totals.values()) for queue in order], length)
-    number = {queue: i for i, queue in enumerate(order)}
-    ship_package(spark)
+    ends, full = last_edges(total, length), total // length
+    placed = stored.join(place_documents(stored, length, mixture or {}), ["part", "source", "before"])
 
     def cut(batches):
         for batch in batches:
-            columns = {name: batch.column(name).to_pylist() for name in ("doc_id", "ids", "doc_tokens")}
-            queue = np.array([number[q] for q in batch.column("queue").to_pylist()], np.int64)
-            first = batch.column("before").to_numpy() + batch.column("part_start").to_numpy()
             rows: list[tuple] = []
-            for q in np.unique(queue):
-                for run in _runs(np.flatnonzero(queue == q), first, batch.column("doc_tokens").to_numpy()):
-                    begin, end = int(first[run[0]]), int(first[run[-1]] + columns["doc_tokens"][run[-1]])
-                    window, taken = service.windows(q, begin, end)
-                    edges, base = taken[:, q], taken[:, :q].sum(1)
-                    offset = base[1:] - base[:-1]
-                    at = np.searchsorted(edges, first[run], "right") - 1
-                    for i, w in zip(run.tolist(), at.tolist(), strict=True):
-                        doc, ids, tokens = columns["doc_id"][i], columns["ids"][i], columns["doc_tokens"][i]
-                        place, begin = 0, int(first[i])
-                        while place < tokens:
-                            stop = min(tokens, int(edges[w + 1]) - begin)
-                            if stop > place:
-                                rows.append((doc, place, stop - place, ids[4 * place:4 * stop], tokens,
-                                             int(window[w]), int(offset[w] + begin + place - edges[w])))
-                                place = stop
-                            w += 1
+            for doc, ids, tokens, turns in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                for turn in turns:
+                    start, left, place = turn["start"], turn["length"], turn["place"]
+                    while left:
+                        window = place // length if place < ends[0] else full + bisect_right(ends, place) - 1
+                        begin, end = ((window * length, (window + 1) * length) if window < full else
+                                      (ends[window - full], ends[window - full + 1]))
+                        size = min(left, end - place)
+                        rows.append((doc, start, size, ids[4 * start:4 * (start + size)], tokens, window, place - begin))
+                        start, left, place = start + size, left - size, place + size
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, pa.binary() if name == "ids" else pa.int64())
                      for name, values in zip(PIECE.names, zip(*rows, strict=True), strict=True)], names=PIECE.names)
 
-    return stored.join(F.broadcast(starts), ["part", "queue"]).mapInArrow(cut, PIECE)
-
-
-def _runs(rows: np.ndarray, first: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
-    """``rows`` of one queue, parted where the next row does not follow in the queue."""
-    gaps = np.flatnonzero(first[rows[1:]] != first[rows[:-1]] + tokens[rows[:-1]]) + 1
-    return np.split(rows, gaps)
+    ship_package(spark)
+    return placed.select("doc_id", "ids", "doc_tokens", "turns").mapInArrow(cut, PIECE)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
