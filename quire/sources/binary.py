@@ -1,86 +1,45 @@
-"""Byte datasets: raw files (exact bytes, one file per record) and Parquet blobs.
-
-Spark reads raw files with the ``binaryFile`` source but has no writer for
-them, so ``write_raw_files`` writes each record's bytes from inside the tasks
-with pyarrow's file systems. Each task writes only its own rows; a retried
-task rewrites the same names, so retries are harmless.
-"""
+"""Byte datasets: raw files (exact bytes, one file per record) and Parquet blobs."""
 
 from __future__ import annotations
 
-import re
-import uuid
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.session import ship_package
-from quire.sources.files import local_uri
+from quire.sources.raw_files import RawFiles
 
-_UNSAFE = re.compile(r"[\x00-\x1f\x7f\\:*?\"<>|%]")
 
+def _register(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.dataSource.register(RawFiles)
 
-def safe_relative_path(name: str) -> str:
-    """A relative path for a stored name: '/' separates folders, nothing escapes the root.
 
-    Control and reserved characters, '%' itself and a '.' or '_' that would hide
-    a file from Spark are percent-encoded, and an empty segment becomes '%'.
-    Folders end in '%2F', so that a file may have the name of a folder. Different
-    names thus never share a path, and none points outside the target folder.
-    """
-    def segment(part: str) -> str:
-        encoded = _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", part)
-        return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[:1] in (".", "_") else encoded or "%"
+def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> None:
+    """Write each row's bytes to ``path/<name>``, exactly.
 
-    if not name:
-        raise ValueError("not a usable file name: ''")
-    return "%2F/".join(map(segment, name.split("/")))
+    ``path`` must be new, and all files appear in it at once: a failed job
+    leaves none behind. Names may contain '/' to place files in sub-folders (see
+    ``safe_relative_path``). Rows without content give no file.
+    """
+    _register(df.sparkSession)
+    (df.where(F.col(content_col).isNotNull())
+     .select(F.col(name_col).cast("string").alias("name"), F.col(content_col).cast("binary").alias("data"))
+     .write.format(RawFiles.name()).mode("append").save(path))
 
 
-def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> DataFrame:
-    """Write each row's bytes to ``path/<name>``, exactly, and return a manifest.
+def read_from_byte(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
+    """``path``, ``start`` and ``data`` of consecutive ranges of a file of any size, or of all files below a folder.
 
-    Names may contain '/' to place files in sub-folders. The manifest
-    (``name``, ``n_bytes``) is stored beside the files as Parquet under
-    ``path/_manifest`` and returned.
+    Bytes before ``offset`` are not read. A large file is read by many tasks.
     """
-    root = local_uri(path)
-    ship_package(df.sparkSession)
-
-    def write(batches):
-        import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(root)
-        fs.create_dir(base, recursive=True)
-        for pdf in batches:
-            names, sizes = [], []
-            made = set()
-            for name, data in zip(pdf[name_col], pdf[content_col]):
-                fname = safe_relative_path(str(name))
-                folder = f"{base}/{fname}".rsplit("/", 1)[0]
-                if folder not in made:
-                    fs.create_dir(folder, recursive=True)
-                    made.add(folder)
-                # Renamed once complete, so a task that dies leaves no half-written file under the name.
-                part = f"{folder}/.part-{uuid.uuid4().hex}"
-                with fs.open_output_stream(part) as out:
-                    out.write(bytes(data))
-                fs.move(part, f"{base}/{fname}")
-                names.append(fname)
-                sizes.append(len(data))
-            yield pd.DataFrame({"name": names, "n_bytes": pd.Series(sizes, dtype="int64")})
-
-    manifest_path = f"{path}/_manifest"
-    (df.where(F.col(content_col).isNotNull()).select(name_col, content_col)
-     .mapInPandas(write, "name string, n_bytes bigint")
-     .write.mode("overwrite").parquet(manifest_path))
-    return df.sparkSession.read.parquet(manifest_path)
+    _register(spark)
+    return spark.read.format(RawFiles.name()).option("from", offset).load(path)
 
 
 def binary_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty file: ``path``, ``name``, ``n_bytes``, ``content``.
 
-    Names starting with '_' or '.' (such as the manifest) are skipped, as Spark
-    skips them for every file source.
+    Names starting with '_' or '.' are skipped, as Spark skips them for every
+    file source.
     """
     return (spark.read.format("binaryFile").load(path)
             .where(F.col("length") > 0)

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quire.sources import files
-from quire.sources.binary import binary_scan, binary_write, safe_relative_path, write_raw_files
+from quire.sources.binary import binary_scan, binary_write, read_from_byte, write_raw_files
 from quire.sources.published import publish, read_published, rewrite_dataset
+from quire.sources.raw_files import RangeReader, safe_relative_path
 from quire.sources.text import (snapshot_then_append, text_scan_lines, text_scan_whole, text_write_append,
                                 text_write_overwrite)
 
@@ -37,9 +38,10 @@ def test_raw_files_round_trip_exact_bytes(spark, scratch_dir):
     # Deliberately malformed and empty payloads, made up for the test.
     rows = [("a/b.bin", bytearray(b"\xe4\xb8")), ("c.bin", bytearray("甲乙".encode())), ("e.bin", bytearray())]
     df = spark.createDataFrame(rows, "name string, data binary")
-    manifest = write_raw_files(df, "name", "data", path)
-    assert sorted((r.name, r.n_bytes) for r in manifest.collect()) == [("a%2F/b.bin", 2), ("c.bin", 6), ("e.bin", 0)]
-    assert open(os.path.join(path, "a%2F", "b.bin"), "rb").read() == b"\xe4\xb8"
+    write_raw_files(df, "name", "data", path)
+    for name, data in (("a%2F/b.bin", b"\xe4\xb8"), ("c.bin", "甲乙".encode()), ("e.bin", b"")):
+        with open(os.path.join(path, name), "rb") as file:
+            assert file.read() == data
     scanned = sorted((r.name, bytes(r.content)) for r in binary_scan(spark, path + "/*").collect())
     assert ("c.bin", "甲乙".encode()) in scanned and all(n != "e.bin" for n, _ in scanned)
 
@@ -58,8 +60,32 @@ def test_files_may_have_the_name_of_a_folder_or_of_the_manifest(spark, scratch_d
     df = spark.createDataFrame([(name, bytearray(name.encode())) for name in names], "name string, data binary")
     write_raw_files(df, "name", "data", os.path.join(scratch_dir, "raw"))
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(scratch_dir, "raw"))
-    stored = {bytes(row.content).decode() for row in found.where("NOT path LIKE '%.parquet'").collect()}
-    assert stored == set(names)
+    assert {bytes(row.content).decode() for row in found.collect()} == set(names)
+
+
+def test_a_failed_job_leaves_no_raw_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw")
+    rows = spark.range(20).repartition(4).select(F.col("id").cast("string").alias("name"), F.col("id").cast("string").cast("binary").alias("data"))
+    failing = F.when(F.col("name") == "13", F.raise_error(F.lit("boom")).cast("binary")).otherwise(F.col("data"))
+    with pytest.raises(PySparkException):
+        write_raw_files(rows.withColumn("data", failing), "name", "data", path)
+    assert os.listdir(scratch_dir) == []
+    write_raw_files(rows, "name", "data", path)
+    with pytest.raises(PySparkException):
+        write_raw_files(rows.limit(1), "name", "data", path)
+    assert os.listdir(scratch_dir) == ["raw"] and len(os.listdir(path)) == 20
+
+
+def test_a_file_above_two_gib_is_read_from_an_offset_by_many_tasks(spark, scratch_dir):
+    path, size = os.path.join(scratch_dir, "large.bin"), 5 << 30
+    with open(path, "wb") as file:  # takes no space but for its end
+        file.truncate(size - 3)
+        file.seek(size - 3)
+        file.write(b"end")
+    rows = read_from_byte(spark, path, size - (20 << 20)).collect()
+    assert [row.start for row in sorted(rows)] == [size - (20 << 20), size - (12 << 20), size - (4 << 20)]
+    assert bytes(sorted(rows)[-1].data) == bytes((4 << 20) - 3) + b"end"
+    assert len(RangeReader({"path": path}).partitions()) == 40
 
 
 def test_binary_write_keeps_bytes(spark, scratch_dir):
