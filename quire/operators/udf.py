@@ -83,3 +83,16 @@ def expand_with_generator(df: DataFrame, keys: Sequence[str], column: str,
                 yield pd.DataFrame(rows, columns=names)
 
     return df.select(*keys, column).mapInPandas(run, out_schema)
+
+
+def expand_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], handler: type, fields: str) -> DataFrame:
+    """The rows that ``handler`` makes of each group of ``df``, which it sees row by row in ``order``.
+
+    Each group gets a new ``handler()``. Its ``eval(row)`` yields tuples of
+    ``fields`` and may keep what it needs for later rows; ``terminate()`` yields
+    the last ones. A group is read by one task, as a stream, so choose groups of
+    a bounded size.
+    """
+    ship_package(df.sparkSession)
+    table = df.asTable().partitionBy(*by).orderBy(*order)
+    return F.udtf(handler, returnType=fields)(table)

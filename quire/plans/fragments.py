@@ -11,17 +11,21 @@ replays sort writes in hourly chunks (see ``quire.operators.replay``).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions.binary import (byte_suffix, decode_utf8, encode_utf8, hex_upper,
                                     is_valid_utf8, overwrite_prefix)
 from quire.functions.numeric import seconds_between
 from quire.functions.text import char_prefix, replace_literal, split_lines, split_words
-from quire.operators.ordered import following_min, ordered_collect, reset_running_sums
+from quire.operators.ordered import following_min, number_in_chunks, ordered_collect, reset_running_sums
 from quire.operators.quarantine import store_rejected
 from quire.operators.replay import (hour_chunk, live_writes, replay_final, replay_runs, replay_versions,
                                     write_problem)
 from quire.operators.rows import distinct_by
+from quire.operators.udf import expand_groups, expand_with_generator
 from quire.operators.words import word_positions
 from quire.session import work_path
 from quire.sources.binary import write_raw_files
@@ -192,6 +196,51 @@ def file_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(by_word, work_path(spark, "word-index"))
 
 
+MONTH_ENDS = tuple(f"2026-{month:02d}-01 00:00:00" for month in range(2, 8))
+
+
+def published_file_corrections(spark: SparkSession, tables_dir: str, cutoffs: Sequence[str] = MONTH_ENDS) -> DataFrame:
+    """The files that had other contents at a cut-off than were published then, since writes landed late.
+
+    Only files with a late write can differ, so only those are replayed: once
+    from what had landed, once from all that had been written.
+    """
+    writes = fragments(spark, tables_dir).where(F.col("mode").isin(REPLACE, APPEND) & F.col("body").isNotNull())
+    times = F.array(*[F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs])
+    missed = F.filter(times, lambda at: (F.col("written_at") < at) & (F.col("landed_at") >= at))
+    late = materialize(
+        writes.select("frag_id", "file_name", F.explode(missed).alias("cutoff")).distinct()
+        .groupBy("cutoff", "file_name").agg(F.count("*").alias("n_late")), work_path(spark, "late-files"))
+    known = writes.join(late.select("cutoff", "file_name"), "file_name").where("written_at < cutoff")
+    punctual = F.when(F.col("landed_at") < F.col("cutoff"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    keyed = known.withColumn("published", F.explode(punctual)).withColumn("state", F.struct("cutoff", "file_name", "published"))
+    live = live_writes(keyed, "state", "mode", WRITE_ORDER, REPLACE).select("state", "frag_id", "mode", "body", "written_at")
+    states = replay_final(live.distinct(), "state", "mode", "body", WRITE_ORDER, REPLACE, "written_at",
+                          chunk=hour_chunk("written_at"))
+    both = states.groupBy("state.cutoff", "state.file_name").agg(
+        F.max(F.when(F.col("state.published"), F.col("content"))).alias("published"),
+        F.max(F.when(~F.col("state.published"), F.col("content"))).alias("corrected"))
+    return (both.where(~F.col("published").eqNullSafe(F.col("corrected"))).join(late, ["cutoff", "file_name"])
+            .select("cutoff", "file_name", "published", "corrected", "n_late"))
+
+
+_CONTENTS_AT_SQL = f"""
+SELECT cutoff, file_name, string_agg(body, '' ORDER BY written_at, frag_id) AS content
+FROM (SELECT *, max(CASE WHEN mode = 'w' THEN (written_at, frag_id) END) OVER (PARTITION BY cutoff, file_name) AS cut
+      FROM (SELECT unnest({list(MONTH_ENDS)})::TIMESTAMP AS cutoff) c, {VALID_WRITES_SQL} w WHERE written_at < cutoff AND %s)
+WHERE coalesce((written_at, frag_id) >= cut, true) GROUP BY ALL
+"""
+
+FILE_CORRECTIONS_SQL = f"""
+SELECT a.cutoff, a.file_name, p.content AS published, a.content AS corrected,
+  (SELECT count(*) FROM {VALID_WRITES_SQL} w
+   WHERE w.file_name = a.file_name AND w.written_at < a.cutoff AND w.landed_at >= a.cutoff) AS n_late
+FROM ({_CONTENTS_AT_SQL % "true"}) a LEFT JOIN ({_CONTENTS_AT_SQL % "landed_at < cutoff"}) p
+  ON p.cutoff = a.cutoff AND p.file_name = a.file_name
+WHERE p.content IS DISTINCT FROM a.content
+"""
+
+
 def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content of every file right after each valid write, as numbered versions."""
     writes = valid_writes(fragments(spark, tables_dir), "frag_id", "file_name", "mode", "body", "written_at")
@@ -487,12 +536,73 @@ def sentences(text):
             start = i + 1
 
 
+WHITE_SPACE_CHARACTERS = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+class SentenceReader:
+    """Puts sentences together from the texts of consecutive writes, with the writes that supplied them."""
+
+    def __init__(self):
+        self.parts: list[tuple[str, int]] = []
+
+    def eval(self, row):
+        body, at = row["body"], 0
+        if self.parts and self.parts[-1][0][-1] in SENTENCE_ENDS and body[0] not in SENTENCE_ENDS:
+            yield from self.terminate()
+        for end in re.finditer(f"[{SENTENCE_ENDS}]+(?=[^{SENTENCE_ENDS}])", body):
+            self.add(row, at, end.end())
+            yield from self.terminate()
+            at = end.end()
+        self.add(row, at, len(body))
+
+    def add(self, row, start: int, end: int) -> None:
+        if not self.parts:
+            self.file_name, self.start = row["file_name"], row["start"] + start
+        self.parts.append((row["body"][start:end], row["frag_id"]))
+
+    def terminate(self):
+        text = "".join(part for part, _ in self.parts)
+        sentence, first = text.strip(WHITE_SPACE_CHARACTERS), len(text) - len(text.lstrip(WHITE_SPACE_CHARACTERS))
+        if sentence:
+            ends, sources, last = 0, [], first + len(sentence)
+            for part, frag_id in self.parts:
+                if ends < last and ends + len(part) > first:
+                    sources.append(frag_id)
+                ends += len(part)
+            yield self.file_name, self.start + first, sentence, sources
+        self.parts = []
+
+
+def file_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence of the replayed files with its place and the writes that it came from.
+
+    Files are not put together for it. A sentence that ends inside a write, with
+    more text after it, parts the file there; what lies between two such places
+    is read as a group of its own, so a file with many writes keeps many tasks busy.
+    """
+    writes = compacted_writes(fragments(spark, tables_dir), "frag_id", "file_name", "body", "written_at", "mode")
+    first = F.regexp_extract("body", f"^(?s)([^{SENTENCE_ENDS}]*[{SENTENCE_ENDS}]+)[^{SENTENCE_ENDS}]", 1)
+    sized = reset_running_sums(
+        writes.where("body != ''").withColumn("first", first), ["file_name"], WRITE_ORDER, F.lit(False),
+        {"segment": (F.col("first") != "").cast("int"), "end": F.char_length("body")}, hour_chunk("written_at"))
+    start, split = F.col("end") - F.char_length("body"), F.char_length("first")
+    whole = F.struct("segment", start.alias("start"), F.col("body"))
+    before = F.struct((F.col("segment") - 1).alias("segment"), start.alias("start"), F.col("first").alias("body"))
+    after = F.struct("segment", (start + split).alias("start"), F.substr("body", split + 1).alias("body"))
+    parts = F.when(F.col("first") == "", F.array(whole)).otherwise(F.array(before, after))
+    pieces = sized.select("file_name", "frag_id", F.explode(parts).alias("p")).select("file_name", "frag_id", "p.*")
+    sentences = expand_groups(pieces, ["file_name", "segment"], ["start"], SentenceReader,
+                              "file_name string, start bigint, sentence string, frag_ids array<bigint>")
+    numbered = number_in_chunks(materialize(sentences, work_path(spark, "sentences")), ["file_name"], ["start"],
+                                F.shiftright("start", 16), "place")
+    return numbered.select("file_name", (F.col("place") - 1).alias("sentence_no"), "start", "sentence", "frag_ids")
+
+
 def fragment_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expand each distinct fragment body into the sentences a Python generator yields.
 
     The generator is arbitrary user code, so it runs in Arrow batches on the
     executors; Spark still scans, deduplicates and partitions the rows.
     """
-    from quire.operators.udf import expand_with_generator
     frags = distinct_by(fragments(spark, tables_dir).select("frag_id", "body"), "frag_id")
     return expand_with_generator(frags, ["frag_id"], "body", sentences, "sentence string, start int")

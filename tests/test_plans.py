@@ -96,6 +96,7 @@ CASES = [
     (names.name_frequencies, names.NAME_FREQUENCIES_SQL),
     (fragments.write_log_compact, fragments.COMPACTED_WRITES_SQL),
     (fragments.file_word_index, fragments.FILE_WORD_INDEX_SQL),
+    (fragments.published_file_corrections, fragments.FILE_CORRECTIONS_SQL),
     (pages.page_serve_stored, pages.SERVED_PAGES_SQL),
     (pages.page_outages, pages.PAGE_OUTAGES_SQL),
     (activity.script_dropoff, activity.SCRIPT_DROPOFF_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -42,3 +43,23 @@ def test_stored_index_gives_back_the_words_of_every_file(spark, data_root):
     found = {row.file_name: row for row in back.collect()}
     assert {name: row.words for name, row in found.items()} == expected
     assert all(row["last"] == len(row.words) - 1 for row in found.values())
+
+
+def test_sentences_of_every_file_name_the_writes_they_came_from(spark, data_root):
+    tables, ends = os.path.join(data_root, "odd"), ".!?。！？"
+    writes = fragments.compacted_writes(fragments.fragments(spark, tables)).collect()
+    by_file, expected = defaultdict(list), set()
+    for row in sorted(writes, key=lambda row: (row.written_at, row.frag_id)):
+        by_file[row.file_name] += [(letter, row.frag_id) for letter in row.body]
+    for name, letters in by_file.items():
+        text, number = "".join(letter for letter, _ in letters), 0
+        for piece in re.finditer(f"[^{ends}]*[{ends}]+|[^{ends}]+", text):
+            sentence = piece[0].strip()
+            if sentence:
+                start = piece.start() + len(piece[0]) - len(piece[0].lstrip())
+                sources = dict.fromkeys(frag_id for _, frag_id in letters[start:start + len(sentence)])
+                expected.add((name, number, start, sentence, tuple(sources)))
+                number += 1
+    found = [(*row[:4], tuple(row.frag_ids)) for row in fragments.file_sentences(spark, tables).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert any(len(row[4]) > 1 for row in found)
