@@ -6,14 +6,19 @@ Nothing is ever repaired: strict decoding sets malformed bytes aside.
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quire.functions.binary import byte_suffix, decode_utf8, is_valid_utf8, overwrite_prefix
+from quire.functions.binary import byte_suffix, decode_utf8, encode_utf8, is_valid_utf8, overwrite_prefix
+from quire.operators.ordered import reset_running_sums
 from quire.operators.quarantine import quarantine
 from quire.operators.replay import hour_chunk, replay_final
+from quire.operators.rows import latest_by
+from quire.operators.udf import expand_groups
 from quire.session import work_path
 from quire.sources.binary import binary_scan, binary_write, write_raw_files
-from quire.sources.tables import read_table
+from quire.sources.tables import materialize, read_table
 
 REPLACE, APPEND = "wb", "ab"
 
@@ -180,3 +185,49 @@ SELECT file_name,
 FROM payloads
 GROUP BY file_name
 """
+
+
+class ReadableState:
+    """Follows a file from one replace to the next and keeps the latest state that is well-formed UTF-8."""
+
+    def __init__(self):
+        self.decoder, self.texts, self.broken, self.latest = codecs.getincrementaldecoder("utf-8")(), [], False, None
+
+    def eval(self, row):
+        if self.broken:
+            return
+        try:
+            self.texts.append(self.decoder.decode(bytes(row["content"])))
+        except UnicodeDecodeError:
+            self.broken = True
+            return
+        # A character that was cut may be completed by the next append.
+        if not self.decoder.getstate()[0]:
+            self.latest = (row["file_name"], row["place"], row["payload_id"], row["written_at"]), len(self.texts)
+
+    def terminate(self):
+        if self.latest:
+            yield *self.latest[0], "".join(self.texts[:self.latest[1]])
+
+
+def binary_file_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every binary file at its latest state that reads as UTF-8, and how many writes that undoes.
+
+    A replace starts a file over, so what lies between two of them is read on its
+    own. The restored bytes are also stored as files under their names.
+    """
+    writes = payloads(spark, tables_dir).where(F.col("mode").isin(REPLACE, APPEND) & F.col("content").isNotNull())
+    numbered = reset_running_sums(writes, ["file_name"], ["written_at", "payload_id"], F.lit(False),
+                                  {"segment": (F.col("mode") == REPLACE).cast("int")}, hour_chunk("written_at"), position="place")
+    states = expand_groups(numbered.select("file_name", "segment", "place", "payload_id", "written_at", "content"),
+                           ["file_name", "segment"], ["place"], ReadableState,
+                           "file_name string, place bigint, payload_id bigint, written_at timestamp_ntz, text string")
+    latest = latest_by(states, ["file_name"], ["place"], ["place", "payload_id", "written_at", "text"])
+    applied = writes.groupBy("file_name").agg(F.count("*").alias("n_applied"))
+    root = work_path(spark, "restored-files")
+    restored = materialize(
+        applied.join(latest, "file_name", "left")
+        .select("file_name", "payload_id", "written_at", "text",
+                (F.col("n_applied") - F.coalesce("place", F.lit(0))).alias("n_undone")), f"{root}/table")
+    write_raw_files(restored.select("file_name", encode_utf8("text").alias("data")), "file_name", "data", f"{root}/files")
+    return restored

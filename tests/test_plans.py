@@ -352,3 +352,21 @@ def test_answered_sessions_are_those_asked_the_next_prompt(spark, data_root):
         for (script_id, step), row in rows.items():
             following = rows.get((script_id, step + 1))
             assert row.n_answered == (following.n_asked if following else 0)
+
+
+def test_binary_files_are_restored_to_their_latest_readable_state(spark, data_root):
+    for tables in table_sets(data_root):
+        writes = pq.read_table(os.path.join(tables, "payloads.parquet")).to_pylist()
+        states, expected = {}, {}
+        for row in sorted(writes, key=lambda row: (row["written_at"], row["payload_id"])):
+            if row["mode"] not in ("wb", "ab") or row["content"] is None:
+                continue
+            name = row["file_name"]
+            states[name] = (states.get(name, b"") if row["mode"] == "ab" else b"") + row["content"]
+            try:
+                expected[name] = (row["payload_id"], row["written_at"], states[name].decode(), 0)
+            except UnicodeDecodeError:
+                *latest, undone = expected.get(name, (None, None, None, 0))
+                expected[name] = (*latest, undone + 1)
+        found = payloads.binary_file_restore(spark, tables).collect()
+        assert {row.file_name: tuple(row)[1:] for row in found} == expected and len(found) == len(expected)
