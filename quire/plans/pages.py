@@ -5,6 +5,8 @@ Fetch order is ``fetched_at``, ties by ``fetch_id``: a total order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.ordered import carry_forward, following_min, number_in_chunks, sequential_index, take_ordered
@@ -12,6 +14,7 @@ from quire.operators.replay import hour_chunk
 from quire.operators.rows import latest_by
 from quire.operators.udf import apply_functions
 from quire.session import work_path
+from quire.sources.positions import count_stored, read_positions, store_in_order
 from quire.sources.tables import materialize, read_table
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -103,6 +106,28 @@ SELECT CAST(10 + row_number() OVER (ORDER BY fetched_at, fetch_id) - 1 AS BIGINT
 FROM (SELECT * FROM page_fetches ORDER BY fetched_at, fetch_id LIMIT 3 OFFSET 10)
 """
 
+
+def fetches_by_tenths(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` fetches of every tenth of the fetch log, to see how fetching went over time.
+
+    The log is stored in fetch order once. Each look into it then reads only
+    the block where it lands.
+    """
+    path = work_path(spark, "fetches-in-order")
+    store_in_order(fetches(spark, tables_dir).select("fetch_id", "url", "fetched_at", "status"), FETCH_ORDER, path)
+    rows = count_stored(spark, path)
+    looks = [read_positions(spark, path, tenth * rows // 10, n).withColumn("tenth", F.lit(tenth)) for tenth in range(10)]
+    return reduce(DataFrame.unionByName, looks).select("tenth", "row_pos", "fetch_id", "url", "fetched_at", "status")
+
+
+FETCHES_BY_TENTHS_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (ORDER BY fetched_at, fetch_id) - 1 AS row_pos, count(*) OVER () AS n FROM page_fetches)
+SELECT CAST(tenth AS INTEGER) AS tenth, row_pos, fetch_id, url, fetched_at, status
+FROM f, range(10) AS t(tenth)
+WHERE row_pos >= tenth * n // 10 AND row_pos < tenth * n // 10 + 10
+"""
+
 PAGE_SIZE = 100
 
 

@@ -99,6 +99,7 @@ CASES = [
     (fragments.published_file_corrections, fragments.FILE_CORRECTIONS_SQL),
     (pages.page_serve_stored, pages.SERVED_PAGES_SQL),
     (pages.page_outages, pages.PAGE_OUTAGES_SQL),
+    (pages.fetches_by_tenths, pages.FETCHES_BY_TENTHS_SQL),
     (activity.script_dropoff, activity.SCRIPT_DROPOFF_SQL),
     (activity.prompt_answers, activity.PROMPT_ANSWERS_SQL),
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.sources import files
 from quire.sources.binary import binary_scan, binary_write, read_from_byte, write_raw_files
+from quire.sources.positions import count_stored, read_positions, store_in_order
 from quire.sources.published import publish, read_published, rewrite_dataset
 from quire.sources.raw_files import RangeReader, safe_relative_path
 from quire.sources.text import (snapshot_then_append, text_scan_lines, text_scan_whole, text_write_append,
@@ -171,3 +172,24 @@ def test_snapshot_before_append_does_not_see_new_records(spark, scratch_dir):
     snapshot, after = snapshot_then_append(spark.createDataFrame([("丙",), ("丁\n戊",)], "value string"), path)
     assert [r.value for r in snapshot.collect()] == ["甲乙"]
     assert sorted(r.value for r in after.collect()) == ["丁\n戊", "丙", "甲乙"]
+
+
+def test_reads_at_a_position_open_their_own_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ordered")
+    rows = spark.range(1000).select((999 - F.col("id")).alias("id"), (F.col("id") % 3).alias("_o"), F.lit(None).alias("x"))
+    store_in_order(rows, ["id"], path, block_rows=70)
+    assert count_stored(spark, path) == 1000
+    for start, n in [(0, 1), (69, 2), (345, 200), (990, 50), (1000, 5), (5000, 5), (3, 0)]:
+        found = read_positions(spark, path, start, n)
+        assert found.columns == ["id", "_o", "x", "row_pos"]
+        assert sorted((r.row_pos, r.id) for r in found.collect()) == [(i, i) for i in range(start, min(start + n, 1000))]
+    opened = {os.path.basename(os.path.dirname(file)) for file in read_positions(spark, path, 695, 10).inputFiles()}
+    assert opened == {"_block=9", "_block=10"}
+    with pytest.raises(ValueError):
+        read_positions(spark, path, -1, 5)
+
+
+def test_empty_tables_have_no_positions(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "nothing")
+    store_in_order(spark.range(0), ["id"], path)
+    assert count_stored(spark, path) == 0 and read_positions(spark, path, 0, 5).collect() == []
