@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quire.functions import col
 from quire.operators.ordered import join_carry
+from quire.session import work_path
+from quire.sources.tables import materialize
 
 
 def hour_chunk(ts: Column | str) -> Column:
@@ -121,35 +123,66 @@ def replay_final(writes: DataFrame, file: str, mode: str, body: str,
     return fold_runs(runs, file, content)
 
 
+def _carried_texts(rows: DataFrame, runs: DataFrame, file: str, is_replace: Column, block_runs: int) -> DataFrame:
+    """What each (file, chunk) starts from: ``_n0`` earlier writes and the text ``_carry``.
+
+    ``rows`` has the chunk as ``_c`` and ``runs`` their summaries. Windows over
+    a whole file see chunk numbers and counts only. Texts are joined in blocks
+    of ``block_runs`` runs since a replace, and each block gets the texts of
+    those before it, so a long history is spread over as many tasks as it has
+    blocks.
+    """
+    chunks = Window.partitionBy(file).orderBy(F.col("_c").asc_nulls_last())
+    to_here = chunks.rowsBetween(Window.unboundedPreceding, 0)
+    since = Window.partitionBy(file, "_seg")
+    places = (rows.groupBy(file, "_c").agg(F.max(is_replace.cast("int")).alias("_starts"), F.count("*").alias("_writes"))
+              .select(file, "_c", F.sum("_starts").over(to_here).alias("_seg"), F.sum("_writes").over(to_here).alias("_n0"),
+                      (F.row_number().over(chunks) == 1).alias("_first"), F.lead(F.struct("_c")).over(chunks).alias("_next"))
+              .withColumn("_place", F.row_number().over(since.orderBy(F.col("_c").asc_nulls_last())) - 1)
+              .withColumn("_block", F.floor(F.col("_place") / block_runs))
+              .withColumn("_end", F.max("_block").over(since)))
+    run = F.struct("_place", "_c", "_n0", "_first", "_next", "_b")
+    block = [file, "_seg", "_block"]
+    # Stored, since both the texts of blocks and those within them come from here.
+    blocks = materialize(join_carry(runs.select(file, "_c", "_b"), places, [file, "_c"])
+                         .groupBy(*block, "_end").agg(F.array_sort(F.collect_list(run)).alias("_runs")),
+                         work_path(rows.sparkSession, "runs"))
+
+    # A block's text goes to all later blocks.
+    sent = (blocks.where("_block < _end")
+            .select(file, "_seg", F.col("_block").alias("_from"), F.array_join("_runs._b", "").alias("_b"),
+                    F.explode(F.sequence(F.col("_block") + 1, F.col("_end"))).alias("_block")))
+    before = sent.groupBy(*block).agg(F.array_join(
+        F.array_sort(F.collect_list(F.struct("_from", "_b")))["_b"], "").alias("_before"))
+    first = blocks.where("_block = 0").select(*block, "_runs", F.lit("").alias("_before"))
+    later = join_carry(blocks.where("_block > 0").select(*block, "_runs"), before, block)
+    ended = first.unionByName(later).select(file, "_runs", "_before", F.posexplode("_runs").alias("_i", "_run"))
+    start = F.when(F.col("_run._first"), F.struct(
+        F.col("_run._c").alias("_c"), F.lit(0).cast("bigint").alias("_n0"), F.lit("").alias("_carry")))
+    text = F.concat("_before", F.array_join(F.slice("_runs._b", F.lit(1), F.col("_i") + 1), ""))
+    following = F.when(F.col("_run._next").isNotNull(), F.struct(
+        F.col("_run._next._c").alias("_c"), F.col("_run._n0").alias("_n0"), text.alias("_carry")))
+    return ended.select(file, F.inline(F.array_compact(F.array(start, following))))
+
+
 def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
                     order: Sequence[str], replace: str, chunk: Column,
-                    content: str = "content") -> DataFrame:
+                    content: str = "content", block_runs: int = 64) -> DataFrame:
     """The content of each file right after every write, numbered from 1.
 
-    No window over writes spans more than one chunk. Each (file, chunk) run is
-    folded into a summary (``replay_runs``). Windows over the run rows (at
-    most one per file and chunk, however many writes) number the run segments
-    between replacing runs, keep each segment's running text, and hand every
-    chunk the text of the run before it as its carried-in content, plus its
-    count of earlier writes. Each row then folds only its own chunk's writes up
-    to itself on top of that carry. The output is inherently quadratic in the
-    length of an append-only stretch of writes.
+    Each (file, chunk) run is folded into a summary (``replay_runs``), and each
+    chunk gets the text and the number of writes before it. A row then folds
+    only its own chunk's writes up to itself on top of that. No task holds more
+    of a file's history than the text of its rows and of ``block_runs`` runs.
+    The output is inherently quadratic in the length of an append-only stretch
+    of writes.
     """
+    is_replace = F.col(mode) == F.lit(replace)
     rows = writes.withColumn("_c", chunk)
     runs = replay_runs(rows, file, mode, body, order, replace, order[0], chunk=F.col("_c"))
-    by_file = Window.partitionBy(file).orderBy(F.col("_c").asc_nulls_last())
-    runs = runs.withColumn("_seg", F.sum(F.col("_r").cast("int")).over(
-        by_file.rowsBetween(Window.unboundedPreceding, 0)))
-    in_seg = (Window.partitionBy(file, "_seg").orderBy(F.col("_c").asc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    runs = runs.withColumn("_prefix", F.array_join(F.collect_list("_b").over(in_seg), ""))
-    carry = runs.select(
-        file, "_c",
-        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_n0"),
-        F.coalesce(F.lag("_prefix").over(by_file), F.lit("")).alias("_carry"))
+    carry = _carried_texts(rows, runs, file, is_replace, block_runs)
     so_far = Window.partitionBy(file, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    mine = F.collect_list(F.struct((F.col(mode) == F.lit(replace)).alias("_r"),
-                                   F.col(body).alias("_b"))).over(so_far)
+    mine = F.collect_list(F.struct(is_replace.alias("_r"), F.col(body).alias("_b"))).over(so_far)
     numbered = (join_carry(rows, carry, [file, "_c"])
                 .withColumn("version", (F.col("_n0") + F.row_number().over(so_far)).cast("bigint"))
                 .withColumn("_mine", mine))

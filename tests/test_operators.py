@@ -277,3 +277,15 @@ def test_following_min_matches_a_loop(spark, chunk_width):
             later = [x[5] for x in ordered[i + 1:] if x[5] is not None]
             expected[r[2]] = min(later) if later else None
     assert got == expected
+
+
+@pytest.mark.parametrize("block_runs", [1, 3, 64])
+def test_versions_of_a_long_history_join_its_blocks(spark, block_runs):
+    # Made-up writes: one file with two replaces far apart, null and rare names, and gaps in time.
+    rows = [("long", "w" if i in (0, 40) else "a", f"{i},", i // 2 * 3, i) for i in range(70)]
+    rows += [(None, "a", "x", 5, 100), (None, "a", "y", None, 101), ("one", "w", "", 7, 102)]
+    writes = spark.createDataFrame(rows, "name string, mode string, body string, at long, id long")
+    got = replay_versions(writes, "name", "mode", "body", ("at", "id"), "w", F.col("at"), block_runs=block_runs)
+    found = {row.id: (row.version, row.content) for row in got.collect()}
+    expected = {i: (i + 1, "".join(f"{j}," for j in range(40 if i >= 40 else 0, i + 1))) for i in range(70)}
+    assert found == expected | {100: (1, "x"), 101: (2, "xy"), 102: (1, "")}
