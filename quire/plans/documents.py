@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.functions.text import count_occurrences, replace_literal, split_on_spaces
 from quire.session import work_path
-from quire.sources.binary import write_raw_files
+from quire.sources.binary import spread_name, write_raw_files
 from quire.sources.tables import read_table
 from quire.sources.text import text_scan_lines, text_scan_whole
 
@@ -77,19 +77,17 @@ FROM (SELECT string_split_regex(text || chr(10), '\\r\\n|\\r|\\n') AS a
 def document_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one text file per document (its text and a newline), then read each whole.
 
-    The files live flat in one folder, named by document id, rather than one
-    partition folder per document, which would make listing the dataset cost
-    one directory per document.
+    The files are named by document id and spread over a few folders: one for all
+    would make tasks wait for each other, and one per document would make
+    listing the dataset cost one directory per document.
     """
     path = work_path(spark, "document-files")
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
-    write_raw_files(docs.select(F.format_string("doc-%d.txt", "doc_id").alias("name"),
+    write_raw_files(docs.select(spread_name(F.format_string("doc-%d.txt", "doc_id")).alias("name"),
                                 F.concat("text", F.lit("\n")).cast("binary").alias("content")),
                     "name", "content", path)
-    whole = text_scan_whole(spark, path)
-    return whole.select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^doc-(-?\d+)\.txt$", 1).cast("bigint").alias("doc_id"),
-        "body")
+    return text_scan_whole(spark, path, many=True).select(
+        F.regexp_extract("path", r"/doc-(-?\d+)\.txt$", 1).cast("bigint").alias("doc_id"), "body")
 
 
 DOCUMENT_FILES_SQL = """

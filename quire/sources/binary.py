@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.session import ship_package
 from quire.sources.raw_files import RawFiles
@@ -13,6 +13,15 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(RawFiles)
 
 
+def spread_name(name: Column, folders: int = 64) -> Column:
+    """``name`` below one of a few folders, for ``write_raw_files`` with many files.
+
+    Tasks that make files in the same folder wait for each other, and
+    ``read_whole_files`` reads each folder in a task.
+    """
+    return F.format_string("%d/%s", F.pmod(F.xxhash64(name), F.lit(folders)), name)
+
+
 def write_raw_files(df: DataFrame, name_col: str, content_col: str, path: str) -> None:
     """Write each row's bytes to ``path/<name>``, exactly.
 
@@ -35,6 +44,16 @@ def read_from_byte(spark: SparkSession, path: str, offset: int = 0) -> DataFrame
     return spark.read.format(RawFiles.name()).option("from", offset).load(path)
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``data`` of every non-empty file below a folder, for many small files.
+
+    Each folder in it is listed and read by one task, so neither the driver's
+    memory nor the number of tasks grows with the files. Hidden files are skipped.
+    """
+    _register(spark)
+    return spark.read.format(RawFiles.name()).option("whole", True).load(path).select("path", "data")
+
+
 def binary_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty file: ``path``, ``name``, ``n_bytes``, ``content``.
 

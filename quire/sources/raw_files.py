@@ -9,6 +9,7 @@ Spark reads files of bytes only whole, up to 2 GiB, and cannot write them.
 - ``spark.read.format("raw_files").load(path)`` gives ``path, start, data`` for
   consecutive ranges of a file, or of all files below a folder, spread over many
   tasks. The option ``from`` leaves out the bytes before that place of each file.
+  With the option ``whole`` each row is a whole file, and tasks list the folders.
 """
 
 from __future__ import annotations
@@ -76,6 +77,47 @@ class RangeReader(DataSourceReader):
                                                  names=["path", "start", "data"])
 
 
+@dataclass
+class Folder(InputPartition):
+    """A folder that one task lists and reads, with the folders in it if ``deep``."""
+
+    path: str
+    deep: bool
+
+
+class FolderReader(DataSourceReader):
+    """Whole files that are neither empty nor hidden. The driver knows the folders only, however many files they hold."""
+
+    def __init__(self, options: dict[str, str]):
+        self.uri, self.per_batch = local_uri(options["path"]), int(options.get("bytesPerBatch", 8 << 20))
+
+    def partitions(self) -> list[Folder]:
+        fs, base = pafs.FileSystem.from_uri(self.uri)
+        return [Folder(base, False)] + [Folder(found.path, True) for found in fs.get_file_info(pafs.FileSelector(base))
+                                        if found.type == pafs.FileType.Directory]
+
+    def read(self, partition: Folder) -> Iterator[pa.RecordBatch]:
+        fs, _ = pafs.FileSystem.from_uri(self.uri)
+        paths, contents, size = [], [], 0
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array([0] * len(paths), pa.int64()),
+                                               pa.array(contents, pa.binary())], names=["path", "start", "data"])
+
+        for found in fs.get_file_info(pafs.FileSelector(partition.path, recursive=partition.deep)):
+            if found.type != pafs.FileType.File or not found.size or found.base_name.startswith((".", "_")):
+                continue
+            with fs.open_input_file(found.path) as file:
+                contents.append(file.read())
+            paths.append(found.path)
+            size += found.size
+            if size >= self.per_batch:
+                yield batch()
+                paths, contents, size = [], [], 0
+        if paths:
+            yield batch()
+
+
 @dataclass
 class Written(WriterCommitMessage):
     files: int
@@ -128,8 +170,8 @@ class RawFiles(DataSource):
     def schema(self) -> str:
         return "path string, start bigint, data binary"
 
-    def reader(self, schema) -> RangeReader:
-        return RangeReader(self.options)
+    def reader(self, schema) -> DataSourceReader:
+        return FolderReader(self.options) if self.options.get("whole") == "true" else RangeReader(self.options)
 
     def writer(self, schema, overwrite: bool) -> FolderWriter:
         if overwrite:

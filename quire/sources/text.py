@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions import col
+from quire.sources.binary import read_whole_files
 from quire.sources.published import current_version, publish
 
 
@@ -23,9 +24,18 @@ def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(current_version(spark, path)).withColumnRenamed("value", "line")
 
 
-def text_scan_whole(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file with its whole content, terminators kept."""
-    return spark.read.text(current_version(spark, path), wholetext=True).withColumnRenamed("value", "body")
+def text_scan_whole(spark: SparkSession, path: str, many: bool = False) -> DataFrame:
+    """One row per non-empty file with its whole content, terminators kept.
+
+    ``many`` is for folders with very many small files: Spark's text reader lists
+    all on the driver and copies the Hadoop configuration for each. Tasks then
+    list the folders, the result also has the ``path`` of each file, and
+    compressed files are not unpacked.
+    """
+    path = current_version(spark, path)
+    if many:
+        return read_whole_files(spark, path).select("path", F.col("data").cast("string").alias("body"))
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
 
 
 def _refuse_nulls(c: Column | str, what: str) -> Column:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quire.plans.documents import document_files_round_trip
 from quire.sources import files
-from quire.sources.binary import binary_scan, binary_write, read_from_byte, write_raw_files
+from quire.sources.binary import binary_scan, binary_write, read_from_byte, spread_name, write_raw_files
 from quire.sources.positions import count_stored, read_positions, store_in_order
 from quire.sources.published import publish, read_published, rewrite_dataset
 from quire.sources.raw_files import RangeReader, safe_relative_path
@@ -34,6 +35,30 @@ def test_whole_scan_keeps_crlf_and_skips_empty_files(spark, scratch_dir):
     assert [r.body for r in text_scan_whole(spark, path).collect()] == ["甲\r\n乙\n"]
 
 
+def test_many_files_are_spread_over_folders_and_read_by_folder(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many")
+    texts = {f"{i}.txt": f"\ufeff甲\r\n{i}\r" if i % 9 else "" for i in range(300)}
+    rows = spark.createDataFrame([(name, text.encode()) for name, text in texts.items()], "name string, data binary")
+    write_raw_files(rows.select(spread_name(F.col("name")).alias("name"), "data"), "name", "data", path)
+    with open(os.path.join(path, "beside.txt"), "w") as f:
+        f.write("beside")
+    with open(os.path.join(path, ".hidden"), "w") as f:
+        f.write("hidden")
+    assert max(len(names) for _, _, names in os.walk(path)) < 30
+    found = text_scan_whole(spark, path, many=True)
+    assert found.rdd.getNumPartitions() <= 65
+    assert sorted((os.path.basename(r.path), r.body) for r in found.collect()) == sorted(
+        [(name, text) for name, text in texts.items() if text] + [("beside.txt", "beside")])
+
+
+def test_documents_come_back_from_their_files(spark, scratch_dir):
+    rows = [(i - 20, f"甲\r\n{i}" if i % 9 else "") for i in range(40)]
+    spark.createDataFrame([*rows, (99, None)], "doc_id long, text string").write.parquet(
+        os.path.join(scratch_dir, "documents.parquet"))
+    found = document_files_round_trip(spark, scratch_dir)
+    assert sorted(map(tuple, found.collect())) == [(i, text + "\n") for i, text in rows]
+
+
 def test_raw_files_round_trip_exact_bytes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw")
     # Deliberately malformed and empty payloads, made up for the test.
