@@ -17,7 +17,7 @@ from quire.operators.replay import hour_chunk, replay_final
 from quire.operators.rows import latest_by
 from quire.operators.udf import expand_groups
 from quire.session import work_path
-from quire.sources.binary import binary_scan, binary_write, write_raw_files
+from quire.sources.binary import binary_scan, binary_write, spread_name, write_raw_files
 from quire.sources.tables import materialize, read_table
 
 REPLACE, APPEND = "wb", "ab"
@@ -87,9 +87,9 @@ def payload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = work_path(spark, "payload-files")
     p = payloads(spark, tables_dir).where(F.col("content").isNotNull())
-    write_raw_files(p.select(F.format_string("payload-%d.bin", "payload_id").alias("name"), "content"),
+    write_raw_files(p.select(spread_name(F.format_string("payload-%d.bin", "payload_id")).alias("name"), "content"),
                     "name", "content", path)
-    files = binary_scan(spark, path)
+    files = binary_scan(spark, path, many=True)
     return files.select(
         F.regexp_extract("name", r"^payload-(-?\d+)\.bin$", 1).cast("bigint").alias("payload_id"),
         "n_bytes", "content")

@@ -54,16 +54,19 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(RawFiles.name()).option("whole", True).load(path).select("path", "data")
 
 
-def binary_scan(spark: SparkSession, path: str) -> DataFrame:
+def binary_scan(spark: SparkSession, path: str, many: bool = False) -> DataFrame:
     """One row per non-empty file: ``path``, ``name``, ``n_bytes``, ``content``.
 
     Names starting with '_' or '.' are skipped, as Spark skips them for every
-    file source.
+    file source. With ``many`` tasks list the folders, see ``read_whole_files``.
     """
-    return (spark.read.format("binaryFile").load(path)
-            .where(F.col("length") > 0)
-            .select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("name"),
-                    F.col("length").alias("n_bytes"), "content"))
+    if many:
+        files = read_whole_files(spark, path).select("path", F.octet_length("data").cast("long").alias("length"),
+                                                     F.col("data").alias("content"))
+    else:
+        files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    return files.select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("name"),
+                        F.col("length").alias("n_bytes"), "content")
 
 
 def binary_write(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -49,6 +49,9 @@ def test_many_files_are_spread_over_folders_and_read_by_folder(spark, scratch_di
     assert found.rdd.getNumPartitions() <= 65
     assert sorted((os.path.basename(r.path), r.body) for r in found.collect()) == sorted(
         [(name, text) for name, text in texts.items() if text] + [("beside.txt", "beside")])
+    scanned = binary_scan(spark, path, many=True).where("name != 'beside.txt'").collect()
+    assert {r.name: (r.n_bytes, bytes(r.content)) for r in scanned} == {
+        name: (len(text.encode()), text.encode()) for name, text in texts.items() if text}
 
 
 def test_documents_come_back_from_their_files(spark, scratch_dir):
