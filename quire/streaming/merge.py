Store batches of updated results as they come, so that dialogue_replay runs its state once

Symptom: dialogue_replay spends nearly all its CPU time in the Python function that keeps a session's state, and runs it twice for every batch.
Evidence: Two stages of 42 and 39 task seconds hold the same FlatMapGroupsInPandasWithState, since the merge of a single batch joins the batch with an aggregate of itself.
Fix: In output mode update a batch already holds the current result of each of its keys, so it is written without that merge. Batches are still merged by key when the table is read.
Effect: at 1 GB of input CPU 2126 -> 1253 s, shuffle 0.16 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 68 -> 42 MB; at 6 GB of input CPU 10226 -> 5722 s, shuffle 1.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 1774 -> 1104 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 68 -> 42 MB.

@@ -55,8 +55,13 @@ def upsert_stream(stream: DataFrame, path: str, checkpoint: str, merge: Callable
 
     ``merge`` reduces rows, which have a ``batch``, to those that stay. It is
     applied to each batch alone and to all of them when the table is read, so
-    its result must not depend on how rows are spread over batches.
+    its result must not depend on how rows are spread over batches. In output
+    mode ``update`` a batch already is the current result of its keys. It is
+    stored as it comes, so that stateful steps before it run once.
     """
-    run_batches(stream, lambda batch, batch_id: write_batch(merge(batch.withColumn(BATCH, F.lit(batch_id))), path, batch_id),
-                checkpoint, output_mode)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch if output_mode == "update" else merge(batch.withColumn(BATCH, F.lit(batch_id)))
+        write_batch(rows, path, batch_id)
+
+    run_batches(stream, each, checkpoint, output_mode)
     return merge(read_batches(stream.sparkSession, path, stream.schema)).select(*stream.columns)

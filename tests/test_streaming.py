@@ -81,6 +81,25 @@ def test_upsert_stream_keeps_the_newest_per_key(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "new", 5), (2, "y", 2)]
 
 
+def test_updated_results_are_computed_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    drop_file(spark, src, "f1", [(1, "a"), (1, "b"), (None, "c")])
+    drop_file(spark, src, "f2", [(1, "d"), (None, None)])
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    stream = feed(spark, src, SCHEMA, max_files_per_trigger=1).mapInPandas(count, SCHEMA)
+    got = upsert_stream(stream, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"),
+                        of_latest_batch(["id"]), "update")
+    assert {tuple(r) for r in got.collect()} == {(1, "d"), (None, None)}
+    assert computed.value == 5
+
+
 DIALOGUE = StructType([StructField("key", LongType()), StructField("seq", LongType()),
                        StructField("reply", StringType()), StructField("rid", LongType()),
                        StructField("prompts", ArrayType(StringType()))])
