Put versions together in blocks of writes, so that file_version_history shuffles each text less often

Symptom: file_version_history shuffles 793 MB for 0.05 GB of writes.
Evidence: Every hour of a file gets all text before it through a shuffle, and its writes are then shuffled again with that text joined to them (175 MB read and 168 MB written by one stage). Bodies also move four times to build those texts.
Fix: Writes are numbered first, and then meet in blocks of up to 64 writes since the last replace, where their contents are joined. Only files with more writes than that since a replace send text from block to block. Joins use the partitioning that the windows before them need.
Effect: at 1 GB of input CPU 1086 -> 652 s, shuffle 8.24 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.97 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 7186 -> 2575 s, shuffle 49.86 -> 21.31 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 5.99 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1288 -> 589 s, shuffle 7.55 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.97 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -123,46 +123,47 @@ def replay_final(writes: DataFrame, file: str, mode: str, body: str,
     return fold_runs(runs, file, content)
 
 
-def _carried_texts(rows: DataFrame, runs: DataFrame, file: str, is_replace: Column, block_runs: int) -> DataFrame:
-    """What each (file, chunk) starts from: ``_n0`` earlier writes and the text ``_carry``.
-
-    ``rows`` has the chunk as ``_c`` and ``runs`` their summaries. Windows over
-    a whole file see chunk numbers and counts only. Texts are joined in blocks
-    of ``block_runs`` runs since a replace, and each block gets the texts of
-    those before it, so a long history is spread over as many tasks as it has
-    blocks.
+def _in_segments(writes: DataFrame, file: str, is_replace: Column, order: Sequence[str], chunk: Column) -> DataFrame:
+    """Add each write's ``version`` and its ``_segment``: the file and the version of the replace that it builds on.
+
+    The file's name is in ``_segment`` only. Windows over a whole file see one
+    row per chunk. Chunks and segments are keyed by structs, which are never
+    null, so that a join finds the rows where a window left them.
+    """
+    rows = writes.withColumn("_run", F.struct(F.col(file).alias("file"), chunk.alias("chunk"))).drop(file)
+    ordered = Window.partitionBy("_run").orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (rows.withColumn("_rank", F.row_number().over(so_far))
+              .withColumn("_replaced", F.max(F.when(is_replace, F.col("_rank"))).over(so_far)))
+    # The last write of a chunk knows how many there are and which one replaced last.
+    chunks = (ranked.withColumn("_next", F.lead("_rank").over(ordered)).where(F.col("_next").isNull())
+              .select("_run", "_run.*", F.col("_rank").alias("_writes"), F.col("_replaced").alias("_last")))
+    earlier = (Window.partitionBy("file").orderBy(F.col("chunk").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (chunks.withColumn("_n0", F.coalesce(F.sum("_writes").over(earlier), F.lit(0)))
+             .withColumn("_open", F.coalesce(F.max(F.col("_n0") + F.col("_last")).over(earlier), F.lit(1))))
+    start = F.coalesce(F.col("_n0") + F.col("_replaced"), F.col("_open"))
+    return (ranked.join(carry.select("_run", "_n0", "_open"), "_run")
+            .withColumn("version", (F.col("_n0") + F.col("_rank")).cast("bigint"))
+            .withColumn("_segment", F.struct("_run.file", start.alias("start")))
+            .drop("_run", "_rank", "_replaced", "_n0", "_open"))
+
+
+def _texts_before(placed: DataFrame, mode: str, body: str, order: Sequence[str], replace: str) -> DataFrame:
+    """The text that each ``_block`` of a ``_segment`` starts from, except for the first one.
+
+    Every block sends its own text to all later ones, so a long history is
+    spread over as many tasks as it has blocks.
     """
-    chunks = Window.partitionBy(file).orderBy(F.col("_c").asc_nulls_last())
-    to_here = chunks.rowsBetween(Window.unboundedPreceding, 0)
-    since = Window.partitionBy(file, "_seg")
-    places = (rows.groupBy(file, "_c").agg(F.max(is_replace.cast("int")).alias("_starts"), F.count("*").alias("_writes"))
-              .select(file, "_c", F.sum("_starts").over(to_here).alias("_seg"), F.sum("_writes").over(to_here).alias("_n0"),
-                      (F.row_number().over(chunks) == 1).alias("_first"), F.lead(F.struct("_c")).over(chunks).alias("_next"))
-              .withColumn("_place", F.row_number().over(since.orderBy(F.col("_c").asc_nulls_last())) - 1)
-              .withColumn("_block", F.floor(F.col("_place") / block_runs))
-              .withColumn("_end", F.max("_block").over(since)))
-    run = F.struct("_place", "_c", "_n0", "_first", "_next", "_b")
-    block = [file, "_seg", "_block"]
-    # Stored, since both the texts of blocks and those within them come from here.
-    blocks = materialize(join_carry(runs.select(file, "_c", "_b"), places, [file, "_c"])
-                         .groupBy(*block, "_end").agg(F.array_sort(F.collect_list(run)).alias("_runs")),
-                         work_path(rows.sparkSession, "runs"))
-
-    # A block's text goes to all later blocks.
-    sent = (blocks.where("_block < _end")
-            .select(file, "_seg", F.col("_block").alias("_from"), F.array_join("_runs._b", "").alias("_b"),
-                    F.explode(F.sequence(F.col("_block") + 1, F.col("_end"))).alias("_block")))
-    before = sent.groupBy(*block).agg(F.array_join(
+    # Stored, since its size is known then: few long histories are broadcast, and all other writes stay where they are.
+    ends = materialize(placed.where("_block > 0").groupBy("_segment").agg(F.max("_block").alias("_end")),
+                       work_path(placed.sparkSession, "long-segments"))
+    followed = join_carry(placed, ends, ["_segment"]).where("_block < _end")
+    runs = replay_runs(followed, "_segment", mode, body, order, replace, order[0], chunk=F.struct("_block", "_end"))
+    sent = runs.select("_segment", F.col("_c._block").alias("_from"), "_b",
+                       F.explode(F.sequence(F.col("_c._block") + 1, F.col("_c._end"))).alias("_block"))
+    return sent.groupBy("_segment", "_block").agg(F.array_join(
         F.array_sort(F.collect_list(F.struct("_from", "_b")))["_b"], "").alias("_before"))
-    first = blocks.where("_block = 0").select(*block, "_runs", F.lit("").alias("_before"))
-    later = join_carry(blocks.where("_block > 0").select(*block, "_runs"), before, block)
-    ended = first.unionByName(later).select(file, "_runs", "_before", F.posexplode("_runs").alias("_i", "_run"))
-    start = F.when(F.col("_run._first"), F.struct(
-        F.col("_run._c").alias("_c"), F.lit(0).cast("bigint").alias("_n0"), F.lit("").alias("_carry")))
-    text = F.concat("_before", F.array_join(F.slice("_runs._b", F.lit(1), F.col("_i") + 1), ""))
-    following = F.when(F.col("_run._next").isNotNull(), F.struct(
-        F.col("_run._next._c").alias("_c"), F.col("_run._n0").alias("_n0"), text.alias("_carry")))
-    return ended.select(file, F.inline(F.array_compact(F.array(start, following))))
 
 
 def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
@@ -170,23 +171,20 @@ def replay_versions(writes: DataFrame, file: str, mode: str, body: str,
                     content: str = "content", block_runs: int = 64) -> DataFrame:
     """The content of each file right after every write, numbered from 1.
 
-    Each (file, chunk) run is folded into a summary (``replay_runs``), and each
-    chunk gets the text and the number of writes before it. A row then folds
-    only its own chunk's writes up to itself on top of that. No task holds more
-    of a file's history than the text of its rows and of ``block_runs`` runs.
+    A replace and the writes up to the next one are a segment, which is cut into
+    blocks of ``block_runs`` writes. A write's content is the text before its
+    block and that of the block up to itself. So texts are sent on once per
+    block, not per write, and no task holds more of a file's history than that.
     The output is inherently quadratic in the length of an append-only stretch
     of writes.
     """
-    is_replace = F.col(mode) == F.lit(replace)
-    rows = writes.withColumn("_c", chunk)
-    runs = replay_runs(rows, file, mode, body, order, replace, order[0], chunk=F.col("_c"))
-    carry = _carried_texts(rows, runs, file, is_replace, block_runs)
-    so_far = Window.partitionBy(file, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    mine = F.collect_list(F.struct(is_replace.alias("_r"), F.col(body).alias("_b"))).over(so_far)
-    numbered = (join_carry(rows, carry, [file, "_c"])
-                .withColumn("version", (F.col("_n0") + F.row_number().over(so_far)).cast("bigint"))
-                .withColumn("_mine", mine))
-    replaced_here = F.exists("_mine", lambda x: x["_r"])
-    text = F.when(replaced_here, _fold_tail(F.col("_mine"), "_r", "_b")).otherwise(
-        F.concat(F.col("_carry"), _fold_tail(F.col("_mine"), "_r", "_b")))
-    return numbered.withColumn(content, text).drop("_c", "_n0", "_carry", "_mine")
+    placed = _in_segments(writes, file, F.col(mode) == F.lit(replace), order, chunk)
+    # Stored, since both the blocks and the texts before them come from here.
+    placed = materialize(placed.withColumn("_block", F.floor((F.col("version") - F.col("_segment.start")) / block_runs)),
+                         work_path(writes.sparkSession, "placed-writes"))
+    so_far = Window.partitionBy("_segment", "_block").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    texts = placed.withColumn("_text", F.array_join(F.collect_list(body).over(so_far), ""))
+    before = _texts_before(placed, mode, body, order, replace)
+    columns = [F.col("_segment.file").alias(file) if c == file else c for c in writes.columns]
+    return (texts.join(before, ["_segment", "_block"], "left")
+            .select(*columns, "version", F.concat(F.coalesce("_before", F.lit("")), "_text").alias(content)))

@@ -289,3 +289,20 @@ def test_versions_of_a_long_history_join_its_blocks(spark, block_runs):
     found = {row.id: (row.version, row.content) for row in got.collect()}
     expected = {i: (i + 1, "".join(f"{j}," for j in range(40 if i >= 40 else 0, i + 1))) for i in range(70)}
     assert found == expected | {100: (1, "x"), 101: (2, "xy"), 102: (1, "")}
+
+
+@pytest.mark.parametrize("block_runs", [1, 2, 64])
+def test_versions_of_odd_writes_move_each_text_once(spark, block_runs):
+    # Made-up writes without a text or a mode, and one that comes twice.
+    rows = [("f", "a", "x", 1, 1), ("f", "a", None, 1, 2), ("f", None, "y", 2, 3), ("f", "w", None, 9, 4),
+            ("f", "a", "z", 9, 5), ("f", "a", "z", 9, 5), (None, "w", "n", 1, 6), (None, None, None, None, 7)]
+    writes = spark.createDataFrame(rows, "name string, mode string, body string, at long, id long")
+    args = ("name", "mode", "body", ("at", "id"), "w", F.col("at"))
+    got = replay_versions(writes, *args, block_runs=block_runs)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert got.columns == ["name", "mode", "body", "at", "id", "version", "content"]
+    assert {(r.name, r.version, r.id, r.content) for r in got.collect()} == {
+        ("f", 1, 1, "x"), ("f", 2, 2, "x"), ("f", 3, 3, "xy"), ("f", 4, 4, ""), ("f", 5, 5, "z"), ("f", 6, 5, "zz"),
+        (None, 1, 6, "n"), (None, 2, 7, "n")}
+    assert plan.index("Join") < plan.index("Exchange"), "writes are shuffled again with the texts joined to them"
+    assert replay_versions(writes.limit(0), *args, block_runs=block_runs).isEmpty()
